@@ -31,26 +31,31 @@ def unit_hash(salt_seed: str, key_sql: str) -> str:
     return f"(CAST(concat('0x', substr(md5('{salt_seed}:' || {key_sql}), 1, 8)) AS BIGINT) / 4294967296.0)"
 
 
-def clean_reviews_cte(cap: str = "exact") -> str:
-    """CTE named ``clean`` with the cleaned reviews (exact cap, or none)."""
-    cap_expr = "(SELECT quantile_disc(len, 0.99) FROM kept)" if cap == "exact" else "NULL"
+def clean_reviews_cte(cap: str = "exact", source: str = "reviews", extra: tuple[str, ...] = (),
+                      kept: str = "kept", clean: str = "clean") -> str:
+    """CTEs ``kept`` and ``clean``: the review cleaning rules applied to ``source``.
+
+    ``extra`` columns are carried in front; ``cap="none"`` leaves length uncapped.
+    """
+    cap_expr = f"(SELECT quantile_disc(len, 0.99) FROM {kept})" if cap == "exact" else "NULL"
+    lead = "".join(f"{c}, " for c in extra)
     return f"""
-kept AS (
-  SELECT review_id, user_id, business_id, stars,
+{kept} AS (
+  SELECT {lead}review_id, user_id, business_id, stars,
          coalesce(useful, 0) AS useful, coalesce(funny, 0) AS funny, coalesce(cool, 0) AS cool,
          text, date, CAST(length(text) AS DOUBLE) AS len
-  FROM reviews
+  FROM {source}
   WHERE stars IS NOT NULL AND NOT isnan(stars) AND text IS NOT NULL
 ),
-clean AS (
-  SELECT review_id, user_id, business_id,
+{clean} AS (
+  SELECT {lead}review_id, user_id, business_id,
          TRY_CAST(trunc(stars) AS INTEGER) AS stars,
          TRY_CAST(useful AS INTEGER) AS useful,
          TRY_CAST(funny AS INTEGER) AS funny,
          TRY_CAST(cool AS INTEGER) AS cool,
          text, date,
          CASE WHEN len > {cap_expr} THEN {cap_expr} ELSE len END AS review_length
-  FROM kept
+  FROM {kept}
 )"""
 
 

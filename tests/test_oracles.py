@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import cleaned, profiles, text
+from revlens.plans import cleaned, deliveries, profiles, text
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -56,3 +56,23 @@ def test_query_matches_sql(spark, name, folder):
     columns, want = rows_of_duck(duck(path), sql)
     assert got.columns == list(columns)
     assert_same_rows(rows_of_spark(got), want)
+
+
+DELIVERY_CASES = {
+    "ingest_review_files": (deliveries.ingest_review_files, deliveries.INGEST_REVIEW_FILES_SQL),
+    "parse_review_lines": (deliveries.parse_review_lines, deliveries.PARSE_REVIEW_LINES_SQL),
+    "clean_review_lines": (deliveries.clean_review_lines, deliveries.CLEAN_REVIEW_LINES_SQL),
+    "upsert_review_delivery": (deliveries.upsert_review_delivery, deliveries.UPSERT_REVIEW_DELIVERY_SQL),
+    "stream_late_lines": (deliveries.stream_late_lines, deliveries.STREAM_LATE_LINES_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(DELIVERY_CASES))
+def test_delivery_query_matches_sql(spark, name, folder):
+    query, sql = DELIVERY_CASES[name]
+    path = data_dir(folder)
+    got = query(spark, path)
+    columns, want = rows_of_duck(duck(path), sql)
+    assert got.columns == list(columns)
+    assert_same_rows(rows_of_spark(got), want)
