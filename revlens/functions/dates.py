@@ -17,22 +17,25 @@ def review_time(value: str | Column) -> Column:
     Surrounding white space is ignored. The text must be a date, optionally
     with a time, that names a real calendar day and time of day (no 30
     February, no hour 24, no year 0). A trailing Z is accepted and the clock
-    value is kept as written, without any time-zone shift.
+    value is kept as written, without any time-zone shift. One regular
+    expression checks the shape; the fields are then read by position.
     """
     text = strip_whitespace(F.col(value) if isinstance(value, str) else value)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, REVIEW_TIME_PATTERN, i)
+    def field(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
-    def time_part(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    matches = text.rlike(REVIEW_TIME_PATTERN)
-    year = part(1).cast("int")
+    has_time = F.length(text) > 10
+    year = field(1, 4)
     stamp = F.try_make_timestamp_ntz(
-        year, part(2).cast("int"), part(3).cast("int"), time_part(4), time_part(5), time_part(6)
+        year,
+        field(6, 2),
+        field(9, 2),
+        F.when(has_time, field(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, field(15, 2)).otherwise(F.lit(0)),
+        F.when(has_time, field(18, 2)).otherwise(F.lit(0)),
     )
-    return F.when(matches & (year >= 1), stamp)
+    return F.when(text.rlike(REVIEW_TIME_PATTERN) & (year >= 1), stamp)
 
 
 def review_year(value: str | Column) -> Column:

@@ -54,10 +54,18 @@ def word_count(text: str | Column) -> Column:
     return F.regexp_count(_col(text), F.lit(f"[^{WHITESPACE_CLASS}]+"))
 
 
+# The same separators as literal characters: tab, LF, VT, FF, CR, NEL, LINE and
+# PARAGRAPH SEPARATOR, then the space separators U+0020, U+00A0, U+1680,
+# U+2000 to U+200A, U+202F, U+205F and U+3000.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x85\u2028\u2029"
+    " \xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u202f\u205f\u3000"
+)
+
+
 def strip_whitespace(value: str | Column) -> Column:
-    """Remove surrounding white space of any kind (see WHITESPACE_CLASS)."""
-    ws = WHITESPACE_CLASS
-    return F.regexp_replace(_col(value), f"^[{ws}]+|[{ws}]+$", "")
+    """Remove surrounding white space of any kind (see WHITESPACE_CHARS)."""
+    return F.btrim(_col(value), F.lit(WHITESPACE_CHARS))
 
 
 def word_tokens(text: str | Column) -> Column:

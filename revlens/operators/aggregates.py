@@ -11,8 +11,8 @@ from revlens.operators.quantiles import exact_quantile
 
 def with_calendar(df: DataFrame, date: str = "date") -> DataFrame:
     """Add calendar ``year`` and ``month`` of the review time (null when unparseable)."""
-    ts = review_time(date)
-    return df.withColumns({"year": F.year(ts), "month": F.month(ts)})
+    staged = df.withColumn("__ts", review_time(date))
+    return staged.withColumns({"year": F.year("__ts"), "month": F.month("__ts")}).drop("__ts")
 
 
 def user_features(clean: DataFrame) -> DataFrame:
@@ -40,13 +40,13 @@ def monthly_stats(clean: DataFrame) -> DataFrame:
 
 def business_rating_summary(clean: DataFrame) -> DataFrame:
     """Per business: reviews, mean and sample deviation of stars, first and last day."""
-    day = F.to_date(review_time("date"))
-    return clean.groupBy("business_id").agg(
+    dated = clean.select("business_id", "stars", F.to_date(review_time("date")).alias("__day"))
+    return dated.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars"),
         F.stddev_samp("stars").alias("stddev_stars"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+        F.min("__day").alias("first_day"),
+        F.max("__day").alias("last_day"),
     )
 
 

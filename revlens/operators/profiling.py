@@ -145,13 +145,13 @@ def summarize_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
 
 def text_measures(df: DataFrame, text: str = "text", date: str = "date", key: str = "review_id") -> DataFrame:
     """Per row: length in code points and in words, and calendar year and month."""
-    ts = review_time(date)
-    return df.select(
+    staged = df.select(F.col(key), F.col(text), review_time(date).alias("__ts"))
+    return staged.select(
         F.col(key),
         char_length(text).alias("review_length"),
         word_count(text).alias("word_count"),
-        F.year(ts).alias("year"),
-        F.month(ts).alias("month"),
+        F.year("__ts").alias("year"),
+        F.month("__ts").alias("month"),
     )
 
 
