@@ -62,7 +62,7 @@ def forecast_ratings(lagged: DataFrame, num_trees: int = 50, max_depth: int = 5,
 
 
 def forecast_ratings_tuned(lagged: DataFrame, grid: Sequence[tuple[int, int]] = GRID, seed: int = 42,
-                           parallelism: int = 2) -> Forecast:
+                           parallelism: int = 4) -> Forecast:
     """Choose trees and depth on a keyed validation part of the train rows.
 
     Train rows with ``u('validate:seed:key') < 0.8`` fit each candidate and

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -50,26 +51,29 @@ def segment_pipeline(k: int, seed: int = 42) -> Pipeline:
 
 
 def segment_users(clean: DataFrame, ks: Sequence[int] = CANDIDATE_KS, seed: int = 42,
-                  train_ratio: float = 0.8) -> Segmentation:
+                  train_ratio: float = 0.8, parallelism: int = 3) -> Segmentation:
     """Choose k by validation silhouette and refit it on every user.
 
     Users with ``u('split:seed:user_id') < train_ratio`` fit each candidate;
     the others score it. The highest mean silhouette wins, the smaller k on a
-    tie. The user table is persisted because every candidate reads it twice.
+    tie. Up to ``parallelism`` candidates are fitted at once; the user table
+    is persisted because every candidate reads it twice.
     """
     users = user_features(clean).persist()
     labelled = users.withColumn("__fit", unit_hash("split", seed, "user_id") < F.lit(train_ratio))
     fit_rows = labelled.where(F.col("__fit")).drop("__fit")
     check_rows = labelled.where(~F.col("__fit")).drop("__fit")
-    scored: list[tuple[int, float | None]] = []
-    for k in ks:
+
+    def score(k: int) -> tuple[int, float | None]:
         model = segment_pipeline(k, seed).fit(fit_rows)
         assigned = model.transform(check_rows).select(*FEATURES, "segment")
         try:
-            value = silhouette(assigned, FEATURES, "segment").first()["silhouette"]
+            return k, silhouette(assigned, FEATURES, "segment").first()["silhouette"]
         except ValueError:
-            value = None
-        scored.append((k, value))
+            return k, None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scored = list(pool.map(score, ks))
     ranked = [c for c in scored if c[1] is not None]
     best = max(ranked, key=lambda c: (c[1], -c[0]))[0] if ranked else min(ks)
     final = segment_pipeline(best, seed).fit(users)

@@ -15,9 +15,14 @@ def tokenize(df: DataFrame, text: str = "text", words: str = "words", filtered:
 
 
 def term_occurrences(df: DataFrame, tokens: str = "filtered", keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per row and distinct term with its count in that row (``keep`` columns carried)."""
+    """One row per row and distinct term with its count in that row (``keep`` columns carried).
+
+    Uses the outer generator and drops its null rows afterwards: a plain
+    generator lets the optimizer infer a non-empty-array filter and push it
+    down to the scan, which would tokenize every row a second time there.
+    """
     counted = with_term_frequencies(df.select(*keep, tokens), tokens, "__tf")
-    return counted.select(*keep, F.inline("__tf"))
+    return counted.select(*keep, F.inline_outer("__tf")).where(F.col("term").isNotNull())
 
 
 def fit_vocabulary(df: DataFrame, tokens: str = "filtered", vocab_size: int = 1000, min_df: int = 5) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators.cleaning import clean_reviews
-from revlens.sources.tables import read_table
+from revlens.sources.tables import read_table, spread
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review table, as parsed from the original JSON."""
-    return read_table(spark, data_dir, "reviews")
+    return spread(read_table(spark, data_dir, "reviews"), "review_id")
 
 
 def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered JSON lines with file name, line number and arrival time."""
-    return read_table(spark, data_dir, "review_lines")
+    return spread(read_table(spark, data_dir, "review_lines"), "file_name", "line_no")
 
 
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition rows by ``keys`` when the scan gives fewer partitions than cores.
+
+    A table stored as one large row group scans as one task, which would put
+    all per-row text work on one core. Large inputs already scan as many
+    tasks and are returned unchanged, so no shuffle is added where the scan
+    itself provides the parallelism. The decision is made once, at planning.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted, *keys)
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet dataset, keeping its own schema."""
     return spark.read.parquet(path)
