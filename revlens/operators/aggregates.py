@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import review_time
-from revlens.operators.quantiles import exact_quantile
+from revlens.operators.quantiles import exact_quantiles
 
 
 def with_calendar(df: DataFrame, date: str = "date") -> DataFrame:
@@ -80,13 +80,16 @@ def vote_totals_by_star(clean: DataFrame) -> DataFrame:
 
 
 def review_length_by_star(clean: DataFrame) -> DataFrame:
-    """Rows, mean length and exact median and 90th percentile of length per star value."""
-    return clean.groupBy("stars").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.avg("review_length").alias("avg_length"),
-        exact_quantile("review_length", 0.5).alias("p50"),
-        exact_quantile("review_length", 0.9).alias("p90"),
+    """Rows, mean length and exact median and 90th percentile of length per star value.
+
+    The percentiles come from counts per (stars, length), so no task gathers
+    all lengths of the most common rating.
+    """
+    basic = clean.groupBy("stars").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("review_length").alias("avg_length")
     )
+    cuts = exact_quantiles(clean, "review_length", [0.5, 0.9], ["stars"], ["p50", "p90"]).drop("rows")
+    return basic.join(cuts, "stars", "left").select("stars", "reviews", "avg_length", "p50", "p90")
 
 
 def city_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFrame:

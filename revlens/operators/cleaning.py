@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import char_length
-from revlens.operators.quantiles import quantile
+from revlens.operators.quantiles import approx_quantile, exact_quantiles
 from revlens.schema import VOTE_COLUMNS
 
 
@@ -47,12 +47,17 @@ def with_char_length(df: DataFrame, col: str = "text", out: str = "review_length
 def cap_upper(df: DataFrame, col: str, q: float = 0.99, rel_err: float = 0.0) -> DataFrame:
     """Replace values above the ``q`` quantile of ``col`` with that quantile.
 
-    The cap is one aggregate, planned as a scalar subquery, so the plan stays
-    lazy and the table is scanned once for the cap and once for the output.
+    The cap is planned as a scalar subquery, so the plan stays lazy and the
+    table is scanned once for the cap and once for the output. The exact cap
+    counts rows per distinct value before ranking values (see
+    ``exact_quantiles``); ``rel_err > 0`` uses the mergeable sketch.
     Every row and null is kept; the result column is double. On empty input
     there is no cap and nothing changes.
     """
-    cap = df.agg(quantile(col, q, rel_err).cast("double").alias("cap")).scalar()
+    if rel_err <= 0:
+        cap = exact_quantiles(df, col, [q], names=["cap"]).select(F.col("cap").cast("double")).scalar()
+    else:
+        cap = df.agg(approx_quantile(col, q, rel_err).cast("double").alias("cap")).scalar()
     value = F.col(col).cast("double")
     capped = F.when(value.isNull(), F.lit(None).cast("double")).otherwise(F.least(value, cap))
     return df.withColumn(col, capped)

@@ -200,3 +200,63 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         F.coalesce(F.col("reviews"), F.lit(0).cast("bigint")).alias("reviews"),
     )
     return out.where(F.col("lo").isNotNull())
+
+
+def column_profiles(df: DataFrame, numeric: Sequence[str]) -> dict[str, DataFrame]:
+    """Column profile, null counts and numeric summary from one aggregate pass.
+
+    All three tables are projections of one wide one-row aggregate; Spark
+    reuses its exchange across them, so the table is scanned once.
+    """
+    cols = df.columns
+    types = dict(df.dtypes)
+    aggs = [F.count(F.lit(1)).alias("total")]
+    aggs += [F.count(_present(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]
+    aggs += [F.count_if(_missing(df, c)).alias(f"m{i}") for i, c in enumerate(cols)]
+    for j, c in enumerate(numeric):
+        v = _present(df, c).cast("double")
+        aggs += [
+            F.avg(v).alias(f"mean{j}"),
+            F.stddev_samp(v).alias(f"sd{j}"),
+            F.min(v).alias(f"min{j}"),
+            F.max(v).alias(f"max{j}"),
+            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{j}"),
+        ]
+    wide = df.agg(*aggs)
+    index = {c: i for i, c in enumerate(cols)}
+    columns = wide.select(
+        _rows(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.lit(i + 1).alias("position"),
+                    F.lit(types[c]).alias("data_type"),
+                    F.col(f"n{i}").alias("non_null"),
+                    F.col("total").alias("total_rows"),
+                )
+                for i, c in enumerate(cols)
+            ]
+        )
+    )
+    nulls = wide.select(
+        _rows(*[F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("nulls")) for i, c in enumerate(cols)])
+    )
+    summary = wide.select(
+        _rows(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"n{index[c]}").alias("n"),
+                    F.col(f"mean{j}").alias("mean"),
+                    F.col(f"sd{j}").alias("stddev"),
+                    F.col(f"min{j}").alias("min"),
+                    F.get(F.col(f"q{j}"), 0).alias("q25"),
+                    F.get(F.col(f"q{j}"), 1).alias("q50"),
+                    F.get(F.col(f"q{j}"), 2).alias("q75"),
+                    F.col(f"max{j}").alias("max"),
+                )
+                for j, c in enumerate(numeric)
+            ]
+        )
+    )
+    return {"columns": columns, "nulls": nulls, "summary": summary}

@@ -1,8 +1,11 @@
-"""Exact and approximate quantiles as one-row aggregates."""
+"""Exact and approximate quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,3 +33,30 @@ def approx_quantile(col: str, q: float, rel_err: float) -> Column:
 def quantile(col: str, q: float = 0.99, rel_err: float = 0.0) -> Column:
     """Exact quantile when ``rel_err`` is 0, else the sketch with that rank error."""
     return exact_quantile(col, q) if rel_err <= 0 else approx_quantile(col, q, rel_err)
+
+
+def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float], group: Sequence[str] = (),
+                    names: Sequence[str] | None = None) -> DataFrame:
+    """Exact discrete quantiles per group: the smallest value L with a share >= q at or below L.
+
+    Two distributed steps instead of one task merging every partial map:
+    rows are first counted per (group, value), combined map-side and spread
+    over reducers by value; then a running count over each group's distinct
+    values finds the quantiles. Only distinct values reach the running
+    count, so its size is bounded by the number of distinct values (for
+    lengths, by the longest text), not by the rows. The share test is done
+    in integers (``count * den >= num * n``), so 99% means exactly 99%.
+    Returns the group columns, ``rows`` (non-null values) and one column per q.
+    """
+    names = list(names or [f"q{i}" for i in range(len(qs))])
+    values = df.select(*group, F.col(col).alias("__v")).where(F.col("__v").isNotNull())
+    counts = values.groupBy(*group, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    by_group = Window.partitionBy(*group)
+    running = by_group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumns({"__cum": F.sum("__c").over(running), "__n": F.sum("__c").over(by_group)})
+    aggs = [F.max("__n").alias("rows")]
+    for q, name in zip(qs, names):
+        frac = Fraction(str(q)).limit_denominator(10**9)
+        reached = F.col("__cum") * F.lit(frac.denominator) >= F.col("__n") * F.lit(frac.numerator)
+        aggs.append(F.min(F.when(reached, F.col("__v"))).alias(name))
+    return ranked.groupBy(*group).agg(*aggs)

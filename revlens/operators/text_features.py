@@ -43,27 +43,29 @@ def fit_vocabulary(df: DataFrame, tokens: str = "filtered", vocab_size: int = 10
 
 
 def term_counts(df: DataFrame, vocabulary: DataFrame, tokens: str = "filtered",
-                keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
+                keep: tuple[str, ...] = ("review_id",), with_doc_freq: bool = False) -> DataFrame:
     """Count of each vocabulary term in each row; other terms are ignored.
 
     The vocabulary has at most ``vocab_size`` rows, a bound fixed by its
     parameter, so it is broadcast and the review side is never shuffled.
+    ``with_doc_freq`` also carries the term's document frequency.
     """
     occ = term_occurrences(df, tokens, keep)
-    return occ.join(F.broadcast(vocabulary.select("term")), "term", "inner").select(*keep, "term", "count")
+    joined = occ.join(F.broadcast(vocabulary.select("term", "doc_freq")), "term", "inner")
+    extra = ["doc_freq"] if with_doc_freq else []
+    return joined.select(*keep, "term", "count", *extra)
 
 
-def tf_idf(counts: DataFrame, vocabulary: DataFrame, n_docs, min_doc_freq: int = 5,
-           keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
+def tf_idf(counts: DataFrame, n_docs, min_doc_freq: int = 5, keep: tuple[str, ...] = ("review_id",)) -> DataFrame:
     """TF-IDF weight ``count * ln((N + 1) / (df + 1))``, or 0 when ``df < min_doc_freq``.
 
-    ``n_docs`` is the number of documents (a number or a scalar column).
-    No normalisation, the same weights as MLlib's ``IDF``.
+    ``counts`` are term counts carrying ``doc_freq``; ``n_docs`` is the number
+    of documents (a number or a scalar column). No normalisation, the same
+    weights as MLlib's ``IDF``.
     """
     n = F.lit(n_docs) if isinstance(n_docs, (int, float)) else n_docs
-    vocab = F.broadcast(vocabulary.select("term", "doc_freq"))
     idf = F.when(F.col("doc_freq") >= min_doc_freq, F.log((n + 1) / (F.col("doc_freq") + 1))).otherwise(F.lit(0.0))
-    return counts.join(vocab, "term", "inner").select(*keep, "term", (F.col("count") * idf).alias("weight"))
+    return counts.select(*keep, "term", (F.col("count") * idf).alias("weight"))
 
 
 def star_label_index(df: DataFrame, col: str = "stars") -> DataFrame:

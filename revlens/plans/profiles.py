@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import char_length
 from revlens.operators import dedup, profiling, quality
 from revlens.operators.cleaning import drop_missing
-from revlens.operators.quantiles import approx_quantile, exact_quantile
+from revlens.operators.quantiles import approx_quantile, exact_quantiles
 from revlens.plans import inputs
 from revlens.plans.sql_fragments import review_time, word_count
 from revlens.schema import REVIEW_COLUMNS, VOTE_COLUMNS
@@ -119,8 +119,8 @@ def _kept_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_length_p99(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 99th-percentile length in code points of the rows cleaning keeps."""
     lengths = _kept_lengths(spark, data_dir)
-    out = lengths.agg(F.count(F.lit(1)).alias("rows"), exact_quantile("review_length", 0.99).alias("p99"))
-    return out.where(F.col("rows") > 0)
+    out = exact_quantiles(lengths, "review_length", [0.99], names=["p99"]).select("rows", "p99")
+    return out.where(F.col("rows").isNotNull())
 
 
 _KEPT_LENGTHS_SQL = """
@@ -244,14 +244,20 @@ def explore_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explore_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw-review profiles by name: each is a small aggregate table."""
+    """The raw-review profiles by name, each a small aggregate table.
+
+    Schema, null counts and the numeric summary share one aggregate pass;
+    yearly counts, star counts and the word-count histogram are groupings.
+    """
+    raw = inputs.raw_reviews(spark, data_dir).select(*REVIEW_COLUMNS)
+    shared = profiling.column_profiles(raw, SCORE_COLUMNS)
     return {
-        "columns": review_column_profile(spark, data_dir).select(
-            "column_name", "position", "data_type", "non_null", "total_rows"
+        "columns": shared["columns"],
+        "nulls": shared["nulls"],
+        "summary": shared["summary"],
+        "yearly_counts": profiling.yearly_counts(raw),
+        "star_counts": profiling.star_distribution(raw),
+        "word_count_histogram": profiling.histogram(
+            raw.select(profiling.word_count("text").alias("word_count")), "word_count", 50
         ),
-        "nulls": review_null_counts(spark, data_dir),
-        "summary": summarize_review_columns(spark, data_dir),
-        "yearly_counts": yearly_review_counts(spark, data_dir),
-        "star_counts": star_distribution(spark, data_dir),
-        "word_count_histogram": word_count_histogram(spark, data_dir),
     }

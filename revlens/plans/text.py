@@ -74,9 +74,9 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weight of each vocabulary term in each cleaned review."""
     tokens = _tokens(spark, data_dir)
     vocab = text_features.fit_vocabulary(tokens, "filtered", VOCAB_SIZE, MIN_DF)
-    counts = text_features.term_counts(tokens, vocab)
+    counts = text_features.term_counts(tokens, vocab, with_doc_freq=True)
     n_docs = tokens.agg(F.count(F.lit(1))).scalar()
-    return text_features.tf_idf(counts, vocab, n_docs, MIN_DF)
+    return text_features.tf_idf(counts, n_docs, MIN_DF)
 
 
 REVIEW_TFIDF_SQL = CLEAN + TOKENS_CTE + VOCAB_CTE + TERM_COUNTS_CTE + """

@@ -121,8 +121,8 @@ def test_vocabulary_order_and_min_df(spark):
 def test_idf_weights(spark):
     df = text_features.tokenize(spark.createDataFrame(DOCS, "review_id string, text string"), stop_words=())
     vocab = text_features.fit_vocabulary(df, min_df=1)
-    counts = text_features.term_counts(df, vocab)
-    weights = text_features.tf_idf(counts, vocab, 4, min_doc_freq=2)
+    counts = text_features.term_counts(df, vocab, with_doc_freq=True)
+    weights = text_features.tf_idf(counts, 4, min_doc_freq=2)
     idf = {}
     for r in weights.join(counts, ["review_id", "term"]).collect():
         idf[r.term] = r.weight / r["count"]
