@@ -108,3 +108,67 @@ def city_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFrame:
         F.sum("reviews").alias("reviews"),
         (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
     )
+
+
+def category_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Businesses, reviews and mean stars per business category.
+
+    A business's categories are its comma-separated ``categories`` entries,
+    trimmed, empty ones dropped, each counted once. Reviews are reduced to
+    one row per business before the join, and the category lists are split
+    on the business side only, so no review row is ever duplicated.
+    """
+    per_business = clean.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")
+    )
+    split = businesses.select(
+        "business_id",
+        F.array_distinct(
+            F.filter(F.transform(F.split(F.col("categories"), ","), lambda c: F.trim(c)), lambda c: c != "")
+        ).alias("cats"),
+    )
+    cats = split.select("business_id", F.explode_outer("cats").alias("category")).where(F.col("category").isNotNull())
+    joined = per_business.join(cats, "business_id", "inner")
+    return joined.groupBy("category").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.sum("reviews").alias("reviews"),
+        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+    )
+
+
+def elite_year_ratings(clean: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Reviews and mean stars written in the author's elite years versus other years.
+
+    Reviews are reduced to one row per (user, year) first, so a prolific
+    reviewer is one small group per year in the join with the reviewer
+    table. Reviews with an unparseable date, a null author, or an author
+    missing from the reviewer table are left out.
+    """
+    per_year = (
+        with_calendar(clean.select("user_id", "stars", "date"))
+        .where(F.col("year").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("user_id", "year")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"))
+    )
+    joined = per_year.join(reviewers.select("user_id", "elite"), "user_id", "inner")
+    flagged = joined.withColumn(
+        "elite_year", F.coalesce(F.array_contains(F.col("elite"), F.col("year").cast("bigint")), F.lit(False))
+    )
+    return flagged.groupBy("elite_year").agg(
+        F.countDistinct("user_id").alias("reviewers"),
+        F.sum("reviews").alias("reviews"),
+        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+    )
+
+
+def open_status_ratings(clean: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Businesses, reviews and mean stars of open and closed businesses (``is_open``)."""
+    per_business = clean.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")
+    )
+    joined = per_business.join(businesses.select("business_id", "is_open"), "business_id", "inner")
+    return joined.groupBy("is_open").agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.sum("reviews").alias("reviews"),
+        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+    )

@@ -279,3 +279,42 @@ SELECT {', '.join(CLEAN_COLUMNS)} FROM (
              funny DESC NULLS LAST, cool DESC NULLS LAST, review_length DESC NULLS LAST, date DESC NULLS LAST) AS r
   FROM (SELECT *, {review_time('date')} AS ts FROM clean WHERE review_id IS NOT NULL))
 WHERE r = 1"""
+
+
+def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars per business category."""
+    return aggregates.category_rating_summary(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
+
+
+CATEGORY_RATING_SUMMARY_SQL = CLEAN + """,
+cats AS (
+  SELECT DISTINCT business_id, trim(c) AS category
+  FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c FROM businesses)
+  WHERE trim(c) <> ''),
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id)
+SELECT category, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
+FROM per_business JOIN cats USING (business_id) GROUP BY category"""
+
+
+def elite_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and mean stars in reviewers' elite years versus their other years."""
+    return aggregates.elite_year_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.reviewers(spark, data_dir))
+
+
+ELITE_YEAR_RATINGS_SQL = CLEAN + f""",
+dated AS (SELECT user_id, stars, CAST(year({review_time('date')}) AS BIGINT) AS year FROM clean)
+SELECT coalesce(list_contains(r.elite, d.year), false) AS elite_year, count(DISTINCT d.user_id) AS reviewers,
+       count(*) AS reviews, avg(d.stars) AS avg_stars
+FROM dated d JOIN reviewers r ON r.user_id = d.user_id
+WHERE d.year IS NOT NULL
+GROUP BY 1"""
+
+
+def open_status_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars of open versus closed businesses."""
+    return aggregates.open_status_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
+
+
+OPEN_STATUS_RATINGS_SQL = CLEAN + """
+SELECT b.is_open, count(DISTINCT c.business_id) AS businesses, count(*) AS reviews, avg(c.stars) AS avg_stars
+FROM clean c JOIN businesses b ON b.business_id = c.business_id GROUP BY b.is_open"""

@@ -38,6 +38,9 @@ CASES = {
     "monthly_review_volume": (cleaned.monthly_review_volume, cleaned.MONTHLY_REVIEW_VOLUME_SQL),
     "vote_totals_by_star": (cleaned.vote_totals_by_star, cleaned.VOTE_TOTALS_BY_STAR_SQL),
     "review_length_by_star": (cleaned.review_length_by_star, cleaned.REVIEW_LENGTH_BY_STAR_SQL),
+    "category_rating_summary": (cleaned.category_rating_summary, cleaned.CATEGORY_RATING_SUMMARY_SQL),
+    "elite_year_ratings": (cleaned.elite_year_ratings, cleaned.ELITE_YEAR_RATINGS_SQL),
+    "open_status_ratings": (cleaned.open_status_ratings, cleaned.OPEN_STATUS_RATINGS_SQL),
     "tokenize_reviews": (text.tokenize_reviews, text.TOKENIZE_REVIEWS_SQL),
     "review_vocabulary": (text.review_vocabulary, text.REVIEW_VOCABULARY_SQL),
     "review_term_counts": (text.review_term_counts, text.REVIEW_TERM_COUNTS_SQL),
