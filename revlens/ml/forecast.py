@@ -41,6 +41,11 @@ def _forecasts(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*KEY, "prediction", "avg_rating")
 
 
+def assemble_features(df: DataFrame, cols: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
+    """Pack numeric columns, in order and unscaled, into one vector column."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+
+
 @dataclass
 class Forecast:
     model: PipelineModel
@@ -48,6 +53,12 @@ class Forecast:
     candidates: list[tuple[int, int, float | None]]
     winner: tuple[int, int]
 
+    def report(self) -> DataFrame:
+        """One row per candidate with its validation RMSE and whether it won."""
+        spark = self.predictions.sparkSession
+        rows = [(t, d, r, (t, d) == self.winner) for t, d, r in self.candidates]
+        return spark.createDataFrame(rows, "num_trees int, max_depth int, validation_rmse double, is_best boolean")
+
 
 def forecast_ratings(lagged: DataFrame, num_trees: int = 50, max_depth: int = 5, seed: int = 42) -> Forecast:
     """Fit one forest on train business-months and predict the test ones.

@@ -155,6 +155,11 @@ def text_measures(df: DataFrame, text: str = "text", date: str = "date", key: st
     )
 
 
+def with_word_count(df: DataFrame, col: str = "text", out: str = "word_count") -> DataFrame:
+    """Add the number of white-space separated words (0 for empty, null for null text)."""
+    return df.withColumn(out, word_count(col))
+
+
 def yearly_counts(df: DataFrame, date: str = "date") -> DataFrame:
     """Rows per calendar year; unparseable or null dates form the null year."""
     return (

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Global ascending sort, nulls first; a range-partitioned sort across tasks."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` numbered 1..k.
 

@@ -80,6 +80,11 @@ def forecast_ratings_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_ratings_tuned(monthly_lag_features(spark, data_dir)).predictions
 
 
+def forecast_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE of each forest size and depth tried by the tuned forecast."""
+    return forecast.forecast_ratings_tuned(monthly_lag_features(spark, data_dir)).report()
+
+
 def naive_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of repeating last active month's rating and of the train mean."""
     return forecast.naive_errors(monthly_lag_features(spark, data_dir))

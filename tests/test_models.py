@@ -96,3 +96,11 @@ def test_planted_forecast_beats_the_mean(spark):
     rmse = np.sqrt(((result.prediction - result.avg_rating) ** 2).mean())
     rmse_mean = np.sqrt(((train_mean - result.avg_rating) ** 2).mean())
     assert rmse < rmse_mean / 2
+
+
+def test_tuning_report_marks_the_lowest_rmse(spark):
+    report = models.forecast_tuning_report(spark, data_dir("sf0.01")).toPandas()
+    assert len(report) == 4 and report.is_best.sum() == 1
+    best = report[report.is_best].iloc[0]
+    assert best.validation_rmse == report.validation_rmse.min()
+    assert list(zip(report.num_trees, report.max_depth)) == [(50, 5), (50, 10), (100, 5), (100, 10)]
