@@ -25,7 +25,8 @@ class OrderedVocabulary(Estimator, HasInputCol, HasOutputCol):
     highest total count, ties by term, so the fitted model does not depend on
     partitioning. The result is a stock MLlib model, so saved pipelines hold
     only built-in stages. The vocabulary is at most ``vocabSize`` terms, the
-    only thing collected to the driver.
+    only thing collected to the driver. When no term qualifies, the model
+    has one term that never occurs, so text carries no signal.
     """
 
     vocabSize = Param(Params._dummy(), "vocabSize", "maximum vocabulary size", TypeConverters.toInt)
@@ -44,7 +45,9 @@ class OrderedVocabulary(Estimator, HasInputCol, HasOutputCol):
         )
         terms = [r.term for r in vocab.orderBy("term_index").select("term").collect()]
         if not terms:
-            raise ValueError("no term occurs in enough rows to form a vocabulary")
+            # No term is frequent enough: keep one term that never occurs (tokens are
+            # never empty), so every vector is zero and the model predicts the majority.
+            terms = [""]
         return CountVectorizerModel.from_vocabulary(terms, inputCol=self.getInputCol(), outputCol=self.getOutputCol())
 
 
