@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from revlens.ml import forecast, rating, segments
 from revlens.plans import inputs
-from revlens.plans.cleaned import CLEAN, LAGGED_CTE, MONTHLY_STATS_CTE, monthly_lag_features
+from revlens.plans.rounding import rounded, rounded_sql
+from revlens.plans.cleaned import CLEAN, LAGGED_CTE, MONTHLY_STATS_CTE, lag_feature_table
 from revlens.plans.deliveries import cleaned_delivery
 from revlens.plans.sql_fragments import unit_hash
 
@@ -72,22 +73,23 @@ def segment_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast of each held-out business-month's rating by a 50-tree forest."""
-    return forecast.forecast_ratings(monthly_lag_features(spark, data_dir)).predictions
+    return forecast.forecast_ratings(lag_feature_table(spark, data_dir)).predictions
 
 
 def forecast_ratings_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast with forest size and depth chosen on a validation part."""
-    return forecast.forecast_ratings_tuned(monthly_lag_features(spark, data_dir)).predictions
+    return forecast.forecast_ratings_tuned(lag_feature_table(spark, data_dir)).predictions
 
 
 def forecast_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of each forest size and depth tried by the tuned forecast."""
-    return forecast.forecast_ratings_tuned(monthly_lag_features(spark, data_dir)).report()
+    return forecast.forecast_ratings_tuned(lag_feature_table(spark, data_dir)).report()
 
 
+@rounded
 def naive_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of repeating last active month's rating and of the train mean."""
-    return forecast.naive_errors(monthly_lag_features(spark, data_dir))
+    return forecast.naive_errors(lag_feature_table(spark, data_dir))
 
 
 NAIVE_FORECAST_RMSE_SQL = (
@@ -102,3 +104,8 @@ SELECT count(*) FILTER (WHERE part = 'train') AS train_rows, count(*) FILTER (WH
          AS rmse_mean
 FROM parts"""
 )
+
+
+# Reference SQL rounded like the query results (see revlens.plans.rounding).
+NAIVE_FORECAST_RMSE_SQL = rounded_sql(NAIVE_FORECAST_RMSE_SQL, 'rmse_lag', 'rmse_mean')
+NAIVE_FORECAST_RMSE_SQL = rounded_sql(NAIVE_FORECAST_RMSE_SQL, 'rmse_lag', 'rmse_mean')

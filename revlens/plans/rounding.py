@@ -1,0 +1,44 @@
+"""Rounding of computed doubles in query results.
+
+Floating-point sums, deviations and logarithms can differ in their last bits
+between engines and between summation orders. Query results round double
+columns to ``DIGITS`` decimal places so they are stable across runs and
+layouts; operators themselves never round.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+DIGITS = 9
+
+
+def round_doubles(df: DataFrame, digits: int = DIGITS) -> DataFrame:
+    """Round every top-level double column to ``digits`` decimal places."""
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    if not doubles:
+        return df
+    return df.withColumns({c: F.round(F.col(c), digits) for c in doubles})
+
+
+def rounded(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a query so its double columns come out rounded."""
+
+    @functools.wraps(query)
+    def run(*args, **kwargs) -> DataFrame:
+        return round_doubles(query(*args, **kwargs))
+
+    return run
+
+
+def rounded_sql(sql: str, *columns: str, digits: int = DIGITS) -> str:
+    """The same rounding applied to the named columns of a SQL result."""
+    if not columns:
+        return sql
+    replaced = ", ".join(f"round({c}, {digits}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM (\n{sql}\n)"
