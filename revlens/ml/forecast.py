@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.hashing import unit_hash
 from revlens.ml.metrics import rmse
+from revlens.sources.tables import reusable
 
 FEATURES = ("lag_avg1", "lag_cnt1", "year", "month")
 KEY = ("business_id", "year", "month")
@@ -67,7 +68,7 @@ def forecast_ratings(lagged: DataFrame, num_trees: int = 50, max_depth: int = 5,
     number of months back, the split is random by key, and no future month is
     produced.
     """
-    rows = split_months(lagged, seed).persist()
+    rows = reusable(split_months(lagged, seed))
     model = forecast_pipeline(num_trees, max_depth, seed).fit(rows.where(F.col("part") == "train"))
     return Forecast(model, _forecasts(model, rows.where(F.col("part") == "test")), [], (num_trees, max_depth))
 
@@ -81,7 +82,7 @@ def forecast_ratings_tuned(lagged: DataFrame, grid: Sequence[tuple[int, int]] =
     ``parallelism`` candidates are fitted at once. The winner is refitted on
     all train rows and predicts the test rows.
     """
-    rows = split_months(lagged, seed).persist()
+    rows = reusable(split_months(lagged, seed))
     train = rows.where(F.col("part") == "train")
     inner = split_months(train.drop("part"), seed, "validate")
     fit_rows = inner.where(F.col("part") == "train").persist()
@@ -96,6 +97,8 @@ def forecast_ratings_tuned(lagged: DataFrame, grid: Sequence[tuple[int, int]] =
         scored = list(pool.map(score, grid))
     ranked = [(i, c) for i, c in enumerate(scored) if c[2] is not None]
     best = min(ranked, key=lambda ic: (ic[1][2], ic[0]))[1] if ranked else scored[0]
+    fit_rows.unpersist()
+    check_rows.unpersist()
     model = forecast_pipeline(best[0], best[1], seed).fit(train)
     return Forecast(model, _forecasts(model, rows.where(F.col("part") == "test")), scored, (best[0], best[1]))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from revlens.functions.text import ENGLISH_STOP_WORDS
 from revlens.operators.sampling import sample_rows, split_column
 from revlens.operators.text_features import fit_vocabulary, star_label_index
+from revlens.sources.tables import reusable
 
 # Characters that split words: everything but ASCII letters, digits and "_".
 NON_WORD = "[^A-Za-z0-9_]"
@@ -99,8 +100,7 @@ def predictions(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = (
 def fit_rating_model(clean: DataFrame, fraction: float = 0.05, seed: int = 42,
                      **params) -> tuple[PipelineModel, DataFrame]:
     """Fit on the keyed sample's train rows; return the model and the labelled rows."""
-    rows = rating_rows(clean, fraction, seed).select("review_id", "text", "stars", "part")
-    rows = rows.persist()
+    rows = reusable(rating_rows(clean, fraction, seed).select("review_id", "text", "stars", "part"))
     train = rows.where(F.col("part") == "train")
     model = rating_pipeline(seed=seed, **params).fit(train)
     return model, rows

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from revlens.functions.hashing import unit_hash
 from revlens.ml.metrics import silhouette
 from revlens.operators.aggregates import user_features
+from revlens.sources.tables import reusable
 
 FEATURES = ("review_count", "avg_rating_given", "avg_review_length")
 CANDIDATE_KS = (3, 5, 8)
@@ -57,9 +58,9 @@ def segment_users(clean: DataFrame, ks: Sequence[int] = CANDIDATE_KS, seed: int
     Users with ``u('split:seed:user_id') < train_ratio`` fit each candidate;
     the others score it. The highest mean silhouette wins, the smaller k on a
     tie. Up to ``parallelism`` candidates are fitted at once; the user table
-    is persisted because every candidate reads it twice.
+    is kept (checkpointed or persisted) because every candidate reads it twice.
     """
-    users = user_features(clean).persist()
+    users = reusable(user_features(clean))
     labelled = users.withColumn("__fit", unit_hash("split", seed, "user_id") < F.lit(train_ratio))
     fit_rows = labelled.where(F.col("__fit")).drop("__fit")
     check_rows = labelled.where(~F.col("__fit")).drop("__fit")

@@ -31,6 +31,24 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     return df.repartition(wanted, *keys)
 
 
+def reusable(df: DataFrame) -> DataFrame:
+    """Keep a table that several jobs read (model inputs) without recomputing it.
+
+    When the session names a shared ``spark.checkpoint.dir``, the table is
+    checkpointed there: its lineage is cut, so a lost executor reloads it
+    from reliable storage instead of recomputing it from the raw input.
+    Without one (a local session), it is persisted in executor memory and disk.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        sc = spark.sparkContext
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet dataset, keeping its own schema."""
     return spark.read.parquet(path)

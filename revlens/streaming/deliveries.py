@@ -48,13 +48,13 @@ def clean_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_clean_lines(spark: SparkSession, landing: str, target: str, checkpoints: str,
-                      available_now: bool = True) -> list[StreamingQuery]:
+                      available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Append cleaned rows to ``target/clean`` and rejects to ``target/quarantine``.
 
     Both sinks are Parquet file sinks, which commit each batch through their
     own metadata log, so output is exactly once across restarts.
     """
-    clean, rejects = clean_lines(read_line_stream(spark, landing))
+    clean, rejects = clean_lines(read_line_stream(spark, landing, files_per_trigger))
     queries = []
     for name, df in (("clean", clean), ("quarantine", rejects)):
         writer = (
@@ -77,16 +77,17 @@ def _write_updates(target: str):
 
 
 def start_monthly_stats(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
     """Keep per-business monthly mean stars and counts current as files arrive.
 
     A stateful aggregation in update mode: each batch emits the groups it
     changed with their running totals. Every batch is written to its own
     folder named by batch id, replaced whole if the batch is retried, so a
     restart never double counts. Old-dated lines count in their own month;
-    nothing is dropped for lateness.
+    nothing is dropped for lateness, so the state holds one row per
+    business-month (use the RocksDB state store provider for large state).
     """
-    clean, _ = clean_lines(read_line_stream(spark, landing))
+    clean, _ = clean_lines(read_line_stream(spark, landing, files_per_trigger))
     monthly = (
         with_calendar(clean.select("business_id", "stars", "date"))
         .groupBy(*MONTH_KEY)
