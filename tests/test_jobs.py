@@ -94,3 +94,55 @@ def test_rating_model_saves_and_reloads(spark, scratch):
         spark, os.path.join(data_dir("sf0.01"), "review_lines.parquet"), model_path, os.path.join(scratch, "scored")
     )
     assert scored == deliveries.clean_review_lines(spark, data_dir("sf0.01")).count()
+
+
+def test_segment_and_forecast_jobs_write_apart(spark, scratch):
+    source = os.path.join(data_dir("sf0.01"), "reviews.parquet")
+    cleaned = os.path.join(scratch, "cleaned")
+    jobs.clean_reviews_job(spark, source, cleaned, n_files=4)
+    seg = jobs.segment_users_job(spark, cleaned, os.path.join(scratch, "seg_model"), os.path.join(scratch, "segments"))
+    assert seg["k"] in (3, 5, 8) and len(seg["candidates"]) == 3
+    segments = spark.read.parquet(os.path.join(scratch, "segments"))
+    assert segments.select("segment").distinct().count() <= seg["k"]
+    assert PipelineModel.load(os.path.join(scratch, "seg_model")).stages[-1].getK() == seg["k"]
+    fixed = jobs.forecast_ratings_job(spark, cleaned, os.path.join(scratch, "fc_model"), os.path.join(scratch, "fc"))
+    tuned = jobs.forecast_ratings_job(
+        spark, cleaned, os.path.join(scratch, "fc_tuned_model"), os.path.join(scratch, "fc_tuned"), tuned=True
+    )
+    assert fixed["rmse"] is not None and tuned["rmse"] is not None
+    assert len(tuned["candidates"]) == 4 and tuned["winner"] in [(t, d) for t, d, _ in tuned["candidates"]]
+    a = spark.read.parquet(os.path.join(scratch, "fc")).select("business_id", "year", "month")
+    b = spark.read.parquet(os.path.join(scratch, "fc_tuned")).select("business_id", "year", "month")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_parse_and_orphan_jobs(spark, scratch):
+    folder = data_dir("odd")
+    report = jobs.parse_review_lines_job(
+        spark, os.path.join(folder, "review_lines.parquet"), os.path.join(scratch, "records"), os.path.join(scratch, "rejects")
+    )
+    total = spark.read.parquet(os.path.join(folder, "review_lines.parquet")).count()
+    assert report.records + report.rejected == total and report.rejected >= 1
+    n = jobs.orphan_reviews_job(
+        spark,
+        os.path.join(folder, "reviews.parquet"),
+        os.path.join(folder, "businesses.parquet"),
+        os.path.join(folder, "reviewers.parquet"),
+        os.path.join(scratch, "orphans"),
+    )
+    assert n == spark.read.parquet(os.path.join(scratch, "orphans")).count() and n > 0
+
+
+def test_command_line_clean(scratch):
+    import subprocess
+    import sys
+
+    target = os.path.join(scratch, "cli_cleaned")
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    out = subprocess.run(
+        [sys.executable, "-m", "revlens", "clean", "--source", os.path.join(data_dir("sf0.001"), "reviews.parquet"),
+         "--target", target, "--files", "3"],
+        capture_output=True, text=True, env=env, timeout=600,
+    )
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert len(glob.glob(os.path.join(target, "*.parquet"))) == 3
