@@ -8,7 +8,6 @@ result.
 
 from __future__ import annotations
 
-import posixpath
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -161,7 +160,3 @@ def preview(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     df = spark.read.parquet(path)
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
 
-
-def stream_paths(root: str) -> dict[str, str]:
-    """Conventional landing, output and checkpoint folders of the streaming jobs."""
-    return {n: posixpath.join(root, n) for n in ("landing", "output", "checkpoints")}

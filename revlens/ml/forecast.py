@@ -22,12 +22,17 @@ KEY = ("business_id", "year", "month")
 GRID = ((50, 5), (50, 10), (100, 5), (100, 10))
 
 
-def forecast_pipeline(num_trees: int = 50, max_depth: int = 5, seed: int = 42) -> Pipeline:
+def forecast_pipeline(num_trees: int = 50, max_depth: int = 5, seed: int = 42, memory_mb: int = 1024) -> Pipeline:
+    """Lag features assembled in order, then a variance-split regression forest.
+
+    ``memory_mb`` bounds the statistics gathered per pass over the data; a
+    larger value splits more tree nodes per pass (fewer jobs), with the same trees.
+    """
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             RandomForestRegressor(featuresCol="features", labelCol="avg_rating", numTrees=num_trees,
-                                  maxDepth=max_depth, seed=seed),
+                                  maxDepth=max_depth, seed=seed, maxMemoryInMB=memory_mb),
         ]
     )
 
