@@ -22,12 +22,12 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 def key_audit(df: DataFrame, key: str = "review_id") -> DataFrame:
     """Keys that occur in more than one row: copies and distinct versions.
 
-    Rows are hash-partitioned by the key once; collapsing exact repeats (a
-    grouping on every column) and counting per key both run on that one
-    partitioning, so the table is shuffled once. Keys are near-unique, so the
-    partitioning is not skewed.
+    First collapses exact repeats (one row per distinct row with its count),
+    combining map-side, so a group of copies holding a large share of the
+    table is reduced before it is shuffled. The second grouping only moves
+    the key and a count per version.
     """
-    versions = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).select(key, "__n")
     return (
         versions.groupBy(key)
         .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("versions"))

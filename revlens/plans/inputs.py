@@ -10,7 +10,7 @@ from revlens.sources.tables import read_table, spread
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review table, as parsed from the original JSON."""
-    return spread(read_table(spark, data_dir, "reviews"), "review_id")
+    return spread(read_table(spark, data_dir, "reviews"))
 
 
 def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered JSON lines with file name, line number and arrival time."""
-    return spread(read_table(spark, data_dir, "review_lines"), "file_name", "line_no")
+    return spread(read_table(spark, data_dir, "review_lines"))
 
 
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,18 +17,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition rows by ``keys`` when the scan gives fewer partitions than cores.
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows evenly over the cores when the scan gives fewer partitions.
 
     A table stored as one large row group scans as one task, which would put
     all per-row text work on one core. Large inputs already scan as many
     tasks and are returned unchanged, so no shuffle is added where the scan
-    itself provides the parallelism. The decision is made once, at planning.
+    itself provides the parallelism. Rows are dealt round-robin, not by key,
+    so a key holding many rows cannot crowd one partition; Spark sorts rows
+    locally before dealing them, so a retried task sends each row to the
+    same partition. The decision is made once, at planning.
     """
     wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
         return df
-    return df.repartition(wanted, *keys)
+    return df.repartition(wanted)
 
 
 def reusable(df: DataFrame) -> DataFrame:
