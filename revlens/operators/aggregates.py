@@ -172,3 +172,69 @@ def open_status_ratings(clean: DataFrame, businesses: DataFrame) -> DataFrame:
         F.sum("reviews").alias("reviews"),
         (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
     )
+
+
+DAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+
+def attribute_value(col: str | F.Column) -> F.Column:
+    """Normalise a raw attribute value: ``u'free'`` and ``'free'`` become ``free``; ``None`` text becomes null."""
+    c = F.col(col) if isinstance(col, str) else col
+    bare = F.trim(F.regexp_replace(F.trim(c), r"^u?'(.*)'$", "$1"))
+    return F.when((bare == "") | (bare == "None"), F.lit(None).cast("string")).otherwise(bare)
+
+
+def _per_business(clean: DataFrame) -> DataFrame:
+    return clean.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"))
+
+
+def _summary_by(joined: DataFrame, key: str) -> DataFrame:
+    return joined.groupBy(key).agg(
+        F.count(F.lit(1)).alias("businesses"),
+        F.sum("reviews").alias("reviews"),
+        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+    )
+
+
+def price_range_ratings(clean: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Businesses, reviews and mean stars per normalised price range (null when unknown)."""
+    prices = businesses.select("business_id", attribute_value(F.col("attributes.price_range")).alias("price_range"))
+    return _summary_by(_per_business(clean).join(prices, "business_id", "inner"), "price_range")
+
+
+def opening_days_ratings(clean: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Businesses, reviews and mean stars by days per week with opening hours (0 to 7)."""
+    open_days = sum(
+        (F.when(F.trim(F.col(f"hours.{d}")) != "", 1).otherwise(0) for d in DAYS), F.lit(0)
+    ).cast("int")
+    days = businesses.select("business_id", open_days.alias("open_days"))
+    return _summary_by(_per_business(clean).join(days, "business_id", "inner"), "open_days")
+
+
+def reviewer_tenure_activity(clean: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """Reviewers, reviews and mean stars by whole years of account age at the review day.
+
+    Age is counted in completed years from the account's creation day to the
+    review day, so it is negative for a review dated before the account.
+    Reviews are reduced to one row per (user, day) before the join with the
+    reviewer table; reviews or accounts without a parseable time are left out.
+    """
+    per_day = (
+        clean.select("user_id", "stars", F.to_date(review_time("date")).alias("day"))
+        .where(F.col("day").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy("user_id", "day")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"))
+    )
+    accounts = reviewers.select("user_id", F.to_date(review_time("since")).alias("since_day")).where(
+        F.col("since_day").isNotNull()
+    )
+    joined = per_day.join(accounts, "user_id", "inner")
+    before_anniversary = (F.month("day") < F.month("since_day")) | (
+        (F.month("day") == F.month("since_day")) & (F.dayofmonth("day") < F.dayofmonth("since_day"))
+    )
+    tenure = F.year("day") - F.year("since_day") - F.when(before_anniversary, 1).otherwise(0)
+    return joined.withColumn("tenure_years", tenure.cast("int")).groupBy("tenure_years").agg(
+        F.countDistinct("user_id").alias("reviewers"),
+        F.sum("reviews").alias("reviews"),
+        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+    )

@@ -363,3 +363,52 @@ REVIEW_LENGTH_BY_STAR_SQL = rounded_sql(REVIEW_LENGTH_BY_STAR_SQL, 'avg_length',
 CATEGORY_RATING_SUMMARY_SQL = rounded_sql(CATEGORY_RATING_SUMMARY_SQL, 'avg_stars')
 ELITE_YEAR_RATINGS_SQL = rounded_sql(ELITE_YEAR_RATINGS_SQL, 'avg_stars')
 OPEN_STATUS_RATINGS_SQL = rounded_sql(OPEN_STATUS_RATINGS_SQL, 'avg_stars')
+
+
+@rounded
+def price_range_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars per normalised price range."""
+    return aggregates.price_range_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
+
+
+PRICE_RANGE_RATINGS_SQL = rounded_sql(CLEAN + """,
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id),
+prices AS (
+  SELECT business_id, CASE WHEN v = '' OR v = 'None' THEN NULL ELSE v END AS price_range
+  FROM (SELECT business_id, trim(regexp_replace(trim(attributes.price_range), '^u?''(.*)''$', '\\1')) AS v FROM businesses))
+SELECT price_range, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
+FROM per_business JOIN prices USING (business_id) GROUP BY price_range""", "avg_stars")
+
+
+@rounded
+def opening_days_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars by the number of days a week with opening hours."""
+    return aggregates.opening_days_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
+
+
+OPENING_DAYS_RATINGS_SQL = rounded_sql(CLEAN + """,
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id),
+days AS (
+  SELECT business_id, CAST(""" + " + ".join(
+    f"(CASE WHEN trim(hours.{d}) <> '' THEN 1 ELSE 0 END)" for d in aggregates.DAYS
+) + """ AS INTEGER) AS open_days FROM businesses)
+SELECT open_days, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
+FROM per_business JOIN days USING (business_id) GROUP BY open_days""", "avg_stars")
+
+
+@rounded
+def reviewer_tenure_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers, reviews and mean stars by whole years of account age at review time."""
+    return aggregates.reviewer_tenure_activity(inputs.cleaned_reviews(spark, data_dir), inputs.reviewers(spark, data_dir))
+
+
+REVIEWER_TENURE_ACTIVITY_SQL = rounded_sql(CLEAN + f""",
+r AS (SELECT user_id, stars, CAST({review_time('date')} AS DATE) AS day FROM clean),
+a AS (SELECT user_id, CAST({review_time('since')} AS DATE) AS since_day FROM reviewers)
+SELECT CAST(year(day) - year(since_day)
+            - CASE WHEN month(day) < month(since_day) OR (month(day) = month(since_day) AND day(day) < day(since_day))
+                   THEN 1 ELSE 0 END AS INTEGER) AS tenure_years,
+       count(DISTINCT r.user_id) AS reviewers, count(*) AS reviews, avg(stars) AS avg_stars
+FROM r JOIN a ON a.user_id = r.user_id
+WHERE day IS NOT NULL AND since_day IS NOT NULL AND r.user_id IS NOT NULL
+GROUP BY 1""", "avg_stars")

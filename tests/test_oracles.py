@@ -41,6 +41,9 @@ CASES = {
     "category_rating_summary": (cleaned.category_rating_summary, cleaned.CATEGORY_RATING_SUMMARY_SQL),
     "elite_year_ratings": (cleaned.elite_year_ratings, cleaned.ELITE_YEAR_RATINGS_SQL),
     "open_status_ratings": (cleaned.open_status_ratings, cleaned.OPEN_STATUS_RATINGS_SQL),
+    "price_range_ratings": (cleaned.price_range_ratings, cleaned.PRICE_RANGE_RATINGS_SQL),
+    "opening_days_ratings": (cleaned.opening_days_ratings, cleaned.OPENING_DAYS_RATINGS_SQL),
+    "reviewer_tenure_activity": (cleaned.reviewer_tenure_activity, cleaned.REVIEWER_TENURE_ACTIVITY_SQL),
     "tokenize_reviews": (text.tokenize_reviews, text.TOKENIZE_REVIEWS_SQL),
     "review_vocabulary": (text.review_vocabulary, text.REVIEW_VOCABULARY_SQL),
     "review_term_counts": (text.review_term_counts, text.REVIEW_TERM_COUNTS_SQL),

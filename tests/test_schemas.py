@@ -8,6 +8,9 @@ from revlens.plans import cleaned, deliveries, models, profiles, text
 from tests.conftest import data_dir
 
 SCHEMAS = {
+    "price_range_ratings": (cleaned.price_range_ratings, "price_range string, businesses bigint, reviews bigint, avg_stars double"),
+    "opening_days_ratings": (cleaned.opening_days_ratings, "open_days int, businesses bigint, reviews bigint, avg_stars double"),
+    "reviewer_tenure_activity": (cleaned.reviewer_tenure_activity, "tenure_years int, reviewers bigint, reviews bigint, avg_stars double"),
     "user_features": (cleaned.user_features, "user_id string, review_count bigint, avg_rating_given double, avg_review_length double"),
     "monthly_business_stats": (cleaned.monthly_business_stats, "business_id string, year int, month int, avg_rating double, review_count bigint"),
     "monthly_lag_features": (cleaned.monthly_lag_features, "business_id string, year int, month int, avg_rating double, review_count bigint, lag_avg1 double, lag_cnt1 bigint"),
