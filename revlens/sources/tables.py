@@ -28,8 +28,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     locally before dealing them, so a retried task sends each row to the
     same partition. The decision is made once, at planning.
     """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if scanned >= wanted:
         return df
     return df.repartition(wanted)
 
@@ -45,9 +49,12 @@ def reusable(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(folder)
+        try:
+            sc = spark.sparkContext
+            if sc.getCheckpointDir() is None:
+                sc.setCheckpointDir(folder)
+        except Exception:
+            return df.persist()
         return df.checkpoint(eager=True)
     return df.persist()
 
