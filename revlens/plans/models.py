@@ -24,11 +24,28 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted
 
 
+@rounded
 def majority_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always predicting the most frequent train star, the bar to beat."""
     return rating.majority_baseline(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION)
 
 
+MAJORITY_CLASS_ACCURACY_SQL = rounded_sql(CLEAN + """,
+sampled AS (
+  SELECT stars, CASE WHEN """ + unit_hash("split:42", "coalesce(review_id, '')") + """ < 0.8 THEN 'train' ELSE 'test' END AS part
+  FROM clean WHERE """ + unit_hash("sample:42", "coalesce(review_id, '')") + """ < 0.05),
+top AS (
+  SELECT stars FROM (SELECT stars, count(*) AS n FROM sampled WHERE part = 'train' GROUP BY stars)
+  ORDER BY n DESC, CAST(stars AS VARCHAR) ASC LIMIT 1)
+SELECT (SELECT stars FROM top) AS stars,
+       count(*) FILTER (WHERE part = 'train') AS train_rows,
+       count(*) FILTER (WHERE part = 'test') AS test_rows,
+       CASE WHEN count(*) FILTER (WHERE part = 'test') > 0
+            THEN count(*) FILTER (WHERE part = 'test' AND stars = (SELECT stars FROM top))
+                 / count(*) FILTER (WHERE part = 'test') END AS accuracy
+FROM sampled""", "accuracy")
+
+
 def rating_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test reviews per pair of true and predicted stars."""
     return rating.confusion_matrix(predict_ratings(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import cleaned, deliveries, profiles, text
+from revlens.plans import cleaned, deliveries, models, profiles, text
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -70,6 +70,8 @@ DELIVERY_CASES = {
     "clean_review_lines": (deliveries.clean_review_lines, deliveries.CLEAN_REVIEW_LINES_SQL),
     "upsert_review_delivery": (deliveries.upsert_review_delivery, deliveries.UPSERT_REVIEW_DELIVERY_SQL),
     "stream_late_lines": (deliveries.stream_late_lines, deliveries.STREAM_LATE_LINES_SQL),
+    "majority_class_accuracy": (models.majority_class_accuracy, models.MAJORITY_CLASS_ACCURACY_SQL),
+    "naive_forecast_rmse": (models.naive_forecast_rmse, models.NAIVE_FORECAST_RMSE_SQL),
 }
 
 
