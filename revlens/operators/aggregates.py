@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import review_time
+from revlens.functions.text import strip_whitespace
 from revlens.operators.quantiles import exact_quantiles
 
 
@@ -101,7 +102,7 @@ def city_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFrame:
     per_business = clean.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")
     )
-    cities = businesses.select("business_id", F.lower(F.trim(F.col("city"))).alias("city_key"))
+    cities = businesses.select("business_id", F.lower(strip_whitespace(F.col("city"))).alias("city_key"))
     joined = per_business.join(cities, "business_id", "inner")
     return joined.groupBy("city_key").agg(
         F.count(F.lit(1)).alias("businesses"),

@@ -12,7 +12,7 @@ from revlens.operators.sampling import sample_rows as keyed_sample
 from revlens.operators.sampling import split_column
 from revlens.plans import inputs
 from revlens.plans.rounding import rounded, rounded_sql
-from revlens.plans.sql_fragments import clean_reviews_cte, review_time, unit_hash
+from revlens.plans.sql_fragments import WS, clean_reviews_cte, review_time, unit_hash
 from revlens.schema import CLEAN_COLUMNS
 
 CLEAN = f"WITH {clean_reviews_cte()}\n"
@@ -158,7 +158,8 @@ def city_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CITY_RATING_SUMMARY_SQL = CLEAN + """
-SELECT lower(trim(b.city)) AS city_key, count(DISTINCT c.business_id) AS businesses,
+SELECT lower(regexp_replace(b.city, '^[""" + WS + """]+|[""" + WS + """]+$', '', 'g')) AS city_key,
+       count(DISTINCT c.business_id) AS businesses,
        count(*) AS reviews, avg(c.stars) AS avg_stars
 FROM clean c JOIN businesses b ON c.business_id = b.business_id
 GROUP BY 1"""
