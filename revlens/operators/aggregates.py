@@ -239,3 +239,36 @@ def reviewer_tenure_activity(clean: DataFrame, reviewers: DataFrame) -> DataFram
         F.sum("reviews").alias("reviews"),
         (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
     )
+
+
+def wifi_ratings(clean: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Businesses, reviews and mean stars per normalised wifi attribute (null when unknown)."""
+    wifi = businesses.select("business_id", attribute_value(F.col("attributes.wifi")).alias("wifi"))
+    return _summary_by(_per_business(clean).join(wifi, "business_id", "inner"), "wifi")
+
+
+def business_review_growth(clean: DataFrame) -> DataFrame:
+    """Per business and year with reviews: reviews, the previous calendar year's reviews and the change.
+
+    Counted per (business, year) first, so the comparison joins two tables of
+    one row per business-year; a year without reviews counts as 0 and a null
+    business id is one business.
+    """
+    yearly = (
+        with_calendar(clean.select("business_id", "date"))
+        .where(F.col("year").isNotNull())
+        .groupBy("business_id", "year")
+        .agg(F.count(F.lit(1)).alias("reviews"))
+    )
+    previous = yearly.select(
+        F.col("business_id").alias("p_business"), (F.col("year") + 1).alias("p_year"),
+        F.col("reviews").alias("prev_year_reviews"),
+    )
+    on = F.col("business_id").eqNullSafe(F.col("p_business")) & (F.col("year") == F.col("p_year"))
+    joined = yearly.join(previous, on, "left").withColumn(
+        "prev_year_reviews", F.coalesce(F.col("prev_year_reviews"), F.lit(0).cast("bigint"))
+    )
+    return joined.select(
+        "business_id", "year", "reviews", "prev_year_reviews",
+        (F.col("reviews") - F.col("prev_year_reviews")).alias("change"),
+    )

@@ -413,3 +413,32 @@ SELECT CAST(year(day) - year(since_day)
 FROM r JOIN a ON a.user_id = r.user_id
 WHERE day IS NOT NULL AND since_day IS NOT NULL AND r.user_id IS NOT NULL
 GROUP BY 1""", "avg_stars")
+
+
+@rounded
+def wifi_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses, reviews and mean stars per normalised wifi attribute."""
+    return aggregates.wifi_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
+
+
+WIFI_RATINGS_SQL = rounded_sql(CLEAN + """,
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id),
+wifi AS (
+  SELECT business_id, CASE WHEN v = '' OR v = 'None' THEN NULL ELSE v END AS wifi
+  FROM (SELECT business_id, trim(regexp_replace(trim(attributes.wifi), '^u?''(.*)''$', '\\1')) AS v FROM businesses))
+SELECT wifi, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
+FROM per_business JOIN wifi USING (business_id) GROUP BY wifi""", "avg_stars")
+
+
+def business_review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business-year: reviews, the previous year's reviews and the change."""
+    return aggregates.business_review_growth(inputs.cleaned_reviews(spark, data_dir))
+
+
+BUSINESS_REVIEW_GROWTH_SQL = CLEAN + f""",
+yearly AS (
+  SELECT business_id, CAST(year(ts) AS INTEGER) AS year, count(*) AS reviews
+  FROM (SELECT business_id, {review_time('date')} AS ts FROM clean) WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT a.business_id, a.year, a.reviews, coalesce(b.reviews, 0) AS prev_year_reviews,
+       a.reviews - coalesce(b.reviews, 0) AS change
+FROM yearly a LEFT JOIN yearly b ON b.business_id IS NOT DISTINCT FROM a.business_id AND b.year = a.year - 1"""

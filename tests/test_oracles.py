@@ -44,6 +44,8 @@ CASES = {
     "price_range_ratings": (cleaned.price_range_ratings, cleaned.PRICE_RANGE_RATINGS_SQL),
     "opening_days_ratings": (cleaned.opening_days_ratings, cleaned.OPENING_DAYS_RATINGS_SQL),
     "reviewer_tenure_activity": (cleaned.reviewer_tenure_activity, cleaned.REVIEWER_TENURE_ACTIVITY_SQL),
+    "wifi_ratings": (cleaned.wifi_ratings, cleaned.WIFI_RATINGS_SQL),
+    "business_review_growth": (cleaned.business_review_growth, cleaned.BUSINESS_REVIEW_GROWTH_SQL),
     "tokenize_reviews": (text.tokenize_reviews, text.TOKENIZE_REVIEWS_SQL),
     "review_vocabulary": (text.review_vocabulary, text.REVIEW_VOCABULARY_SQL),
     "review_term_counts": (text.review_term_counts, text.REVIEW_TERM_COUNTS_SQL),

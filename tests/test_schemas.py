@@ -8,6 +8,8 @@ from revlens.plans import cleaned, deliveries, models, profiles, text
 from tests.conftest import data_dir
 
 SCHEMAS = {
+    "wifi_ratings": (cleaned.wifi_ratings, "wifi string, businesses bigint, reviews bigint, avg_stars double"),
+    "business_review_growth": (cleaned.business_review_growth, "business_id string, year int, reviews bigint, prev_year_reviews bigint, change bigint"),
     "price_range_ratings": (cleaned.price_range_ratings, "price_range string, businesses bigint, reviews bigint, avg_stars double"),
     "opening_days_ratings": (cleaned.opening_days_ratings, "open_days int, businesses bigint, reviews bigint, avg_stars double"),
     "reviewer_tenure_activity": (cleaned.reviewer_tenure_activity, "tenure_years int, reviewers bigint, reviews bigint, avg_stars double"),
