@@ -87,9 +87,9 @@ def clean_reviews(raw: DataFrame, q: float = 0.99, rel_err: float = 0.0) -> Data
     caps it at the ``q`` quantile of the kept rows, and truncates stars and
     votes to int (a value outside the int range becomes null). Repeated rows
     and repeated review ids are kept. The cap is computed after rows are
-    dropped. ``rel_err=0`` uses the exact quantile; ``rel_err=0.05``
-    reproduces the approximate cap of the original batch job, which on typical
-    data equals the maximum and so changes nothing.
+    dropped. ``rel_err=0`` uses the exact quantile; ``rel_err=0.05`` uses the
+    sketch cap with that rank error, which on typical data equals the maximum
+    and so changes nothing.
     """
     kept = drop_missing(raw, ("text", "stars"))
     filled = fill_missing(kept, {c: 0 for c in VOTE_COLUMNS})

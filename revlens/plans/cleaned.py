@@ -28,7 +28,7 @@ CLEAN_REVIEWS_SQL = CLEAN + f"SELECT {', '.join(CLEAN_COLUMNS)} FROM clean"
 
 
 @rounded
-def clean_reviews_reference_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_reviews_sketch_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning with the length cap from a sketch quantile of rank error 0.05."""
     return clean_raw_reviews(inputs.raw_reviews(spark, data_dir), q=0.99, rel_err=0.05)
 

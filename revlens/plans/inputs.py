@@ -9,7 +9,7 @@ from revlens.sources.tables import read_table, spread
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw review table, as parsed from the original JSON."""
+    """The raw review table, as parsed from the delivered JSON."""
     return spread(read_table(spark, data_dir, "reviews"))
 
 

@@ -65,9 +65,9 @@ def test_p99_approx_rank_error(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_reference_cap_changes_only_long_rows(spark, folder):
+def test_sketch_cap_changes_only_long_rows(spark, folder):
     path = data_dir(folder)
-    ref = cleaned.clean_reviews_reference_cap(spark, path).toPandas()
+    ref = cleaned.clean_reviews_sketch_cap(spark, path).toPandas()
     exact = cleaned.clean_reviews(spark, path).toPandas()
     assert len(ref) == len(exact)
     raw_len = ref.text.str.len()

@@ -37,7 +37,7 @@ SCHEMAS = {
     "segment_silhouette": (models.segment_silhouette, "users bigint, segments int, silhouette double"),
     "majority_class_accuracy": (models.majority_class_accuracy, "stars int, train_rows bigint, test_rows bigint, accuracy double"),
     "naive_forecast_rmse": (models.naive_forecast_rmse, "train_rows bigint, test_rows bigint, rmse_lag double, rmse_mean double"),
-    "clean_reviews_reference_cap": (cleaned.clean_reviews_reference_cap, "review_id string, user_id string, business_id string, stars int, useful int, funny int, cool int, text string, date string, review_length double"),
+    "clean_reviews_sketch_cap": (cleaned.clean_reviews_sketch_cap, "review_id string, user_id string, business_id string, stars int, useful int, funny int, cool int, text string, date string, review_length double"),
     "rating_confusion_matrix": (models.rating_confusion_matrix, "stars int, predicted_stars int, reviews bigint"),
     "score_review_lines": (models.score_review_lines, "file_name string, line_no bigint, review_id string, stars int, prediction double, predicted_stars int"),
     "review_null_counts": (profiles.review_null_counts, "column_name string, nulls bigint"),
