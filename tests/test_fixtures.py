@@ -153,3 +153,19 @@ def test_histogram_empty_input(spark):
 def test_empty_table_cleans_to_empty(spark):
     empty = spark.createDataFrame([], RAW_REVIEW_SCHEMA)
     assert cleaning.clean_reviews(empty).count() == 0
+
+
+def test_json_delivery_of_the_eight_reviews(spark, scratch):
+    import json
+    import os
+
+    path = os.path.join(scratch, "eight.json")
+    names = ["review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
+    with open(path, "w", encoding="utf-8") as fh:
+        for row in EIGHT:
+            fh.write(json.dumps(dict(zip(names, row)), ensure_ascii=False) + "\n")
+        fh.write("{broken\n")
+    from revlens.sources.json_lines import read_json_reviews
+
+    cleaned = cleaning.clean_reviews(read_json_reviews(spark, path))
+    assert sorted(r.review_id for r in cleaned.collect()) == ["r1", "r2", "r3", "r4", "r5", "r6"]
