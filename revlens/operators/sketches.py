@@ -50,20 +50,17 @@ def _frequent_items(counters: int):
     """Per-task Misra-Gries summary: local counts minus the (m+1)-th largest count."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, int] = {}
-        for batch in batches:
-            grouped = batch.groupby("term", sort=False)["count"].sum()
-            for term, n in grouped.items():
-                totals[term] = totals.get(term, 0) + int(n)
-        if not totals:
+        partial = [batch.groupby("term", sort=False)["count"].sum() for batch in batches]
+        if not partial:
             return
-        series = pd.Series(totals, dtype="int64")
-        if len(series) > counters:
-            ranked = series.nlargest(counters + 1)
+        totals = pd.concat(partial).groupby(level=0, sort=False).sum().astype("int64")
+        if len(totals) > counters:
+            ranked = totals.nlargest(counters + 1)
             floor = int(ranked.iloc[-1])
-            series = ranked.iloc[:-1] - floor
-            series = series[series > 0]
-        yield pd.DataFrame({"term": series.index.astype(str), "count": series.to_numpy(dtype="int64")})
+            totals = ranked.iloc[:-1] - floor
+            totals = totals[totals > 0]
+        if len(totals):
+            yield pd.DataFrame({"term": totals.index.astype(str), "count": totals.to_numpy(dtype="int64")})
 
     return summarize
 
