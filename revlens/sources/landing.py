@@ -76,7 +76,9 @@ def land_files(lines: DataFrame, target: str) -> DataFrame:
     distributed check looks for every target file; if any exists the call
     fails and writes nothing. Lines are hash-partitioned by file and sorted
     within partitions, so each file is written by one task as a stream, never
-    gathered in memory. Returns the per-file manifest.
+    gathered in memory. A retried task rewrites its files from the start;
+    run with speculative execution off, so no file has two writers at once.
+    Returns the per-file manifest.
     """
     names = lines.select("file_name").distinct()
     clashes = names.mapInPandas(_existing(target), "file_name string").limit(5).collect()
