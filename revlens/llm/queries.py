@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.fingerprint import compare_with_edits
+from revlens.llm.fertility import judge_quality
+from revlens.llm.language import language_of, learn_profiles
 from revlens.llm.mixing import mix_sources
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.packing import pack_documents
 from revlens.llm.shared import new_path
 from revlens.llm.token_store import read_tokens, write_tokens
+from revlens.llm.toxicity import learn_toxicity, toxicity_of
 from revlens.llm.vocabulary import tokenizer_path
 from revlens.sources.tables import read_table
 
@@ -44,3 +47,32 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near-duplicates it is in."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the quality rules measure in each document, and which documents they keep."""
+    judged = judge_quality(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "chars_per_token", "byte_share", "entropy")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a third of them, marked as held out, is not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    profiles = learn_profiles(docs.where(_fold(3) != 1))
+    found = docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language_of("text", profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of them, marked as held out, is not learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(_fold(4) != 2)
+    scored = docs.select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), toxicity_of("text", learn_toxicity(docs, labels)).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
