@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.fingerprint import compare_with_edits
+from revlens.llm.extraction import extract_pages
 from revlens.llm.fertility import judge_quality
 from revlens.llm.language import language_of, learn_profiles
 from revlens.llm.mixing import mix_sources
@@ -14,9 +15,29 @@ from revlens.llm.packing import pack_documents
 from revlens.llm.shared import new_path
 from revlens.llm.token_store import read_tokens, write_tokens
 from revlens.llm.toxicity import learn_toxicity, toxicity_of
+from revlens.llm.url_filter import judge_urls
 from revlens.llm.vocabulary import tokenizer_path
 from revlens.sources.tables import read_table
 
+#: Rules of the page filter: a host with all its subdomains, and the start of a path.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages the url rules, and the path templates learned from them, allow."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_pages(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources takes from each document."""
