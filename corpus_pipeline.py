@@ -9,9 +9,8 @@ from revlens.llm.language import in_known_language
 from revlens.llm.mixing import mixed_documents
 from revlens.llm.near_duplicates import one_per_group
 from revlens.llm.packing import pack_documents
-from revlens.llm.shared import new_path
 from revlens.llm.vocabulary import tokenizer_path
-from revlens.sources.tables import read_table
+from revlens.sources.tables import new_path, read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.shared import checkpointed
 from revlens.llm.vocabulary import WordCache
+from revlens.sources.tables import reusable
 
 SYMBOLS = "#*$%&|<>"
 #: Words of the windows whose repetition counts.
@@ -170,13 +170,13 @@ def judge_quality(docs: DataFrame, vocabulary: str) -> DataFrame:
     bands of its language, or its share of byte tokens above. A null language
     is one of its own; a null text counts as empty.
     """
-    measured = checkpointed(docs.select("doc_id", "lang", text_measures("text", vocabulary).alias("m")))
+    measured = reusable(docs.select("doc_id", "lang", text_measures("text", vocabulary).alias("m")))
     return within_bands(measured, learn_bands(measured)).select("doc_id", "m.*", "base_failed", "kept")
 
 
 def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     measures = text_measures("text", vocabulary).alias("m")
-    bands = checkpointed(learn_bands(checkpointed(docs.select("lang", measures))))
+    bands = reusable(learn_bands(reusable(docs.select("lang", measures))))
     measured = docs.select(F.struct("*").alias("document"), "lang", measures)
     return within_bands(measured, bands).where("kept").select("document.*")

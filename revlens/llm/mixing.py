@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.llm.shared import checkpointed
+from revlens.sources.tables import reusable
 
 #: Key ranges per source; each holds that share of the source's documents.
 RANGES = 4096
@@ -57,7 +57,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int
     """
     key = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_KEYS))
     named = F.when(F.col("source").isNull(), "2").otherwise(F.concat(F.lit("1"), F.col("source")))
-    sized = checkpointed(
+    sized = reusable(
         docs.select("doc_id", word_count("text").alias("size"), named.alias("source_key"), key.alias("key"))
     ).withColumn("range", F.floor(F.col("key") / (_KEYS // RANGES)))
 

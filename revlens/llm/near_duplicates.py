@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.shared import checkpointed
+from revlens.sources.tables import reusable
 
 #: The generator polynomial of the binary Golay code with words of 23 bits, 12 of them free.
 GENERATOR = 0b110001110101
@@ -155,10 +155,10 @@ def lowest_reachable(links: DataFrame) -> DataFrame:
         return kept.distinct()
 
     state = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
-    links = checkpointed(links)
+    links = reusable(links)
     before = links.select(state).first()
     while True:
-        links = checkpointed(rewired(rewired(links, True), False))
+        links = reusable(rewired(rewired(links, True), False))
         after = links.select(state).first()
         if after == before:
             return links.select(F.col("b").alias("node"), F.col("a").alias("lowest"))
@@ -172,9 +172,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BIT
     and ``component_id``, the lowest document id of its group. Equal
     fingerprints are compared once, however many documents have them.
     """
-    marked = checkpointed(fingerprints(docs, shingle))
+    marked = reusable(fingerprints(docs, shingle))
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
-    distinct = checkpointed(distinct)
+    distinct = reusable(distinct)
     roots = lowest_reachable(linked_fingerprints(distinct, most_bits))
     placed = distinct.join(roots, F.col("bits") == F.col("node"), "left").select(
         "bits", "first_id", F.coalesce("lowest", "bits").alias("root")

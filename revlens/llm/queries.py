@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.fingerprint import compare_with_edits
 from revlens.llm.extraction import extract_pages
 from revlens.llm.fertility import judge_quality
+from revlens.llm.fingerprint import compare_with_edits
 from revlens.llm.language import language_of, learn_profiles
 from revlens.llm.mixing import mix_sources
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.packing import pack_documents
-from revlens.llm.shared import new_path
 from revlens.llm.token_store import read_tokens, write_tokens
 from revlens.llm.toxicity import learn_toxicity, toxicity_of
 from revlens.llm.url_filter import judge_urls
 from revlens.llm.vocabulary import tokenizer_path
-from revlens.sources.tables import read_table
+from revlens.sources.tables import new_path, read_table
 
 #: Rules of the page filter: a host with all its subdomains, and the start of a path.
 URL_RULES = {

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.language import ngram_counts
-from revlens.llm.shared import checkpointed
 from revlens.llm.vocabulary import WordCache
+from revlens.sources.tables import reusable
 
 #: Letters that digits and signs stand for in disguised words.
 LEET = {
@@ -218,7 +218,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     lowest = F.array_min(F.transform(F.split(F.lower("text"), "\\s+"), lambda w: F.xxhash64(w)))
     distinct = texts.withColumn("lowest", lowest).groupBy("lowest", "toxic").agg(F.min_by("text", "doc_id").alias("text"))
-    distinct = checkpointed(distinct)
+    distinct = reusable(distinct)
     counted = distinct.select("toxic", "text").mapInArrow(count, "term string, clean long, toxic long")
     counts = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     telling = counts.where((F.col("term") == "") | ((F.col("toxic") >= FEWEST) & (4 * F.col("toxic") > F.col("clean"))))

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.shared import checkpointed
+from revlens.sources.tables import reusable
 
 #: Path segments that a template tells apart; deeper ones share one template.
 DEPTH = 3
@@ -136,7 +136,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ruled = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     urls = urls.withColumn("rule", rule).withColumn("ruled", ruled)
-    placed = checkpointed(with_templates(checkpointed(urls)))
+    placed = reusable(with_templates(reusable(urls)))
     templates = placed.groupBy("host", "template").agg(
         F.count_if(F.col("ruled") == "allow").alias("allowed"),
         F.count_if(F.col("ruled") == "block").alias("blocked"),
