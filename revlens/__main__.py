@@ -20,9 +20,21 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--files", type=int, default=100)
     p.add_argument("--rel-err", type=float, default=0.0, help="0 for the exact cap, 0.05 for the sketch cap")
 
+    p.add_argument("--versioned", action="store_true", help="publish a version that upsert can build on")
+
+    p = sub.add_parser("profile", help="profile a raw review table")
+    p.add_argument("--source", required=True)
+    p.add_argument("--target", required=True)
+    p.add_argument("--format", default="parquet", choices=("parquet", "json"))
+
+    p = sub.add_parser("preview", help="print the first rows of a stored table")
+    p.add_argument("--table", required=True)
+    p.add_argument("--rows", type=int, default=10)
+
     p = sub.add_parser("ingest", help="land delivered files unchanged")
     p.add_argument("--lines", required=True)
     p.add_argument("--target", required=True)
+    p.add_argument("--manifest", required=True, help="table to write, one row per file")
 
     p = sub.add_parser("clean-lines", help="parse and clean a JSON delivery")
     p.add_argument("--lines", required=True)
@@ -58,9 +70,14 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"revlens-{args.job}")
     if args.job == "clean":
-        result = jobs.clean_reviews_job(spark, args.source, args.target, args.format, args.files, args.rel_err)
+        result = jobs.clean_reviews_job(spark, args.source, args.target, args.format, args.files, args.rel_err,
+                                        args.versioned)
+    elif args.job == "profile":
+        result = jobs.profile_job(spark, args.source, args.target, args.format)
+    elif args.job == "preview":
+        result = [r.asDict() for r in jobs.preview(spark, args.table, args.rows).collect()]
     elif args.job == "ingest":
-        result = [r.asDict() for r in jobs.ingest_review_files_job(spark, args.lines, args.target).collect()]
+        result = jobs.ingest_review_files_job(spark, args.lines, args.target, args.manifest)
     elif args.job == "clean-lines":
         result = jobs.clean_review_lines_job(spark, args.lines, args.target, args.quarantine).__dict__
     elif args.job == "upsert":

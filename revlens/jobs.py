@@ -8,6 +8,7 @@ result.
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,6 +22,7 @@ from revlens.operators import quality
 from revlens.operators.aggregates import monthly_stats
 from revlens.operators.cleaning import clean_reviews
 from revlens.operators.dedup import upsert
+from revlens.operators.profiling import explore_tables
 from revlens.operators.windows import lag_features, require_history
 from revlens.schema import CLEAN_COLUMNS, REVIEW_COLUMNS
 from revlens.sources import versioned
@@ -39,16 +41,24 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 
 def clean_reviews_job(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
-                      n_files: int = 100, rel_err: float = 0.0) -> int:
-    """Clean raw reviews and write them as ``n_files`` Parquet files; returns rows written."""
+                      n_files: int = 100, rel_err: float = 0.0, versioned_table: bool = False) -> int:
+    """Clean raw reviews and write them as ``n_files`` Parquet files; returns rows written.
+
+    With ``versioned_table`` they become a new version of the table at ``target``, to which
+    deliveries can then be merged.
+    """
     cleaned = clean_reviews(_read(spark, source, fmt), rel_err=rel_err)
+    if versioned_table:
+        return spark.read.parquet(versioned.publish(cleaned, target, n_files)).count()
     write_parquet(cleaned, target, n_files)
     return spark.read.parquet(target).count()
 
 
-def ingest_review_files_job(spark: SparkSession, lines_source: str, target: str) -> DataFrame:
-    """Land delivered files unchanged under ``target`` and return the per-file manifest."""
-    return land_files(spark.read.parquet(lines_source), target)
+def ingest_review_files_job(spark: SparkSession, lines_source: str, target: str, manifest: str) -> dict[str, int]:
+    """Land delivered files unchanged under ``target`` and write the per-file manifest; returns its totals."""
+    write_parquet(land_files(spark.read.parquet(lines_source), target), manifest)
+    totals = spark.read.parquet(manifest).agg(F.count("*").alias("files"), F.sum("lines").alias("lines"))
+    return totals.first().asDict()
 
 
 @dataclass
@@ -106,7 +116,7 @@ def upsert_review_delivery_job(spark: SparkSession, table_root: str, lines_sourc
 def predict_ratings_job(spark: SparkSession, cleaned: str, model_path: str, predictions_path: str,
                         fraction: float = 0.05) -> float | None:
     """Fit the rating model, save it, write test predictions; returns test accuracy."""
-    model, predicted = rating.predict_ratings(spark.read.parquet(cleaned), fraction)
+    model, predicted = rating.predict_ratings(versioned.read_table_or_version(spark, cleaned), fraction)
     save_model(model, model_path)
     write_parquet(predicted, predictions_path)
     return accuracy(spark.read.parquet(predictions_path), "stars", "predicted_stars")
@@ -124,14 +134,14 @@ def score_review_lines_job(spark: SparkSession, lines_source: str, model_path: s
 
 def segment_users_job(spark: SparkSession, cleaned: str, model_path: str, segments_path: str) -> dict:
     """Choose k, save the winning model, write segments; returns k and every candidate."""
-    seg = segments.segment_users(spark.read.parquet(cleaned))
+    seg = segments.segment_users(versioned.read_table_or_version(spark, cleaned))
     save_model(seg.model, model_path)
     write_parquet(seg.segments(), segments_path)
     return {"k": seg.k, "candidates": seg.candidates}
 
 
 def _lagged(spark: SparkSession, cleaned: str) -> DataFrame:
-    return require_history(lag_features(monthly_stats(spark.read.parquet(cleaned)))).select(
+    return require_history(lag_features(monthly_stats(versioned.read_table_or_version(spark, cleaned)))).select(
         "business_id", "year", "month", "avg_rating", "review_count", "lag_avg1", "lag_cnt1"
     )
 
@@ -157,6 +167,15 @@ def forecast_ratings_job(spark: SparkSession, cleaned: str, model_path: str, for
 
 def preview(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of a stored table ordered by all its columns."""
-    df = spark.read.parquet(path)
+    df = versioned.read_table_or_version(spark, path)
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
 
+
+def profile_job(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> dict[str, int]:
+    """Write every profile of a raw review table under ``target``; returns the rows of each."""
+    rows = {}
+    for name, table in explore_tables(_read(spark, source, fmt)).items():
+        path = posixpath.join(target, name)
+        write_parquet(table, path)
+        rows[name] = spark.read.parquet(path).count()
+    return rows

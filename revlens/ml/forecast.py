@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -43,25 +44,37 @@ def split_months(lagged: DataFrame, seed: int = 42, salt: str = "split", ratio:
     return lagged.withColumn("part", F.when(u < F.lit(ratio), F.lit("train")).otherwise(F.lit("test")))
 
 
-def _forecasts(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    return model.transform(rows).select(*KEY, "prediction", "avg_rating")
+def rated_months(lagged: DataFrame) -> DataFrame:
+    """Business-months with a rating, after a month with one; the others can't be learned from or scored."""
+    return lagged.where(F.col("avg_rating").isNotNull() & F.col("lag_avg1").isNotNull())
 
 
-def assemble_features(df: DataFrame, cols: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
-    """Pack numeric columns, in order and unscaled, into one vector column."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+def _forecasts(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    return model.transform(rows).select(*KEY, "prediction", "avg_rating")
 
 
 @dataclass
 class Forecast:
-    model: PipelineModel
-    predictions: DataFrame
+    """The chosen forest size and depth, every candidate's score, and the split rows."""
+
+    rows: DataFrame
     candidates: list[tuple[int, int, float | None]]
     winner: tuple[int, int]
+    seed: int = 42
+
+    @cached_property
+    def model(self) -> PipelineModel:
+        """The winner fitted on all train rows."""
+        return forecast_pipeline(*self.winner, self.seed).fit(self.rows.where(F.col("part") == "train"))
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        """Forecasts of the test rows."""
+        return _forecasts(self.model, self.rows.where(F.col("part") == "test"))
 
     def report(self) -> DataFrame:
         """One row per candidate with its validation RMSE and whether it won."""
-        spark = self.predictions.sparkSession
+        spark = self.rows.sparkSession
         rows = [(t, d, r, (t, d) == self.winner) for t, d, r in self.candidates]
         return spark.createDataFrame(rows, "num_trees int, max_depth int, validation_rmse double, is_best boolean")
 
@@ -73,9 +86,8 @@ def forecast_ratings(lagged: DataFrame, num_trees: int = 50, max_depth: int = 5,
     number of months back, the split is random by key, and no future month is
     produced.
     """
-    rows = reusable(split_months(lagged, seed))
-    model = forecast_pipeline(num_trees, max_depth, seed).fit(rows.where(F.col("part") == "train"))
-    return Forecast(model, _forecasts(model, rows.where(F.col("part") == "test")), [], (num_trees, max_depth))
+    rows = reusable(split_months(rated_months(lagged), seed))
+    return Forecast(rows, [], (num_trees, max_depth), seed)
 
 
 def forecast_ratings_tuned(lagged: DataFrame, grid: Sequence[tuple[int, int]] = GRID, seed: int = 42,
@@ -87,7 +99,7 @@ def forecast_ratings_tuned(lagged: DataFrame, grid: Sequence[tuple[int, int]] =
     ``parallelism`` candidates are fitted at once. The winner is refitted on
     all train rows and predicts the test rows.
     """
-    rows = reusable(split_months(lagged, seed))
+    rows = reusable(split_months(rated_months(lagged), seed))
     train = rows.where(F.col("part") == "train")
     inner = split_months(train.drop("part"), seed, "validate")
     fit_rows = inner.where(F.col("part") == "train").persist()
@@ -104,13 +116,12 @@ def forecast_ratings_tuned(lagged: DataFrame, grid: Sequence[tuple[int, int]] =
     best = min(ranked, key=lambda ic: (ic[1][2], ic[0]))[1] if ranked else scored[0]
     fit_rows.unpersist()
     check_rows.unpersist()
-    model = forecast_pipeline(best[0], best[1], seed).fit(train)
-    return Forecast(model, _forecasts(model, rows.where(F.col("part") == "test")), scored, (best[0], best[1]))
+    return Forecast(rows, scored, (best[0], best[1]), seed)
 
 
 def naive_errors(lagged: DataFrame, seed: int = 42) -> DataFrame:
     """Test RMSE of repeating the lag month and of predicting the train mean."""
-    rows = split_months(lagged, seed)
+    rows = split_months(rated_months(lagged), seed)
     mean = rows.where(F.col("part") == "train").agg(F.avg("avg_rating")).scalar()
     test = F.col("part") == "test"
     out = rows.agg(

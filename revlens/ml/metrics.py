@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The silhouette works from per-segment sums; more segments than this would
-# make the per-row expression too wide and is rejected.
-MAX_SEGMENTS = 1000
-
 
 def accuracy(df: DataFrame, label: str = "label", prediction: str = "prediction") -> float | None:
     """Share of rows where prediction equals label (None without rows)."""
@@ -30,8 +26,8 @@ def silhouette_scores(df: DataFrame, features: Sequence[str], segment: str) -> D
     the summed squared norms, so one aggregation per segment replaces all
     pairs. ``a`` is the mean over the other members of the row's segment,
     ``b`` the smallest mean over another segment; a row alone in its segment,
-    or with ``a = b = 0``, scores 0. The per-segment sums are a k-row table
-    collected once (k is checked against ``MAX_SEGMENTS``).
+    or with ``a = b = 0``, scores 0. The sums of all segments reach each row as one
+    array.
     """
     feats = [F.col(c).cast("double") for c in features]
     norm2 = sum((f * f for f in feats), F.lit(0.0))
@@ -40,29 +36,26 @@ def silhouette_scores(df: DataFrame, features: Sequence[str], segment: str) -> D
         F.sum(norm2).alias("q"),
         *[F.sum(f).alias(f"s{i}") for i, f in enumerate(feats)],
     )
-    clusters = stats.limit(MAX_SEGMENTS + 1).collect()
-    if len(clusters) > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} segments")
-    if len(clusters) < 2:
+    if stats.limit(2).count() < 2:
         raise ValueError("the silhouette needs at least two segments")
-    x2 = norm2
-    own_mean = None
-    other_means: list[Column] = []
-    for c in clusters:
-        dot = sum((f * F.lit(float(c[f"s{i}"])) for i, f in enumerate(feats)), F.lit(0.0))
-        total = F.greatest(F.lit(float(c["n"])) * x2 - 2 * dot + F.lit(float(c["q"])), F.lit(0.0))
-        same = F.col(segment) == F.lit(c[segment])
-        within = F.when(same & (F.lit(c["n"]) > 1), total / F.lit(float(c["n"] - 1)))
-        own_mean = within if own_mean is None else F.coalesce(own_mean, within)
-        other_means.append(F.when(~same, total / F.lit(float(c["n"]))))
-    a = own_mean
-    b = F.least(*other_means)
+    sums = F.struct(F.col(segment).alias("name"), "n", "q", F.array(*[f"s{i}" for i in range(len(feats))]).alias("s"))
+    together = df.withColumn("__segments", stats.agg(F.collect_list(sums)).scalar())
+    segments = F.col("__segments")
+    row = F.array(*feats)
+
+    def total(c: Column) -> Column:
+        dot = F.aggregate(F.zip_with(row, c["s"], lambda x, y: x * y), F.lit(0.0), lambda t, x: t + x)
+        return F.greatest(c["n"] * norm2 - 2 * dot + c["q"], F.lit(0.0))
+
+    own = F.filter(segments, lambda c: (c["name"] == F.col(segment)) & (c["n"] > 1))
+    a = F.get(F.transform(own, lambda c: total(c) / (c["n"] - 1)), F.lit(0))
+    b = F.array_min(F.transform(F.filter(segments, lambda c: c["name"] != F.col(segment)), lambda c: total(c) / c["n"]))
     score = (
         F.when(a.isNull(), F.lit(0.0))
         .when((a == 0) & (b == 0), F.lit(0.0))
         .otherwise((b - a) / F.greatest(a, b))
     )
-    return df.withColumn("silhouette", score)
+    return together.withColumn("silhouette", score).drop("__segments")
 
 
 def silhouette(df: DataFrame, features: Sequence[str], segment: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.hashing import unit_hash
@@ -25,14 +27,21 @@ CANDIDATE_KS = (3, 5, 8)
 class Segmentation:
     """A fitted segmentation: the winning model, its k and every candidate's score."""
 
-    model: PipelineModel
     k: int
     candidates: list[tuple[int, float | None]]
     users: DataFrame
+    seed: int = 42
+
+    @cached_property
+    def model(self) -> PipelineModel:
+        """The winning k fitted on every complete user."""
+        return segment_pipeline(self.k, self.seed).fit(complete_users(self.users))
 
     def segments(self) -> DataFrame:
-        """One row per user with its segment."""
-        return self.model.transform(self.users).select("user_id", F.col("segment").cast("int").alias("segment"))
+        """One row per user with its segment, null for a user without a usable rating."""
+        placed = self.model.transform(complete_users(self.users)).select("user_id", "segment")
+        rest = self.users.where(~_is_complete()).select("user_id", F.lit(None).cast("int").alias("segment"))
+        return placed.union(rest).select("user_id", F.col("segment").cast("int").alias("segment"))
 
     def report(self) -> DataFrame:
         """One row per candidate k with its validation silhouette and whether it won."""
@@ -41,12 +50,21 @@ class Segmentation:
         return spark.createDataFrame(rows, "k int, silhouette double, is_best boolean")
 
 
+def _is_complete() -> Column:
+    return reduce(and_, [F.col(c).isNotNull() for c in FEATURES])
+
+
+def complete_users(users: DataFrame) -> DataFrame:
+    """Users for whom every feature is known."""
+    return users.where(_is_complete())
+
+
 def segment_pipeline(k: int, seed: int = 42) -> Pipeline:
     """Unscaled features assembled in order, then k-means (squared Euclidean cost)."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-            KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
+            KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=100),
         ]
     )
 
@@ -57,11 +75,11 @@ def segment_users(clean: DataFrame, ks: Sequence[int] = CANDIDATE_KS, seed: int
 
     Users with ``u('split:seed:user_id') < train_ratio`` fit each candidate;
     the others score it. The highest mean silhouette wins, the smaller k on a
-    tie. Up to ``parallelism`` candidates are fitted at once; the user table
+    tie. Users without a usable rating take no part. Up to ``parallelism`` candidates are fitted at once; the user table
     is kept (checkpointed or persisted) because every candidate reads it twice.
     """
     users = reusable(user_features(clean))
-    labelled = users.withColumn("__fit", unit_hash("split", seed, "user_id") < F.lit(train_ratio))
+    labelled = complete_users(users).withColumn("__fit", unit_hash("split", seed, "user_id") < F.lit(train_ratio))
     fit_rows = labelled.where(F.col("__fit")).drop("__fit")
     check_rows = labelled.where(~F.col("__fit")).drop("__fit")
 
@@ -77,8 +95,7 @@ def segment_users(clean: DataFrame, ks: Sequence[int] = CANDIDATE_KS, seed: int
         scored = list(pool.map(score, ks))
     ranked = [c for c in scored if c[1] is not None]
     best = max(ranked, key=lambda c: (c[1], -c[0]))[0] if ranked else min(ks)
-    final = segment_pipeline(best, seed).fit(users)
-    return Segmentation(final, best, scored, users)
+    return Segmentation(best, scored, users, seed)
 
 
 def segment_sizes(segments: DataFrame) -> DataFrame:
@@ -88,5 +105,5 @@ def segment_sizes(segments: DataFrame) -> DataFrame:
 
 def segment_silhouette(seg: Segmentation) -> DataFrame:
     """Mean silhouette of the final segmentation over all users."""
-    assigned = seg.model.transform(seg.users).select(*FEATURES, "segment")
+    assigned = seg.model.transform(complete_users(seg.users)).select(*FEATURES, "segment")
     return silhouette(assigned, FEATURES, "segment")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import review_time
@@ -10,6 +10,13 @@ from revlens.functions.text import strip_whitespace
 from revlens.operators.quantiles import exact_quantiles
 
 
+def _star_sums() -> list[Column]:
+    """Reviews, the sum of their stars and how many have stars, to combine into means later."""
+    return [
+        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"), F.count("stars").alias("starred")
+    ]
+
+
 def with_calendar(df: DataFrame, date: str = "date") -> DataFrame:
     """Add calendar ``year`` and ``month`` of the review time (null when unparseable)."""
     staged = df.withColumn("__ts", review_time(date))
@@ -76,7 +83,7 @@ def vote_totals_by_star(clean: DataFrame) -> DataFrame:
     """Rows and total useful, funny and cool votes per star value."""
     return clean.groupBy("stars").agg(
         F.count(F.lit(1)).alias("reviews"),
-        *[F.sum(F.col(c).cast("bigint")).alias(c) for c in ("useful", "funny", "cool")],
+        *[F.coalesce(F.sum(F.col(c).cast("bigint")), F.lit(0)).alias(c) for c in ("useful", "funny", "cool")],
     )
 
 
@@ -90,7 +97,9 @@ def review_length_by_star(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), F.avg("review_length").alias("avg_length")
     )
     cuts = exact_quantiles(clean, "review_length", [0.5, 0.9], ["stars"], ["p50", "p90"]).drop("rows")
-    return basic.join(cuts, "stars", "left").select("stars", "reviews", "avg_length", "p50", "p90")
+    cuts = cuts.withColumnRenamed("stars", "cut_stars")
+    joined = basic.join(cuts, F.col("stars").eqNullSafe(F.col("cut_stars")), "left")
+    return joined.select("stars", "reviews", "avg_length", "p50", "p90")
 
 
 def city_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -100,14 +109,14 @@ def city_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFrame:
     row per key on both sides however skewed review volume is.
     """
     per_business = clean.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")
+        *_star_sums()
     )
     cities = businesses.select("business_id", F.lower(strip_whitespace(F.col("city"))).alias("city_key"))
     joined = per_business.join(cities, "business_id", "inner")
     return joined.groupBy("city_key").agg(
         F.count(F.lit(1)).alias("businesses"),
         F.sum("reviews").alias("reviews"),
-        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+        F.try_divide(F.sum("star_sum"), F.sum("starred")).alias("avg_stars"),
     )
 
 
@@ -120,7 +129,7 @@ def category_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFram
     on the business side only, so no review row is ever duplicated.
     """
     per_business = clean.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")
+        *_star_sums()
     )
     split = businesses.select(
         "business_id",
@@ -133,7 +142,7 @@ def category_rating_summary(clean: DataFrame, businesses: DataFrame) -> DataFram
     return joined.groupBy("category").agg(
         F.count(F.lit(1)).alias("businesses"),
         F.sum("reviews").alias("reviews"),
-        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+        F.try_divide(F.sum("star_sum"), F.sum("starred")).alias("avg_stars"),
     )
 
 
@@ -149,7 +158,7 @@ def elite_year_ratings(clean: DataFrame, reviewers: DataFrame) -> DataFrame:
         with_calendar(clean.select("user_id", "stars", "date"))
         .where(F.col("year").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("user_id", "year")
-        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"))
+        .agg(*_star_sums())
     )
     joined = per_year.join(reviewers.select("user_id", "elite"), "user_id", "inner")
     flagged = joined.withColumn(
@@ -158,20 +167,20 @@ def elite_year_ratings(clean: DataFrame, reviewers: DataFrame) -> DataFrame:
     return flagged.groupBy("elite_year").agg(
         F.countDistinct("user_id").alias("reviewers"),
         F.sum("reviews").alias("reviews"),
-        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+        F.try_divide(F.sum("star_sum"), F.sum("starred")).alias("avg_stars"),
     )
 
 
 def open_status_ratings(clean: DataFrame, businesses: DataFrame) -> DataFrame:
     """Businesses, reviews and mean stars of open and closed businesses (``is_open``)."""
     per_business = clean.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum")
+        *_star_sums()
     )
     joined = per_business.join(businesses.select("business_id", "is_open"), "business_id", "inner")
     return joined.groupBy("is_open").agg(
         F.count(F.lit(1)).alias("businesses"),
         F.sum("reviews").alias("reviews"),
-        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+        F.try_divide(F.sum("star_sum"), F.sum("starred")).alias("avg_stars"),
     )
 
 
@@ -186,14 +195,14 @@ def attribute_value(col: str | F.Column) -> F.Column:
 
 
 def _per_business(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"))
+    return clean.groupBy("business_id").agg(*_star_sums())
 
 
 def _summary_by(joined: DataFrame, key: str) -> DataFrame:
     return joined.groupBy(key).agg(
         F.count(F.lit(1)).alias("businesses"),
         F.sum("reviews").alias("reviews"),
-        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+        F.try_divide(F.sum("star_sum"), F.sum("starred")).alias("avg_stars"),
     )
 
 
@@ -224,7 +233,7 @@ def reviewer_tenure_activity(clean: DataFrame, reviewers: DataFrame) -> DataFram
         clean.select("user_id", "stars", F.to_date(review_time("date")).alias("day"))
         .where(F.col("day").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("user_id", "day")
-        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("star_sum"))
+        .agg(*_star_sums())
     )
     accounts = reviewers.select("user_id", F.to_date(review_time("since")).alias("since_day")).where(
         F.col("since_day").isNotNull()
@@ -237,7 +246,7 @@ def reviewer_tenure_activity(clean: DataFrame, reviewers: DataFrame) -> DataFram
     return joined.withColumn("tenure_years", tenure.cast("int")).groupBy("tenure_years").agg(
         F.countDistinct("user_id").alias("reviewers"),
         F.sum("reviews").alias("reviews"),
-        (F.sum("star_sum") / F.sum("reviews")).alias("avg_stars"),
+        F.try_divide(F.sum("star_sum"), F.sum("starred")).alias("avg_stars"),
     )
 
 
@@ -250,8 +259,7 @@ def wifi_ratings(clean: DataFrame, businesses: DataFrame) -> DataFrame:
 def business_review_growth(clean: DataFrame) -> DataFrame:
     """Per business and year with reviews: reviews, the previous calendar year's reviews and the change.
 
-    Counted per (business, year) first, so the comparison joins two tables of
-    one row per business-year; a year without reviews counts as 0 and a null
+    Counted per (business, year) first, so each business has one row per year; a year without reviews counts as 0 and a null
     business id is one business.
     """
     yearly = (
@@ -260,13 +268,10 @@ def business_review_growth(clean: DataFrame) -> DataFrame:
         .groupBy("business_id", "year")
         .agg(F.count(F.lit(1)).alias("reviews"))
     )
-    previous = yearly.select(
-        F.col("business_id").alias("p_business"), (F.col("year") + 1).alias("p_year"),
-        F.col("reviews").alias("prev_year_reviews"),
-    )
-    on = F.col("business_id").eqNullSafe(F.col("p_business")) & (F.col("year") == F.col("p_year"))
-    joined = yearly.join(previous, on, "left").withColumn(
-        "prev_year_reviews", F.coalesce(F.col("prev_year_reviews"), F.lit(0).cast("bigint"))
+    before = Window.partitionBy("business_id").orderBy("year")
+    adjacent = F.lag("year").over(before) == F.col("year") - 1
+    joined = yearly.withColumn(
+        "prev_year_reviews", F.when(adjacent, F.lag("reviews").over(before)).otherwise(F.lit(0).cast("bigint"))
     )
     return joined.select(
         "business_id", "year", "reviews", "prev_year_reviews",

@@ -22,12 +22,11 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 def key_audit(df: DataFrame, key: str = "review_id") -> DataFrame:
     """Keys that occur in more than one row: copies and distinct versions.
 
-    First collapses exact repeats (one row per distinct row with its count),
-    combining map-side, so a group of copies holding a large share of the
-    table is reduced before it is shuffled. The second grouping only moves
-    the key and a count per version.
+    Rows are told apart by a SHA-256 of all their columns, so no text is
+    shuffled, and repeats are combined before the shuffle.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n")).select(key, "__n")
+    row = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    versions = df.select(key, row.alias("__row")).groupBy(key, "__row").agg(F.count(F.lit(1)).alias("__n"))
     return (
         versions.groupBy(key)
         .agg(F.sum("__n").alias("copies"), F.count(F.lit(1)).alias("versions"))
@@ -40,7 +39,7 @@ def latest_versions(clean: DataFrame, key: str = "review_id") -> DataFrame:
 
     Rows with a parseable date beat rows without one; then the later time,
     then the greater text, then higher stars, then the remaining columns, so
-    the winner never depends on row order. ``max_by`` is a partial aggregate,
+    the winner never depends on row order. ``max`` is a partial aggregate,
     which keeps a key with many versions from landing whole in one task.
     """
     cols = clean.columns
@@ -54,13 +53,8 @@ def latest_versions(clean: DataFrame, key: str = "review_id") -> DataFrame:
         *[F.col(c) for c in rest],
         F.col("date"),
     )
-    row = F.struct(*[F.col(c) for c in cols])
-    best = (
-        clean.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max_by(row, order).alias("__row"))
-    )
-    return best.select("__row.*")
+    best = clean.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(order).alias("__row"))
+    return best.select(*[F.col(key) if c == key else F.col(f"__row.{c}") for c in cols])
 
 
 def upsert(target: DataFrame, delivery: DataFrame, key: str = "review_id",

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from revlens.functions.dates import review_time
 from revlens.functions.text import char_length, word_count
+from revlens.schema import REVIEW_COLUMNS, VOTE_COLUMNS
+from revlens.sources.tables import reusable
 
 _FLOATING = ("double", "float")
 
@@ -175,16 +177,20 @@ def star_distribution(df: DataFrame, col: str = "stars") -> DataFrame:
 
 
 def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
-    """Equal-width histogram of ``col`` from its minimum to its maximum.
+    """Equal-width histogram of ``col`` (see ``binned``)."""
+    return binned(df.groupBy(F.col(col).cast("double").alias("x")).agg(F.count(F.lit(1)).alias("n")), bins)
+
+
+def binned(value_counts: DataFrame, bins: int = 50) -> DataFrame:
+    """Equal-width histogram from the minimum to the maximum ``x``, where each counts ``n`` times.
 
     The last bin is closed; empty bins are kept with 0. When all values are
     equal the range is widened by 0.5 on each side. Null values are left out;
-    with no values the result is empty. The range is a one-row aggregate used
-    as a scalar subquery and the bins are a ``range`` of ``bins`` rows, so the
-    counts need one small aggregation.
+    with no values the result is empty. The distinct values are stored, as
+    both the range and the bins need them.
     """
-    spark = df.sparkSession
-    values = df.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    spark = value_counts.sparkSession
+    values = reusable(value_counts.where(F.col("x").isNotNull()))
     bounds = values.agg(F.min("x").alias("lo0"), F.max("x").alias("hi0"))
     bounds = bounds.select(
         F.when(F.col("lo0") == F.col("hi0"), F.col("lo0") - 0.5).otherwise(F.col("lo0")).alias("lo"),
@@ -193,9 +199,9 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     lo = bounds.select("lo").scalar()
     width = bounds.select(((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w")).scalar()
     counts = (
-        values.select(F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1)).cast("int").alias("bin"))
+        values.select("n", F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1)).cast("int").alias("bin"))
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("reviews"))
+        .agg(F.sum("n").alias("reviews"))
     )
     frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     out = frame.join(counts, "bin", "left").select(
@@ -210,8 +216,8 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
 def column_profiles(df: DataFrame, numeric: Sequence[str]) -> dict[str, DataFrame]:
     """Column profile, null counts and numeric summary from one aggregate pass.
 
-    All three tables are projections of one wide one-row aggregate; Spark
-    reuses its exchange across them, so the table is scanned once.
+    All three tables are projections of one wide row, which is stored so that
+    the table is scanned once.
     """
     cols = df.columns
     types = dict(df.dtypes)
@@ -227,7 +233,7 @@ def column_profiles(df: DataFrame, numeric: Sequence[str]) -> dict[str, DataFram
             F.max(v).alias(f"max{j}"),
             F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{j}"),
         ]
-    wide = df.agg(*aggs)
+    wide = reusable(df.agg(*aggs))
     index = {c: i for i, c in enumerate(cols)}
     columns = wide.select(
         _rows(
@@ -265,3 +271,31 @@ def column_profiles(df: DataFrame, numeric: Sequence[str]) -> dict[str, DataFram
         )
     )
     return {"columns": columns, "nulls": nulls, "summary": summary}
+
+
+def grouped_profiles(df: DataFrame, bins: int = 50) -> dict[str, DataFrame]:
+    """Yearly counts, star counts and the histogram of words per text from one pass."""
+    keys = df.select(
+        F.year(review_time("date")).alias("year"), "stars", word_count("text").cast("double").alias("words")
+    )
+    sets = keys.groupingSets([["year"], ["stars"], ["words"]], "year", "stars", "words")
+    counts = reusable(sets.agg(F.grouping_id().alias("grouped"), F.count(F.lit(1)).alias("reviews")))
+
+    def of(name: str, grouped: int) -> DataFrame:  # a set bit marks a column that is not grouped by
+        return counts.where(F.col("grouped") == grouped).select(name, "reviews")
+
+    return {
+        "yearly_counts": of("year", 0b011),
+        "star_counts": of("stars", 0b101),
+        "word_count_histogram": binned(of("words", 0b110).toDF("x", "n"), bins),
+    }
+
+
+def explore_tables(reviews: DataFrame) -> dict[str, DataFrame]:
+    """The profiles of raw reviews by name, each a small aggregate table.
+
+    Schema, null counts and the numeric summary share one pass over the table;
+    yearly counts, star counts and the word-count histogram share another.
+    """
+    raw = reviews.select(*REVIEW_COLUMNS)
+    return {**column_profiles(raw, ("stars", *VOTE_COLUMNS)), **grouped_profiles(raw)}

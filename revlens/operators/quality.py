@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.dates import review_time
@@ -47,14 +47,20 @@ def _missing_keys(reviews: DataFrame, col: str, known: DataFrame, known_col: str
     return used.join(known.select(F.col(known_col).alias(col)), col, "left_anti")
 
 
+def _spread(key: str) -> Column:
+    """A join key under which rows without an id match nothing and don't meet in one task."""
+    return F.coalesce(F.col(key), F.concat(F.lit("\0"), F.col("review_id")))
+
+
 def orphans(reviews: DataFrame, businesses: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Review rows whose business or author is null or unknown, with both flags."""
+    ids = ("business_id", "user_id")
     missing_b = _missing_keys(reviews, "business_id", businesses, "business_id").withColumn("__mb", F.lit(True))
     missing_u = _missing_keys(reviews, "user_id", reviewers, "user_id").withColumn("__mu", F.lit(True))
     flagged = (
-        reviews.select("review_id", "user_id", "business_id")
-        .join(missing_b, "business_id", "left")
-        .join(missing_u, "user_id", "left")
+        reviews.select("review_id", "user_id", "business_id", *[_spread(c).alias(f"__{c}") for c in ids])
+        .join(missing_b.withColumnRenamed("business_id", "__business_id"), "__business_id", "left")
+        .join(missing_u.withColumnRenamed("user_id", "__user_id"), "__user_id", "left")
         .select(
             "review_id",
             "user_id",

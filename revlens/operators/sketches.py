@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.operators.text_features import term_occurrences
-
 
 def approx_distinct_per_key(df: DataFrame, key: str, col: str, rsd: float = 0.02) -> DataFrame:
     """Rows and an estimate of distinct non-null ``col`` values per ``key``.
@@ -46,37 +43,12 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float] = (
     return wide.select(F.inline(F.array(*rows)))
 
 
-def _frequent_items(counters: int):
-    """Per-task Misra-Gries summary: local counts minus the (m+1)-th largest count."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        partial = [batch.groupby("term", sort=False)["count"].sum() for batch in batches]
-        if not partial:
-            return
-        totals = pd.concat(partial).groupby(level=0, sort=False).sum().astype("int64")
-        if len(totals) > counters:
-            ranked = totals.nlargest(counters + 1)
-            floor = int(ranked.iloc[-1])
-            totals = ranked.iloc[:-1] - floor
-            totals = totals[totals > 0]
-        if len(totals):
-            yield pd.DataFrame({"term": totals.index.astype(str), "count": totals.to_numpy(dtype="int64")})
-
-    return summarize
+def approx_top_terms(df: DataFrame, tokens: str = "filtered", k: int = 100, items: int = 10_000) -> DataFrame:
+    """Approximate ``k`` most frequent terms with their estimated counts.
 
-
-def approx_top_terms(df: DataFrame, tokens: str = "filtered", k: int = 100, eps: float = 0.0005) -> DataFrame:
-    """Approximate ``k`` most frequent terms with count error at most ``eps * T``.
-
-    Each task reduces its own term counts to a Misra-Gries summary of
-    ``ceil(1/eps)`` counters, which undercounts a term by at most that task's
-    token total times ``eps``. Summing the summaries over tasks bounds the
-    error by ``eps * T`` overall, and only ``1/eps`` rows per task are
-    shuffled however many distinct terms the text holds.
+    Spark's frequent-items sketch keeps ``items`` terms per task. With 10,000,
+    a count is off by less than 0.05 % of all terms.
     """
-    counters = int(-(-1 // eps))
-    occ = term_occurrences(df, tokens).select("term", "count")
-    summaries = occ.mapInPandas(_frequent_items(counters), "term string, count bigint")
-    merged = summaries.groupBy("term").agg(F.sum("count").alias("est_count"))
-    return merged.orderBy(F.col("est_count").desc(), F.col("term").asc()).limit(k)
-
+    terms = df.select(F.explode_outer(tokens).alias("term")).where(F.col("term").isNotNull())
+    top = terms.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(items)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("term"), F.col("count").alias("est_count"))

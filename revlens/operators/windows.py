@@ -28,8 +28,11 @@ def lag_features(monthly: DataFrame, offset: int = 1) -> DataFrame:
 
 
 def require_history(lagged: DataFrame) -> DataFrame:
-    """Drop each business's first month (no previous month to compare with)."""
-    return lagged.where(F.col("lag_avg1").isNotNull() & F.col("lag_cnt1").isNotNull())
+    """Drop each business's first month (no previous month to compare with).
+
+    A previous month whose reviews have no usable stars counts: its rating is null.
+    """
+    return lagged.where(F.col("lag_cnt1").isNotNull())
 
 
 def month_gaps(monthly: DataFrame) -> DataFrame:

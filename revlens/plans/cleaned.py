@@ -11,14 +11,12 @@ from revlens.operators.ranking import top_k
 from revlens.operators.sampling import sample_rows as keyed_sample
 from revlens.operators.sampling import split_column
 from revlens.plans import inputs
-from revlens.plans.rounding import rounded, rounded_sql
 from revlens.plans.sql_fragments import WS, clean_reviews_cte, review_time, unit_hash
 from revlens.schema import CLEAN_COLUMNS
 
 CLEAN = f"WITH {clean_reviews_cte()}\n"
 
 
-@rounded
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned review table: usable rows, filled votes, capped length, int types."""
     return inputs.cleaned_reviews(spark, data_dir)
@@ -27,13 +25,11 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_REVIEWS_SQL = CLEAN + f"SELECT {', '.join(CLEAN_COLUMNS)} FROM clean"
 
 
-@rounded
 def clean_reviews_sketch_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaning with the length cap from a sketch quantile of rank error 0.05."""
     return clean_raw_reviews(inputs.raw_reviews(spark, data_dir), q=0.99, rel_err=0.05)
 
 
-@rounded
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer: reviews, mean stars given and mean capped length."""
     return aggregates.user_features(inputs.cleaned_reviews(spark, data_dir))
@@ -45,7 +41,6 @@ SELECT user_id, count(*) AS review_count, avg(stars) AS avg_rating_given,
 FROM clean GROUP BY user_id"""
 
 
-@rounded
 def monthly_business_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and review count per business and calendar month."""
     return aggregates.monthly_stats(inputs.cleaned_reviews(spark, data_dir))
@@ -64,14 +59,13 @@ MONTHLY_BUSINESS_STATS_SQL = CLEAN + MONTHLY_STATS_CTE + "SELECT * FROM monthly"
 
 
 def lag_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly lag features as computed, before results are rounded (model input)."""
+    """The monthly lag features as model input."""
     monthly = aggregates.monthly_stats(inputs.cleaned_reviews(spark, data_dir))
     return windows.require_history(windows.lag_features(monthly)).select(
         "business_id", "year", "month", "avg_rating", "review_count", "lag_avg1", "lag_cnt1"
     )
 
 
-@rounded
 def monthly_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business-month with the previous active month's rating and count."""
     return lag_feature_table(spark, data_dir)
@@ -90,7 +84,7 @@ lagged AS (
 MONTHLY_LAG_FEATURES_SQL = (
     CLEAN + MONTHLY_STATS_CTE + LAGGED_CTE
     + "SELECT business_id, year, month, avg_rating, review_count, lag_avg1, lag_cnt1 "
-    + "FROM lagged WHERE lag_avg1 IS NOT NULL"
+    + "FROM lagged WHERE lag_cnt1 IS NOT NULL"
 )
 
 
@@ -106,7 +100,6 @@ BUSINESS_MONTH_GAP_COUNTS_SQL = (
 )
 
 
-@rounded
 def sample_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 5% sample of cleaned reviews keyed by review id."""
     return keyed_sample(inputs.cleaned_reviews(spark, data_dir), 0.05, 42, ("review_id",))
@@ -131,7 +124,6 @@ SPLIT_REVIEWS_SQL = CLEAN + (
 )
 
 
-@rounded
 def preview_cleaned_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` cleaned reviews ordered by every column, nulls first."""
     clean = inputs.cleaned_reviews(spark, data_dir)
@@ -145,13 +137,11 @@ PREVIEW_CLEANED_REVIEWS_SQL = CLEAN + (
 )
 
 
-@rounded
 def latest_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current version per review id, preferring the latest-dated edit."""
     return dedup.latest_versions(inputs.cleaned_reviews(spark, data_dir))
 
 
-@rounded
 def city_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses, reviews and mean stars per city, folding case and padding."""
     return aggregates.city_rating_summary(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
@@ -170,7 +160,6 @@ def approx_distinct_reviewers_per_business(spark: SparkSession, data_dir: str) -
     return sketches.approx_distinct_per_key(inputs.cleaned_reviews(spark, data_dir), "business_id", "user_id")
 
 
-@rounded
 def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch median, 90th and 99th percentiles of votes and length."""
     return sketches.approx_quantiles(
@@ -178,7 +167,6 @@ def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@rounded
 def yearly_star_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and share of the year per year and star value."""
     return aggregates.yearly_star_mix(inputs.cleaned_reviews(spark, data_dir)).select(
@@ -192,7 +180,6 @@ SELECT year, stars, reviews, reviews / sum(reviews) OVER (PARTITION BY year) AS
   FROM clean GROUP BY ALL)"""
 
 
-@rounded
 def business_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: reviews, mean and deviation of stars, first and last day."""
     return aggregates.business_rating_summary(inputs.cleaned_reviews(spark, data_dir))
@@ -204,7 +191,6 @@ SELECT business_id, count(*) AS reviews, avg(stars) AS avg_stars, stddev_samp(st
 FROM (SELECT business_id, stars, {review_time('date')} AS ts FROM clean) GROUP BY business_id"""
 
 
-@rounded
 def top_reviewed_businesses(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most reviewed businesses with name, city and share of reviews.
 
@@ -233,7 +219,6 @@ FROM ranked LEFT JOIN businesses b ON b.business_id = ranked.business_id
 WHERE r <= 100"""
 
 
-@rounded
 def prolific_reviewers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` reviewers with the most cleaned reviews, with name and fans.
 
@@ -258,7 +243,6 @@ FROM ranked LEFT JOIN reviewers p ON p.user_id = ranked.user_id
 WHERE r <= 100"""
 
 
-@rounded
 def monthly_review_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform-wide reviews, mean stars and distinct businesses per month."""
     return aggregates.monthly_review_volume(inputs.cleaned_reviews(spark, data_dir))
@@ -276,12 +260,11 @@ def vote_totals_by_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VOTE_TOTALS_BY_STAR_SQL = CLEAN + """
-SELECT stars, count(*) AS reviews, CAST(sum(useful) AS BIGINT) AS useful, CAST(sum(funny) AS BIGINT) AS funny,
-       CAST(sum(cool) AS BIGINT) AS cool
+SELECT stars, count(*) AS reviews, CAST(coalesce(sum(useful), 0) AS BIGINT) AS useful, CAST(coalesce(sum(funny), 0) AS BIGINT) AS funny,
+       CAST(coalesce(sum(cool), 0) AS BIGINT) AS cool
 FROM clean GROUP BY stars"""
 
 
-@rounded
 def review_length_by_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews, mean, median and 90th percentile of capped length per star value."""
     return aggregates.review_length_by_star(inputs.cleaned_reviews(spark, data_dir))
@@ -304,7 +287,6 @@ SELECT {', '.join(CLEAN_COLUMNS)} FROM (
 WHERE r = 1"""
 
 
-@rounded
 def category_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses, reviews and mean stars per business category."""
     return aggregates.category_rating_summary(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
@@ -315,12 +297,11 @@ cats AS (
   SELECT DISTINCT business_id, trim(c) AS category
   FROM (SELECT business_id, unnest(string_split(categories, ',')) AS c FROM businesses)
   WHERE trim(c) <> ''),
-per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id)
-SELECT category, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum, count(stars) AS starred FROM clean GROUP BY business_id)
+SELECT category, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / nullif(sum(starred), 0) AS avg_stars
 FROM per_business JOIN cats USING (business_id) GROUP BY category"""
 
 
-@rounded
 def elite_year_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews and mean stars in reviewers' elite years versus their other years."""
     return aggregates.elite_year_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.reviewers(spark, data_dir))
@@ -335,7 +316,6 @@ WHERE d.year IS NOT NULL
 GROUP BY 1"""
 
 
-@rounded
 def open_status_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses, reviews and mean stars of open versus closed businesses."""
     return aggregates.open_status_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
@@ -346,64 +326,42 @@ SELECT b.is_open, count(DISTINCT c.business_id) AS businesses, count(*) AS revie
 FROM clean c JOIN businesses b ON b.business_id = c.business_id GROUP BY b.is_open"""
 
 
-# Reference SQL rounded like the query results (see revlens.plans.rounding).
-CLEAN_REVIEWS_SQL = rounded_sql(CLEAN_REVIEWS_SQL, 'review_length')
-USER_FEATURES_SQL = rounded_sql(USER_FEATURES_SQL, 'avg_rating_given', 'avg_review_length')
-MONTHLY_BUSINESS_STATS_SQL = rounded_sql(MONTHLY_BUSINESS_STATS_SQL, 'avg_rating')
-MONTHLY_LAG_FEATURES_SQL = rounded_sql(MONTHLY_LAG_FEATURES_SQL, 'avg_rating', 'lag_avg1')
-SAMPLE_REVIEWS_SQL = rounded_sql(SAMPLE_REVIEWS_SQL, 'review_length')
-PREVIEW_CLEANED_REVIEWS_SQL = rounded_sql(PREVIEW_CLEANED_REVIEWS_SQL, 'review_length')
-LATEST_REVIEW_VERSIONS_SQL = rounded_sql(LATEST_REVIEW_VERSIONS_SQL, 'review_length')
-CITY_RATING_SUMMARY_SQL = rounded_sql(CITY_RATING_SUMMARY_SQL, 'avg_stars')
-YEARLY_STAR_MIX_SQL = rounded_sql(YEARLY_STAR_MIX_SQL, 'share')
-BUSINESS_RATING_SUMMARY_SQL = rounded_sql(BUSINESS_RATING_SUMMARY_SQL, 'avg_stars', 'stddev_stars')
-TOP_REVIEWED_BUSINESSES_SQL = rounded_sql(TOP_REVIEWED_BUSINESSES_SQL, 'share')
-PROLIFIC_REVIEWERS_SQL = rounded_sql(PROLIFIC_REVIEWERS_SQL, 'avg_stars')
-MONTHLY_REVIEW_VOLUME_SQL = rounded_sql(MONTHLY_REVIEW_VOLUME_SQL, 'avg_stars')
-REVIEW_LENGTH_BY_STAR_SQL = rounded_sql(REVIEW_LENGTH_BY_STAR_SQL, 'avg_length', 'p50', 'p90')
-CATEGORY_RATING_SUMMARY_SQL = rounded_sql(CATEGORY_RATING_SUMMARY_SQL, 'avg_stars')
-ELITE_YEAR_RATINGS_SQL = rounded_sql(ELITE_YEAR_RATINGS_SQL, 'avg_stars')
-OPEN_STATUS_RATINGS_SQL = rounded_sql(OPEN_STATUS_RATINGS_SQL, 'avg_stars')
-
-
-@rounded
+
 def price_range_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses, reviews and mean stars per normalised price range."""
     return aggregates.price_range_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
 
 
-PRICE_RANGE_RATINGS_SQL = rounded_sql(CLEAN + """,
-per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id),
+PRICE_RANGE_RATINGS_SQL = (CLEAN + """,
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum, count(stars) AS starred FROM clean GROUP BY business_id),
 prices AS (
   SELECT business_id, CASE WHEN v = '' OR v = 'None' THEN NULL ELSE v END AS price_range
   FROM (SELECT business_id, trim(regexp_replace(trim(attributes.price_range), '^u?''(.*)''$', '\\1')) AS v FROM businesses))
-SELECT price_range, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
-FROM per_business JOIN prices USING (business_id) GROUP BY price_range""", "avg_stars")
+SELECT price_range, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / nullif(sum(starred), 0) AS avg_stars
+FROM per_business JOIN prices USING (business_id) GROUP BY price_range""")
 
 
-@rounded
 def opening_days_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses, reviews and mean stars by the number of days a week with opening hours."""
     return aggregates.opening_days_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
 
 
-OPENING_DAYS_RATINGS_SQL = rounded_sql(CLEAN + """,
-per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id),
+OPENING_DAYS_RATINGS_SQL = (CLEAN + """,
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum, count(stars) AS starred FROM clean GROUP BY business_id),
 days AS (
   SELECT business_id, CAST(""" + " + ".join(
     f"(CASE WHEN trim(hours.{d}) <> '' THEN 1 ELSE 0 END)" for d in aggregates.DAYS
 ) + """ AS INTEGER) AS open_days FROM businesses)
-SELECT open_days, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
-FROM per_business JOIN days USING (business_id) GROUP BY open_days""", "avg_stars")
+SELECT open_days, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / nullif(sum(starred), 0) AS avg_stars
+FROM per_business JOIN days USING (business_id) GROUP BY open_days""")
 
 
-@rounded
 def reviewer_tenure_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewers, reviews and mean stars by whole years of account age at review time."""
     return aggregates.reviewer_tenure_activity(inputs.cleaned_reviews(spark, data_dir), inputs.reviewers(spark, data_dir))
 
 
-REVIEWER_TENURE_ACTIVITY_SQL = rounded_sql(CLEAN + f""",
+REVIEWER_TENURE_ACTIVITY_SQL = (CLEAN + f""",
 r AS (SELECT user_id, stars, CAST({review_time('date')} AS DATE) AS day FROM clean),
 a AS (SELECT user_id, CAST({review_time('since')} AS DATE) AS since_day FROM reviewers)
 SELECT CAST(year(day) - year(since_day)
@@ -412,22 +370,21 @@ SELECT CAST(year(day) - year(since_day)
        count(DISTINCT r.user_id) AS reviewers, count(*) AS reviews, avg(stars) AS avg_stars
 FROM r JOIN a ON a.user_id = r.user_id
 WHERE day IS NOT NULL AND since_day IS NOT NULL AND r.user_id IS NOT NULL
-GROUP BY 1""", "avg_stars")
+GROUP BY 1""")
 
 
-@rounded
 def wifi_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses, reviews and mean stars per normalised wifi attribute."""
     return aggregates.wifi_ratings(inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir))
 
 
-WIFI_RATINGS_SQL = rounded_sql(CLEAN + """,
-per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum FROM clean GROUP BY business_id),
+WIFI_RATINGS_SQL = (CLEAN + """,
+per_business AS (SELECT business_id, count(*) AS reviews, sum(stars) AS star_sum, count(stars) AS starred FROM clean GROUP BY business_id),
 wifi AS (
   SELECT business_id, CASE WHEN v = '' OR v = 'None' THEN NULL ELSE v END AS wifi
   FROM (SELECT business_id, trim(regexp_replace(trim(attributes.wifi), '^u?''(.*)''$', '\\1')) AS v FROM businesses))
-SELECT wifi, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / sum(reviews) AS avg_stars
-FROM per_business JOIN wifi USING (business_id) GROUP BY wifi""", "avg_stars")
+SELECT wifi, count(*) AS businesses, CAST(sum(reviews) AS BIGINT) AS reviews, sum(star_sum) / nullif(sum(starred), 0) AS avg_stars
+FROM per_business JOIN wifi USING (business_id) GROUP BY wifi""")
 
 
 def business_review_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from revlens.functions.dates import review_time
 from revlens.operators.cleaning import clean_reviews
 from revlens.operators.dedup import upsert
 from revlens.plans import inputs
-from revlens.plans.rounding import rounded, rounded_sql
 from revlens.plans.cleaned import CLEAN
 from revlens.plans.sql_fragments import clean_reviews_cte
 from revlens.plans.sql_fragments import review_time as review_time_sql
@@ -76,7 +75,6 @@ def cleaned_delivery(spark: SparkSession, data_dir: str, keep_received: bool = F
     return cleaned.select("file_name", "line_no", *extra, *CLEAN_COLUMNS)
 
 
-@rounded
 def clean_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery parsed and cleaned end to end, one row per kept object line."""
     return cleaned_delivery(spark, data_dir)
@@ -91,7 +89,6 @@ CLEAN_REVIEW_LINES_SQL = (
 )
 
 
-@rounded
 def upsert_review_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table with the cleaned delivery merged in, delivery winning per review id."""
     target = inputs.cleaned_reviews(spark, data_dir)
@@ -155,8 +152,3 @@ marks AS (SELECT a.received_at,
 SELECT e.file_name, e.line_no, e.event_time, k.watermark
 FROM events e JOIN marks k ON k.received_at = e.received_at
 WHERE e.event_time IS NOT NULL AND k.watermark IS NOT NULL AND e.event_time < k.watermark"""
-
-
-# Reference SQL rounded like the query results (see revlens.plans.rounding).
-CLEAN_REVIEW_LINES_SQL = rounded_sql(CLEAN_REVIEW_LINES_SQL, 'review_length')
-UPSERT_REVIEW_DELIVERY_SQL = rounded_sql(UPSERT_REVIEW_DELIVERY_SQL, 'review_length')

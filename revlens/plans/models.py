@@ -6,14 +6,15 @@ the jobs in ``revlens.jobs`` do the same and also save models and outputs.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.ml import forecast, rating, segments
 from revlens.plans import inputs
-from revlens.plans.rounding import rounded, rounded_sql
 from revlens.plans.cleaned import CLEAN, LAGGED_CTE, MONTHLY_STATS_CTE, lag_feature_table
 from revlens.plans.deliveries import cleaned_delivery
 from revlens.plans.sql_fragments import unit_hash
+from revlens.sources.tables import new_path
 
 RATING_FRACTION = 0.05
 
@@ -24,13 +25,12 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted
 
 
-@rounded
 def majority_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of always predicting the most frequent train star, the bar to beat."""
     return rating.majority_baseline(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION)
 
 
-MAJORITY_CLASS_ACCURACY_SQL = rounded_sql(CLEAN + """,
+MAJORITY_CLASS_ACCURACY_SQL = (CLEAN + """,
 sampled AS (
   SELECT stars, CASE WHEN """ + unit_hash("split:42", "coalesce(review_id, '')") + """ < 0.8 THEN 'train' ELSE 'test' END AS part
   FROM clean WHERE """ + unit_hash("sample:42", "coalesce(review_id, '')") + """ < 0.05),
@@ -43,7 +43,7 @@ SELECT (SELECT stars FROM top) AS stars,
        CASE WHEN count(*) FILTER (WHERE part = 'test') > 0
             THEN count(*) FILTER (WHERE part = 'test' AND stars = (SELECT stars FROM top))
                  / count(*) FILTER (WHERE part = 'test') END AS accuracy
-FROM sampled""", "accuracy")
+FROM sampled""")
 
 
 def rating_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,12 @@ def score_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted stars for newly delivered, cleaned review lines.
 
     The rating model is fitted on the cleaned review table as in
-    ``predict_ratings`` and applied to every kept delivery line.
+    ``predict_ratings``, saved, and loaded again to score every kept delivery line.
     """
-    model, _ = rating.fit_rating_model(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION)
+    fitted, _ = rating.fit_rating_model(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION)
+    path = new_path(spark, "rating-model")
+    fitted.write().save(path)
+    model = PipelineModel.load(path)
     lines = cleaned_delivery(spark, data_dir)
     return rating.predictions(model, lines, ("file_name", "line_no", "review_id")).select(
         "file_name", "line_no", "review_id", "stars", "prediction", "predicted_stars"
@@ -103,7 +106,6 @@ def forecast_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_ratings_tuned(lag_feature_table(spark, data_dir)).report()
 
 
-@rounded
 def naive_forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of repeating last active month's rating and of the train mean."""
     return forecast.naive_errors(lag_feature_table(spark, data_dir))
@@ -114,15 +116,10 @@ NAIVE_FORECAST_RMSE_SQL = (
 parts AS (
   SELECT *, CASE WHEN """ + unit_hash("split:42", "concat_ws(':', coalesce(business_id, ''), CAST(year AS VARCHAR), CAST(month AS VARCHAR))")
     + """ < 0.8 THEN 'train' ELSE 'test' END AS part
-  FROM lagged WHERE lag_avg1 IS NOT NULL)
+  FROM lagged WHERE lag_avg1 IS NOT NULL AND avg_rating IS NOT NULL)
 SELECT count(*) FILTER (WHERE part = 'train') AS train_rows, count(*) FILTER (WHERE part = 'test') AS test_rows,
        sqrt(avg(CASE WHEN part = 'test' THEN pow(lag_avg1 - avg_rating, 2) END)) AS rmse_lag,
        sqrt(avg(CASE WHEN part = 'test' THEN pow((SELECT avg(avg_rating) FROM parts WHERE part = 'train') - avg_rating, 2) END))
          AS rmse_mean
 FROM parts"""
 )
-
-
-# Reference SQL rounded like the query results (see revlens.plans.rounding).
-NAIVE_FORECAST_RMSE_SQL = rounded_sql(NAIVE_FORECAST_RMSE_SQL, 'rmse_lag', 'rmse_mean')
-NAIVE_FORECAST_RMSE_SQL = rounded_sql(NAIVE_FORECAST_RMSE_SQL, 'rmse_lag', 'rmse_mean')

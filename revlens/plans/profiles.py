@@ -10,7 +10,6 @@ from revlens.operators import dedup, profiling, quality
 from revlens.operators.cleaning import drop_missing
 from revlens.operators.quantiles import approx_quantile, exact_quantiles
 from revlens.plans import inputs
-from revlens.plans.rounding import rounded, rounded_sql
 from revlens.plans.sql_fragments import review_time, word_count
 from revlens.schema import REVIEW_COLUMNS, VOTE_COLUMNS
 
@@ -44,7 +43,6 @@ REVIEW_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 )
 
 
-@rounded
 def describe_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of stars and the three votes."""
     return profiling.describe_columns(inputs.raw_reviews(spark, data_dir), SCORE_COLUMNS)
@@ -61,7 +59,6 @@ DESCRIBE_REVIEW_SCORES_SQL = "\nUNION ALL\n".join(
 )
 
 
-@rounded
 def summarize_review_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe plus interpolated quartiles for every numeric raw column."""
     return profiling.summarize_columns(inputs.raw_reviews(spark, data_dir), SCORE_COLUMNS)
@@ -94,7 +91,6 @@ def star_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 STAR_DISTRIBUTION_SQL = "SELECT stars, count(*) AS reviews FROM reviews GROUP BY stars"
 
 
-@rounded
 def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty equal-width bins of words per raw review (null text left out)."""
     raw = inputs.raw_reviews(spark, data_dir)
@@ -120,7 +116,6 @@ def _kept_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.select(char_length("text").cast("double").alias("review_length"))
 
 
-@rounded
 def review_length_p99(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 99th-percentile length in code points of the rows cleaning keeps."""
     lengths = _kept_lengths(spark, data_dir)
@@ -137,7 +132,6 @@ SELECT count(*) AS rows, quantile_disc(len, 0.99) AS p99 FROM ({_KEPT_LENGTHS_SQ
 """
 
 
-@rounded
 def review_length_p99_approx(spark: SparkSession, data_dir: str, rel_err: float = 0.05) -> DataFrame:
     """The 99th-percentile length from a sketch with rank error ``rel_err``."""
     lengths = _kept_lengths(spark, data_dir)
@@ -221,10 +215,10 @@ def explore_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are ``(profile, item, metric, value)``: the schema and present
     values per column, null counts, summary statistics with quartiles, yearly
-    counts, star counts and the word-count histogram. ``explore_tables``
+    counts, star counts and the word-count histogram. ``profiling.explore_tables``
     returns the same profiles as separate tables.
     """
-    tables = explore_tables(spark, data_dir)
+    tables = profiling.explore_tables(inputs.raw_reviews(spark, data_dir))
     parts = []
     for name, df in tables.items():
         key = df.columns[0]
@@ -247,30 +241,3 @@ def explore_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def explore_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The raw-review profiles by name, each a small aggregate table.
-
-    Schema, null counts and the numeric summary share one aggregate pass;
-    yearly counts, star counts and the word-count histogram are groupings.
-    """
-    raw = inputs.raw_reviews(spark, data_dir).select(*REVIEW_COLUMNS)
-    shared = profiling.column_profiles(raw, SCORE_COLUMNS)
-    return {
-        "columns": shared["columns"],
-        "nulls": shared["nulls"],
-        "summary": shared["summary"],
-        "yearly_counts": profiling.yearly_counts(raw),
-        "star_counts": profiling.star_distribution(raw),
-        "word_count_histogram": profiling.histogram(
-            raw.select(profiling.word_count("text").alias("word_count")), "word_count", 50
-        ),
-    }
-
-
-# Reference SQL rounded like the query results (see revlens.plans.rounding).
-DESCRIBE_REVIEW_SCORES_SQL = rounded_sql(DESCRIBE_REVIEW_SCORES_SQL, 'mean', 'stddev', 'min', 'max')
-SUMMARIZE_REVIEW_COLUMNS_SQL = rounded_sql(SUMMARIZE_REVIEW_COLUMNS_SQL, 'mean', 'stddev', 'min', 'q25', 'q50', 'q75', 'max')
-WORD_COUNT_HISTOGRAM_SQL = rounded_sql(WORD_COUNT_HISTOGRAM_SQL, 'lo', 'hi')
-REVIEW_LENGTH_P99_SQL = rounded_sql(REVIEW_LENGTH_P99_SQL, 'p99')

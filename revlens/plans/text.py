@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from revlens.operators import sketches, text_features
 from revlens.plans import inputs
-from revlens.plans.rounding import rounded, rounded_sql
 from revlens.plans.cleaned import CLEAN
 from revlens.plans.sql_fragments import filtered_sql, tokens_sql
 
@@ -71,7 +70,6 @@ REVIEW_TERM_COUNTS_SQL = (
 )
 
 
-@rounded
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weight of each vocabulary term in each cleaned review."""
     tokens = _tokens(spark, data_dir)
@@ -88,7 +86,6 @@ SELECT t.review_id, t.term,
 FROM term_counts t JOIN vocab v ON v.term = t.term"""
 
 
-@rounded
 def star_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class label of each star value by descending frequency."""
     return text_features.star_label_index(inputs.cleaned_reviews(spark, data_dir)).select("stars", "reviews", "label")
@@ -102,7 +99,7 @@ FROM (SELECT stars, count(*) AS reviews FROM clean GROUP BY stars)"""
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 100 most frequent non-stop-word terms, counts within 0.001 of all tokens."""
-    return sketches.approx_top_terms(_tokens(spark, data_dir), "filtered", 100, 0.0005)
+    return sketches.approx_top_terms(_tokens(spark, data_dir), "filtered", 100)
 
 
 def top_terms_per_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +112,3 @@ SELECT stars, CAST(term_rank AS INTEGER) AS term_rank, term, count FROM (
   SELECT stars, term, count, row_number() OVER (PARTITION BY stars ORDER BY count DESC, term ASC) AS term_rank
   FROM (SELECT stars, term, count(*) AS count FROM (SELECT stars, unnest(filtered) AS term FROM tokens) GROUP BY ALL))
 WHERE term_rank <= 20"""
-
-
-# Reference SQL rounded like the query results (see revlens.plans.rounding).
-REVIEW_TFIDF_SQL = rounded_sql(REVIEW_TFIDF_SQL, 'weight')
-STAR_LABEL_INDEX_SQL = rounded_sql(STAR_LABEL_INDEX_SQL, 'label')

@@ -38,9 +38,14 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
     integer, an object for a string) gives null for that field only. Extra
     fields are ignored. Lines that are not exactly one JSON object (empty,
     truncated, ``null``, an array, trailing characters) are returned as rejects
-    with their other columns and the raw line.
+    with their other columns and the raw line. So are objects that repeat a
+    key, as it is unclear which value holds.
     """
-    parsed = lines.withColumn("__doc", F.try_parse_json(F.col(line_col)))
+    # The parser stops after the first value. Closed by either kind of bracket,
+    # a line parses only if nothing follows its object.
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(line_col), F.lit("}")))
+    alone = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]"))).isNotNull()
+    parsed = lines.withColumn("__doc", F.when(alone, F.try_variant_get(inside, "$.v", "variant")))
     parsed = parsed.withColumn(
         "__object",
         F.coalesce(F.schema_of_variant(F.col("__doc")).startswith("OBJECT"), F.lit(False)),

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.sources.tables import qualified_path, reusable
+
 
 def file_manifest(lines: DataFrame) -> DataFrame:
     """One row per delivered file: arrival time, line count and characters.
@@ -23,18 +27,11 @@ def file_manifest(lines: DataFrame) -> DataFrame:
     )
 
 
-def _filesystem(target: str):
-    from pyarrow import fs
-
-    filesystem, root = fs.FileSystem.from_uri(target if "://" in target else "file://" + posixpath.abspath(target))
-    return filesystem, root
-
-
 def _existing(target: str):
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs
 
-        filesystem, root = _filesystem(target)
+        filesystem, root = fs.FileSystem.from_uri(target)
         for batch in batches:
             paths = [posixpath.join(root, name) for name in batch["file_name"]]
             infos = filesystem.get_file_info(paths)
@@ -44,42 +41,60 @@ def _existing(target: str):
     return check
 
 
-def _writer(target: str):
+def _writer(target: str, run: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, root = _filesystem(target)
-        current, stream, written = None, None, 0
-        done = []
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(target)
+        folder = posixpath.join(root, f"_landing-{run}", str(TaskContext.get().taskAttemptId()))
+        current, stream, done = None, None, []
         for batch in batches:
-            for name, line in zip(batch["file_name"], batch["line"]):
+            for name, lines in batch.groupby("file_name", sort=False)["line"]:
                 if name != current:
                     if stream is not None:
                         stream.close()
-                        done.append((current, written))
-                    path = posixpath.join(root, name)
+                    path = posixpath.join(folder, name)
                     filesystem.create_dir(posixpath.dirname(path), recursive=True)
-                    stream = filesystem.open_output_stream(path)
-                    current, written = name, 0
-                stream.write(line.encode("utf-8") + b"\n")
-                written += 1
+                    stream, current = filesystem.open_output_stream(path), name
+                    done.append((name, path))
+                stream.write(("\n".join(lines) + "\n").encode("utf-8"))
         if stream is not None:
             stream.close()
-            done.append((current, written))
-        yield pd.DataFrame({"file_name": [d[0] for d in done], "written": [d[1] for d in done]})
+        yield pd.DataFrame(done, columns=["file_name", "written"], dtype=object)
 
     return write
 
 
+def _mover(target: str):
+    def move(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        filesystem, root = fs.FileSystem.from_uri(target)
+        for batch in batches:
+            for name, written in zip(batch["file_name"], batch["written"]):
+                # After a retry the file may be in place already.
+                if filesystem.get_file_info(written).type != fs.FileType.NotFound:
+                    path = posixpath.join(root, name)
+                    filesystem.create_dir(posixpath.dirname(path), recursive=True)
+                    filesystem.move(written, path)
+            yield batch[["file_name"]]
+
+    return move
+
+
 def land_files(lines: DataFrame, target: str) -> DataFrame:
     """Write each delivered file's lines, in ``line_no`` order, under ``target``.
 
     The target folder is created when missing. Before anything is written, a
     distributed check looks for every target file; if any exists the call
-    fails and writes nothing. Lines are hash-partitioned by file and sorted
-    within partitions, so each file is written by one task as a stream, never
-    gathered in memory. A retried task rewrites its files from the start;
-    run with speculative execution off, so no file has two writers at once.
-    Returns the per-file manifest.
+    fails and writes nothing. Each file is then written whole, by one task as
+    a stream, into a folder of that task attempt, and moved to its place once
+    all files are written. So a run that stops while writing leaves no target file
+    and can be run again, and two attempts never share a file. Returns the
+    per-file manifest.
     """
+    spark = lines.sparkSession
+    target = qualified_path(spark, target)
     names = lines.select("file_name").distinct()
     clashes = names.mapInPandas(_existing(target), "file_name string").limit(5).collect()
     if clashes:
@@ -90,5 +105,6 @@ def land_files(lines: DataFrame, target: str) -> DataFrame:
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
     )
-    ordered.mapInPandas(_writer(target), "file_name string, written bigint").agg(F.sum("written")).collect()
+    written = reusable(ordered.mapInPandas(_writer(target, uuid.uuid4().hex), "file_name string, written string"))
+    written.mapInPandas(_mover(target), "file_name string").count()
     return file_manifest(lines)

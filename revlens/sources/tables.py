@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,46 +19,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over the cores when the scan gives fewer partitions.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder of ``spark.checkpoint.dir``, which driver and executors share.
 
-    A table stored as one large row group scans as one task, which would put
-    all per-row text work on one core. Large inputs already scan as many
-    tasks and are returned unchanged, so no shuffle is added where the scan
-    itself provides the parallelism. Rows are dealt round-robin, not by key,
-    so a key holding many rows cannot crowd one partition; Spark sorts rows
-    locally before dealing them, so a retried task sends each row to the
-    same partition. The decision is made once, at planning.
+    A local session without that setting gets a new temporary folder.
     """
-    try:
-        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if scanned >= wanted:
-        return df
-    return df.repartition(wanted)
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not context.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="revlens-checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def new_path(spark: SparkSession, name: str) -> str:
+    """A path for a new table or model in the shared folder."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def reusable(df: DataFrame) -> DataFrame:
-    """Keep a table that several jobs read (model inputs) without recomputing it.
+    """Store a table that several jobs read, so that none repeats the work before it.
 
-    When the session names a shared ``spark.checkpoint.dir``, the table is
-    checkpointed there: its lineage is cut, so a lost executor reloads it
-    from reliable storage instead of recomputing it from the raw input.
-    Without one (a local session), it is persisted in executor memory and disk.
+    It is checkpointed in the shared folder: a lost executor reloads it from
+    there. Set ``spark.cleaner.referenceTracking.cleanCheckpoints`` to have
+    Spark remove the files once the table is out of use.
     """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if folder:
-        try:
-            sc = spark.sparkContext
-            if sc.getCheckpointDir() is None:
-                sc.setCheckpointDir(folder)
-        except Exception:
-            return df.persist()
-        return df.checkpoint(eager=True)
-    return df.persist()
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI, resolved against the cluster's default file system as Spark does."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -15,14 +15,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revlens.sources.tables import qualified_path
+
 MARKERS = "_published"
 
 
 def _fs(path: str):
     from pyarrow import fs
 
-    uri = path if "://" in path else "file://" + posixpath.abspath(path)
-    return fs.FileSystem.from_uri(uri)
+    return fs.FileSystem.from_uri(qualified_path(SparkSession.active(), path))
 
 
 def current_version(root: str) -> str | None:
@@ -44,6 +45,12 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def read_table_or_version(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current version of a versioned table, or a plain Parquet table."""
+    version = current_version(path)
+    return spark.read.parquet(version or path)
+
+
 def publish(df: DataFrame, root: str, n_files: int | None = None) -> str:
     """Write ``df`` as a new version and make it current; returns its folder."""
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"

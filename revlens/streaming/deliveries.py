@@ -22,11 +22,11 @@ from revlens.sources.json_lines import parse_review_lines
 MONTH_KEY = ("business_id", "year", "month")
 
 
-def read_line_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of raw delivered lines; each trigger takes the next arrived file(s)."""
+def read_line_stream(spark: SparkSession, landing: str, bytes_per_trigger: str = "1g") -> DataFrame:
+    """Stream of raw delivered lines; each trigger takes about ``bytes_per_trigger`` of arrived files."""
     return (
         spark.readStream.schema(REVIEW_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(landing)
     )
 
@@ -48,13 +48,13 @@ def clean_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_clean_lines(spark: SparkSession, landing: str, target: str, checkpoints: str,
-                      available_now: bool = True, files_per_trigger: int = 1) -> list[StreamingQuery]:
+                      available_now: bool = True, bytes_per_trigger: str = "1g") -> list[StreamingQuery]:
     """Append cleaned rows to ``target/clean`` and rejects to ``target/quarantine``.
 
     Both sinks are Parquet file sinks, which commit each batch through their
     own metadata log, so output is exactly once across restarts.
     """
-    clean, rejects = clean_lines(read_line_stream(spark, landing, files_per_trigger))
+    clean, rejects = clean_lines(read_line_stream(spark, landing, bytes_per_trigger))
     queries = []
     for name, df in (("clean", clean), ("quarantine", rejects)):
         writer = (
@@ -77,7 +77,7 @@ def _write_updates(target: str):
 
 
 def start_monthly_stats(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+                        available_now: bool = True, bytes_per_trigger: str = "1g") -> StreamingQuery:
     """Keep per-business monthly mean stars and counts current as files arrive.
 
     A stateful aggregation in update mode: each batch emits the groups it
@@ -87,11 +87,13 @@ def start_monthly_stats(spark: SparkSession, landing: str, target: str, checkpoi
     nothing is dropped for lateness, so the state holds one row per
     business-month (use the RocksDB state store provider for large state).
     """
-    clean, _ = clean_lines(read_line_stream(spark, landing, files_per_trigger))
+    clean, _ = clean_lines(read_line_stream(spark, landing, bytes_per_trigger))
     monthly = (
         with_calendar(clean.select("business_id", "stars", "date"))
         .groupBy(*MONTH_KEY)
-        .agg(F.sum("stars").alias("star_sum"), F.count(F.lit(1)).alias("review_count"))
+        .agg(
+            F.sum("stars").alias("star_sum"), F.count("stars").alias("starred"), F.count(F.lit(1)).alias("review_count")
+        )
     )
     writer = (
         monthly.writeStream.outputMode("update")
@@ -106,10 +108,10 @@ def read_monthly_stats(spark: SparkSession, target: str) -> DataFrame:
     """Current monthly statistics: for each key, the update of the latest batch."""
     updates = spark.read.parquet(posixpath.join(target, "updates"))
     latest = updates.groupBy(*MONTH_KEY).agg(
-        F.max_by(F.struct("star_sum", "review_count"), "batch_id").alias("s")
+        F.max_by(F.struct("star_sum", "starred", "review_count"), "batch_id").alias("s")
     )
     return latest.select(
         *MONTH_KEY,
-        (F.col("s.star_sum") / F.col("s.review_count")).alias("avg_rating"),
+        F.try_divide("s.star_sum", "s.starred").alias("avg_rating"),
         F.col("s.review_count").alias("review_count"),
     )

@@ -18,7 +18,10 @@ from tests.conftest import data_dir
 def test_land_files_writes_lines_in_order_and_refuses_overwrite(spark, scratch):
     lines_path = os.path.join(data_dir("odd"), "review_lines.parquet")
     target = os.path.join(scratch, "landed")
-    manifest = {r.file_name: r for r in jobs.ingest_review_files_job(spark, lines_path, target).collect()}
+    table = os.path.join(scratch, "manifest")
+    totals = jobs.ingest_review_files_job(spark, lines_path, target, table)
+    manifest = {r.file_name: r for r in spark.read.parquet(table).collect()}
+    assert totals == {"files": len(manifest), "lines": sum(r.lines for r in manifest.values())}
     lines = spark.read.parquet(lines_path)
     assert sum(r.lines for r in manifest.values()) == lines.count()
     for name, info in manifest.items():
@@ -28,7 +31,7 @@ def test_land_files_writes_lines_in_order_and_refuses_overwrite(spark, scratch):
         assert content == expected
         assert sum(len(x) for x in content) == info.chars
     with pytest.raises(FileExistsError):
-        jobs.ingest_review_files_job(spark, lines_path, target)
+        jobs.ingest_review_files_job(spark, lines_path, target, table)
 
 
 def test_clean_job_writes_files_and_reruns_the_same(spark, scratch):
