@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.vocabulary import WordCache
-from revlens.sources.tables import reusable
+from revlens.llm.vocabulary import WordCache, resident
+from revlens.sources.tables import new_path, reusable
 
 SYMBOLS = "#*$%&|<>"
 #: Words of the windows whose repetition counts.
@@ -31,11 +30,25 @@ class Fertility:
         self._processor = SentencePieceProcessor(model_file=path)
         size = self._processor.get_piece_size()
         self._is_byte = np.array([self._processor.is_byte(i) for i in range(size)])
-        self._words = WordCache(self._encode, 300_000)
+        self._leads = np.array([self._processor.id_to_piece(i).startswith("\u2581") for i in range(size)])
+        self._words = WordCache(self._encode)
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self._processor.encode([w.decode("utf-8", "replace") for w in words], num_threads=1)
-        return [np.array(ids, "<u2").tobytes() for ids in found]
+        """The ids of each word, as unsigned 16-bit numbers; many words are encoded in one call."""
+        texts = [w.decode("utf-8", "replace") for w in words]
+        groups = [range(i, min(i + 64, len(texts))) for i in range(0, len(texts), 64)]
+        joined = self._processor.encode([" ".join(texts[g.start : g.stop]) for g in groups], num_threads=1)
+        found: list[bytes] = []
+        for group, got in zip(groups, joined):
+            ids = np.array(got, "<u2")
+            starts = np.flatnonzero(self._leads[ids]).tolist()
+            if len(starts) == len(group) and not starts[0]:
+                data = ids.tobytes()
+                found += [data[2 * a : 2 * b] for a, b in zip(starts, [*starts[1:], len(ids)])]
+            else:  # a word holds a space that is not ASCII, or starts without a lead
+                alone = self._processor.encode([texts[i] for i in group], num_threads=1)
+                found += [np.array(x, "<u2").tobytes() for x in alone]
+        return found
 
     def measure(self, texts: list[str]) -> list[tuple]:
         """The columns of ``text_measures`` for each text."""
@@ -73,11 +86,6 @@ def repeated_words(words: list[bytes], run: int = REPEATED_RUN) -> int:
     return int((edges.cumsum() > 0).sum())
 
 
-@lru_cache(maxsize=1)
-def _fertility(path: str) -> Fertility:
-    return Fertility(path)
-
-
 def text_measures(text: str | Column, vocabulary: str) -> Column:
     """Counts and vocabulary measures of a whole text, as a struct; null counts as empty.
 
@@ -90,7 +98,7 @@ def text_measures(text: str | Column, vocabulary: str) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         rows = []
         for i in range(0, len(texts), 1000):
-            rows += _fertility(vocabulary).measure([t or "" for t in texts.slice(i, 1000).to_pylist()])
+            rows += resident(Fertility, vocabulary).measure([t or "" for t in texts.slice(i, 1000).to_pylist()])
         kinds = [pa.int64()] * len(_BASE) + [pa.float64()] * len(MEASURES)
         columns = list(zip(*rows)) or [()] * len(kinds)
         return pa.StructArray.from_arrays(
@@ -175,8 +183,12 @@ def judge_quality(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
+    """The documents that ``judge_quality`` keeps, with all their columns.
+
+    Documents are stored with their measures, so each is measured once.
+    """
+    path = new_path(docs.sparkSession, "measured")
     measures = text_measures("text", vocabulary).alias("m")
-    bands = reusable(learn_bands(reusable(docs.select("lang", measures))))
-    measured = docs.select(F.struct("*").alias("document"), "lang", measures)
-    return within_bands(measured, bands).where("kept").select("document.*")
+    docs.select(F.struct("*").alias("document"), "lang", measures).write.parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    return within_bands(measured, learn_bands(measured)).where("kept").select("document.*")

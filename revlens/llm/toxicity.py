@@ -153,7 +153,7 @@ class ToxicityModel:
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Three numbers for each text: 1, the weight of its distinct words and a measure of their number."""
         if self._words is None:
-            self._words = WordCache(self._weigh, 300_000)
+            self._words = WordCache(self._weigh)
         words = [self.reader.words(t) for t in texts]
         known = self._words.lookup(words)
         rows = [(1.0, min(20.0, sum(map(known.__getitem__, w))), math.log1p(len(w))) for w in words]

@@ -42,7 +42,7 @@ class WordCache:
     the data.
     """
 
-    def __init__(self, compute, max_words: int = 500_000):
+    def __init__(self, compute, max_words: int = 250_000):
         self._compute = compute
         self._max_words = max_words
         self._values: dict[str, object] = {}
@@ -116,7 +116,12 @@ class TokenEncoder:
         return [self._line_break.join([first[x[0]] + b"".join(map(get, x[1:])) for x in t]) for t in lines]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
+def resident(kind: type, path: str):
+    """The one vocabulary that a Python worker holds; its word cache serves all tasks there."""
+    return kind(path)
+
+
 def token_encoder(path: str) -> TokenEncoder:
-    """One encoder per vocabulary and Python worker; its word cache serves all tasks there."""
-    return TokenEncoder(path)
+    """This worker's encoder for the tokenizer at ``path``."""
+    return resident(TokenEncoder, path)
