@@ -14,8 +14,6 @@ import numpy as np
 _LOOSE_SPACE = re.compile(r"[ \n](?:\s|\Z)")
 #: A space that leads a word.
 _WORD_SPACE = re.compile(r" (?=\S)")
-#: Stands between words that are encoded together.
-_MARK = " |"
 #: Parts of more characters are encoded anew for each batch.
 _LONGEST_KEPT = 48
 
@@ -39,19 +37,20 @@ class WordCache:
 
     ``compute`` maps a list of strings to one value each. About ``max_words``
     values of short words stay between batches, so memory does not grow with
-    the data.
+    the data; when they are full, those of the current batch stay.
     """
 
-    def __init__(self, compute, max_words: int = 250_000):
+    def __init__(self, compute, max_words: int = 350_000):
         self._compute = compute
         self._max_words = max_words
         self._values: dict[str, object] = {}
 
     def lookup(self, words: list[list[str]]) -> dict[str, object]:
         """A mapping that holds a value for every word of the given lists."""
+        wanted = set(chain.from_iterable(words))
         if len(self._values) > self._max_words:
-            self._values = {}
-        missing = list(set(chain.from_iterable(words)).difference(self._values))
+            self._values = {w: self._values[w] for w in wanted & self._values.keys()}
+        missing = list(wanted.difference(self._values))
         if missing:
             self._values.update(zip(missing, self._compute(missing)))
             known = self._values
@@ -75,7 +74,14 @@ class TokenEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._line_break, self._mark = self._each(["\n", _MARK])
+        upper, lower, self._line_break = self._each([" A", " a", "\n"])
+        self._ignores_case = upper == lower
+        pieces = self._tokenizer.get_vocab()
+        # One token per word starts with its space or ends with its end mark.
+        self._leads = np.zeros(max(pieces.values()) + 1, bool)
+        self._ends = np.zeros(len(self._leads), bool)
+        for piece, i in pieces.items():
+            self._leads[i], self._ends[i] = piece.startswith("\u0120"), piece.endswith("</w>")
         self._punctuation = dict(zip(".,", self._each([".", ","])))
         self._first = WordCache(lambda words: self._words(words, ""), 50_000)
         self._later = WordCache(lambda words: self._words(words, " "))
@@ -84,28 +90,36 @@ class TokenEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _stem(self, word: str) -> str:
+        """The word that is encoded in its place: without a last stop or comma, and in lower case if that is all one."""
+        if word[-1:] in self._punctuation and word[-2:-1].lower().isalpha():
+            word = word[:-1]
+        return word.lower() if self._ignores_case and word.isascii() else word
+
     def _words(self, words: list[str], lead: str) -> list[bytes]:
         """Encode distinct words, many in one call, with ``lead`` in front of each."""
-        stems = {w: w[:-1] if w[-1:] in self._punctuation and w[-2:-1].lower().isalpha() else w for w in words}
+        stems = list(map(self._stem, words))
+        distinct = set(stems)
+        plain = [w for w in distinct if w.isalpha()] if lead else []
+        alone = list(distinct.difference(plain))
         found: dict[str, bytes] = {}
-        plain, odd = [], []
-        for w in set(stems.values()):
-            (plain if lead and w.isalpha() else odd).append(w)
         groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
-        joined = [lead + (_MARK + lead).join(g) + _MARK for g in groups]
-        mark = np.frombuffer(self._mark, "<u4")[0]
+        joined = [lead + lead.join(g) for g in groups]
         for group, got in zip(groups, self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(got.ids, "<u4")
-            ends = np.flatnonzero(ids == mark).tolist()
+            marks = np.flatnonzero(self._ends[ids]) + 1 if self._ends[ids[-1]] else np.flatnonzero(self._leads[ids])[1:]
+            ends = marks.tolist() if self._ends[ids[-1]] else [*marks.tolist(), len(ids)]
             if len(ends) != len(group):
-                odd += group
+                alone += group
                 continue
             data, start = ids.tobytes(), 0
             for w, end in zip(group, ends):
                 found[w] = data[4 * start : 4 * end]
-                start = end + 1
-        found.update(zip(odd, self._each([lead + w for w in odd])))
-        return [found[s] if len(s) == len(w) else found[s] + self._punctuation[w[-1]] for w, s in stems.items()]
+                start = end
+        found.update(zip(alone, self._each([lead + w for w in alone])))
+        return [
+            found[s] if len(s) == len(w) else found[s] + self._punctuation[w[-1]] for w, s in zip(words, stems)
+        ]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
