@@ -122,14 +122,16 @@ def with_next(docs: DataFrame, ranges: int) -> DataFrame:
     )
 
 
-def compare_with_edits(docs: DataFrame, ranges: int = 1024) -> DataFrame:
+def compare_with_edits(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     """Fingerprint each text and an edited copy, and compare them and the next document's.
 
     The edited text has the last half of its characters replaced by the first
     as many of the next document (see ``with_next``). Returns ``doc_id``,
     ``n_chars``, ``edited_sha256``, both fingerprints, and their likeness
-    ``near_edited`` and ``near_next``.
+    ``near_edited`` and ``near_next``. By default there are four ranges for each
+    shuffle partition, and 1024 at least.
     """
+    ranges = ranges or max(1024, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     followed = with_next(docs, ranges)
     n, half = F.length("text"), F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half))
