@@ -22,7 +22,7 @@ from revlens.sources.json_lines import parse_review_lines
 MONTH_KEY = ("business_id", "year", "month")
 
 
-def read_line_stream(spark: SparkSession, landing: str, bytes_per_trigger: str = "1g") -> DataFrame:
+def read_line_stream(spark: SparkSession, landing: str, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Stream of raw delivered lines; each trigger takes about ``bytes_per_trigger`` of arrived files."""
     return (
         spark.readStream.schema(REVIEW_LINE_SCHEMA)
@@ -48,7 +48,7 @@ def clean_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def start_clean_lines(spark: SparkSession, landing: str, target: str, checkpoints: str,
-                      available_now: bool = True, bytes_per_trigger: str = "1g") -> list[StreamingQuery]:
+                      available_now: bool = True, bytes_per_trigger: int = 1 << 30) -> list[StreamingQuery]:
     """Append cleaned rows to ``target/clean`` and rejects to ``target/quarantine``.
 
     Both sinks are Parquet file sinks, which commit each batch through their
@@ -77,7 +77,7 @@ def _write_updates(target: str):
 
 
 def start_monthly_stats(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        available_now: bool = True, bytes_per_trigger: str = "1g") -> StreamingQuery:
+                        available_now: bool = True, bytes_per_trigger: int = 1 << 30) -> StreamingQuery:
     """Keep per-business monthly mean stars and counts current as files arrive.
 
     A stateful aggregation in update mode: each batch emits the groups it
