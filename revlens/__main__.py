@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+from itertools import product
 
 from revlens import jobs
 from revlens.session import build_session
@@ -50,6 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--fraction", type=float, default=0.05)
+    p.add_argument("--vocab-sizes", type=int, nargs="+", default=[1000], help="several are compared on held-out rows")
+    p.add_argument("--trees", type=int, nargs="+", default=[20], help="forest sizes to compare")
 
     p = sub.add_parser("segment", help="segment reviewers, choosing k by silhouette")
     p.add_argument("--cleaned", required=True)
@@ -83,7 +86,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "upsert":
         result = jobs.upsert_review_delivery_job(spark, args.table, args.lines)
     elif args.job == "predict":
-        result = jobs.predict_ratings_job(spark, args.cleaned, args.model, args.output, args.fraction)
+        grid = [{"vocab_size": v, "num_trees": t} for v, t in product(args.vocab_sizes, args.trees)]
+        result = jobs.predict_ratings_job(spark, args.cleaned, args.model, args.output, args.fraction, grid)
     elif args.job == "segment":
         result = jobs.segment_users_job(spark, args.cleaned, args.model, args.output)
     elif args.job == "forecast":

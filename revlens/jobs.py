@@ -9,6 +9,7 @@ result.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -114,9 +115,9 @@ def upsert_review_delivery_job(spark: SparkSession, table_root: str, lines_sourc
 
 
 def predict_ratings_job(spark: SparkSession, cleaned: str, model_path: str, predictions_path: str,
-                        fraction: float = 0.05) -> float | None:
-    """Fit the rating model, save it, write test predictions; returns test accuracy."""
-    model, predicted = rating.predict_ratings(versioned.read_table_or_version(spark, cleaned), fraction)
+                        fraction: float = 0.05, grid: Sequence[Mapping[str, int]] = ({},)) -> float | None:
+    """Fit the rating model (the best of ``grid``), save it, write test predictions; returns test accuracy."""
+    model, predicted = rating.predict_ratings(versioned.read_table_or_version(spark, cleaned), fraction, grid=grid)
     save_model(model, model_path)
     write_parquet(predicted, predictions_path)
     return accuracy(spark.read.parquet(predictions_path), "stars", "predicted_stars")

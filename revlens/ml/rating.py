@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import ENGLISH_STOP_WORDS
+from revlens.ml.metrics import accuracy
 from revlens.operators.sampling import sample_rows, split_column
 from revlens.operators.text_features import fit_vocabulary, star_label_index
 from revlens.sources.tables import reusable
@@ -97,18 +101,46 @@ def predictions(model: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = (
     )
 
 
+def score_candidates(train: DataFrame, grid: Sequence[Mapping[str, int]], seed: int = 42,
+                     parallelism: int = 4) -> list[float | None]:
+    """Validation accuracy of each candidate, a set of ``rating_pipeline`` parameters.
+
+    A keyed 80% of the train rows fit each candidate and the rest score it; a
+    candidate has no accuracy (None) when no row is left to score. Up to
+    ``parallelism`` candidates are fitted at once.
+    """
+    inner = split_column(train, (0.8, 0.2), seed, ("review_id",), "validate", "inner", ("fit", "check"))
+    fit_rows, check_rows = (inner.where(F.col("inner") == part) for part in ("fit", "check"))
+
+    def score(params: Mapping[str, int]) -> float | None:
+        model = rating_pipeline(seed=seed, **params).fit(fit_rows)
+        return accuracy(predictions(model, check_rows), "stars", "predicted_stars")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(score, grid))
+
+
 def fit_rating_model(clean: DataFrame, fraction: float = 0.05, seed: int = 42,
-                     **params) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the keyed sample's train rows; return the model and the labelled rows."""
+                     grid: Sequence[Mapping[str, int]] = ({},)) -> tuple[PipelineModel, DataFrame]:
+    """Fit on the keyed sample's train rows; return the model and the labelled rows.
+
+    ``grid`` lists candidates as ``rating_pipeline`` parameters. With several,
+    the most accurate in ``score_candidates`` is fitted, the earlier on a tie;
+    a single one is fitted at once.
+    """
     rows = reusable(rating_rows(clean, fraction, seed).select("review_id", "text", "stars", "part"))
     train = rows.where(F.col("part") == "train")
-    model = rating_pipeline(seed=seed, **params).fit(train)
-    return model, rows
+    best = grid[0]
+    if len(grid) > 1:
+        scores = [-1.0 if s is None else s for s in score_candidates(train, grid, seed)]
+        best = grid[scores.index(max(scores))]
+    return rating_pipeline(seed=seed, **best).fit(train), rows
 
 
-def predict_ratings(clean: DataFrame, fraction: float = 0.05, seed: int = 42) -> tuple[PipelineModel, DataFrame]:
+def predict_ratings(clean: DataFrame, fraction: float = 0.05, seed: int = 42,
+                    grid: Sequence[Mapping[str, int]] = ({},)) -> tuple[PipelineModel, DataFrame]:
     """The fitted model and its predictions for the held-out test rows."""
-    model, rows = fit_rating_model(clean, fraction, seed)
+    model, rows = fit_rating_model(clean, fraction, seed, grid)
     test = rows.where(F.col("part") == "test")
     return model, predictions(model, test)
 
