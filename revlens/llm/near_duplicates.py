@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.sources.tables import reusable
+from revlens.sources.tables import new_path, reusable
 
 #: The generator polynomial of the binary Golay code with words of 23 bits, 12 of them free.
 GENERATOR = 0b110001110101
@@ -187,7 +187,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BIT
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` without those that are near-duplicates of a document with a lower id."""
-    groups = near_duplicates(docs, shingle, most_bits)
-    repeated = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one document of each group of near-duplicates, the one with the lowest id.
+
+    Rows are told apart by a number that is stored with them, so a repeated row
+    is a copy like any other, and different texts under one id are judged each on
+    its own. A document without an id stays only if none in its group has one.
+    """
+    path = new_path(docs.sparkSession, "numbered")
+    numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row"))
+    numbered.write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    name = F.col("document.doc_id")
+    order = F.struct(name.isNull().alias("is_unnamed"), name.alias("name"), "row")
+    groups = near_duplicates(
+        numbered.select(order.alias("doc_id"), F.col("document.text").alias("text")), shingle, most_bits
+    )
+    repeated = groups.where("doc_id.row != component_id.row").select("doc_id.row")
+    return numbered.join(repeated, "row", "left_anti").select("document.*")

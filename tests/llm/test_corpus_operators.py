@@ -177,6 +177,16 @@ def test_groups_match_brute_force(spark, odd_docs, no_docs):
     assert near_duplicates(odd_docs).count() == odd_docs.count() and near_duplicates(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: one repeated whole, one id used for two texts, and a copy without an id.
+    one, two, three = ("the quick brown fox jumps over", "an entirely different text stands here", "lorem ipsum dolor sit")
+    rows = [(1, one, "x"), (1, one, "x"), (2, one, "y"), (2, two, "y"), (None, two, "z"), (None, three, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one, "x"), (2, two, "y"), (None, three, "z")], key=str)
+
+
 def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     known = {"en": "the cat sat with the other cats that they were thinking of", "fr": "le chat est avec les autres chats que vous pensez dans la maison"}
     rng = random.Random(8)
