@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.language import ngram_counts
+from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.vocabulary import WordCache
 from revlens.sources.tables import reusable
 
@@ -190,8 +191,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """Learn from (``doc_id``, ``text``) and the ``toxic`` marks of (``doc_id``, ``toxic``).
 
     The character model covers all texts. Terms come from ``sample`` labelled
-    documents at most, picked by a hash of their ids; near copies (by their
-    lowest word hash) count once.
+    documents at most, picked by a hash of their ids; of each group of
+    ``near_duplicates``, one text with each mark counts.
     """
     reader = WordReader(learn_characters(docs))
 
@@ -216,9 +217,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     chosen = chosen.withColumn("toxic", F.col("toxic").cast("int"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample)
     texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    lowest = F.array_min(F.transform(F.split(F.lower("text"), "\\s+"), lambda w: F.xxhash64(w)))
-    distinct = texts.withColumn("lowest", lowest).groupBy("lowest", "toxic").agg(F.min_by("text", "doc_id").alias("text"))
-    distinct = reusable(distinct)
+    texts = reusable(texts.withColumn("row", F.monotonically_increasing_id()))
+    groups = near_duplicates(texts.select(F.col("row").alias("doc_id"), "text"))
+    grouped = texts.join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    firsts = grouped.groupBy("component_id", "toxic").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    distinct = reusable(texts.join(firsts.select("first.row"), "row").select("toxic", "text"))
     counted = distinct.select("toxic", "text").mapInArrow(count, "term string, clean long, toxic long")
     counts = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     telling = counts.where((F.col("term") == "") | ((F.col("toxic") >= FEWEST) & (4 * F.col("toxic") > F.col("clean"))))

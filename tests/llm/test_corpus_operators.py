@@ -245,6 +245,21 @@ def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
     assert odd_docs.where(toxicity_of("text", none).between(0, 1)).count() == odd_docs.count()
 
 
+def test_only_near_copies_count_once(spark):
+    # Made-up texts of the same words in other orders: no two are copies, but for the last 200.
+    rng = random.Random(10)
+    texts = []
+    for i in range(80):
+        order = WORDS * 3 + ["loser"] * (i % 4 == 0)
+        rng.shuffle(order)
+        texts.append((" ".join(order), int(i % 4 == 0)))
+    texts += [(" ".join(WORDS * 3 + ["pebble"]), 1)] * 200
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, toxic) in enumerate(texts)], "doc_id long, toxic int")
+    weights = learn_toxicity(docs, labels).weights
+    assert "loser$" in weights and "pebble$" not in weights
+
+
 PAGE = """<!doctype html><html><head><title>t</title><script>var a = "</p>";</script></head><body>
 <div class="cookie-notice">We use cookies</div><nav><a href="/">Home {i}</a></nav><div id="sidebar"><p>Side {i}</p></div>
 <div class="wrap"><p>Subscribe to our paper for more of this</p><h1>Title&nbsp;{i}</h1><p>First <b>bo</b>ld   &amp; {i}<br>line
