@@ -35,10 +35,21 @@ BEGINNINGS = range(4, 8)
 #: Toxic documents that a term needs, and the standard errors taken off its share of them.
 FEWEST, CAUTION = 5, 4.0
 
+#: Restored words of more characters are not kept for the next text.
+LONGEST_KEPT = 48
+
 _ALPHABET = len(LETTERS) + 1
+_SPELLED = re.compile(r"(?:[\w@$!|+(<€][ .\-_*]){2}")
 _SPACED = re.compile(r"(?<![^\s])(?:[\w@$!|+(<€][ .\-_*]){2,}[\w@$!|+(<€](?![^\s.,;:?!])")
-_DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+(<€ .\-_*#].*[^\W_]|[\d@$!|+(<€].*[^\W\d_]|([^\W\d_])\1\1", re.S)
-_AFTER = re.compile(r"(?:[.,;:?!'\")\]}]+|([*#$%&!])\1+)+$")
+# Each alternative passes over a word once, however long it is.
+_DISGUISED = re.compile(
+    r"\A[\W\d_]*+[^\W\d_][^\d@$!|+(<€ .\-_*#]*+[\d@$!|+(<€ .\-_*#][\W_]*+[^\W_]"
+    r"|\A[^\d@$!|+(<€]*+[\d@$!|+(<€][\W\d_]*+[^\W\d_]"
+    r"|([^\W\d_])\1\1"
+)
+#: More of one character in a row than shows that it is stretched.
+_LONG_RUN = re.compile(r"(\D)\1{3,}", re.S)
+_AFTER = re.compile(r"(?:[.,;:?!'\")\]}]++|([*#$%&!])\1++)++$")
 _BEFORE = re.compile(r"^[\"'\[{]+")
 
 
@@ -58,21 +69,21 @@ class CharacterModel:
         the letter before it (in runs of three or more), or fill a gap. A
         Viterbi search over the last two letters finds the cheapest reading.
         """
-        # For the last two letters: cost so far and the word read.
-        best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        # For the last two letters: cost so far and the word read, as its last letter and what is before.
+        best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
         for i, c in enumerate(observed):
             stretched = c * 3 in observed[max(0, i - 2) : i + 3]
             letters = LEET.get(c) or (c if c in LETTERS else "")
-            following: dict[tuple[int, int], tuple[float, str]] = {}
+            following: dict[tuple[int, int], tuple[float, tuple]] = {}
 
-            def reach(state: tuple[int, int], cost: float, word: str) -> None:
-                if state not in following or (cost, word) < following[state]:
+            def reach(state: tuple[int, int], cost: float, word: tuple) -> None:
+                if state not in following or cost < following[state][0]:
                     following[state] = (cost, word)
 
             for (a, b), (cost, word) in best.items():
                 for letter in letters:
                     k = LETTERS.index(letter) + 1
-                    reach((b, k), cost + self._cost[a, b, k], word + letter)
+                    reach((b, k), cost + self._cost[a, b, k], (letter, word))
                     if k == b and stretched:
                         reach((a, b), cost + 1.0, word)
                 if c in FILLERS or not letters:
@@ -80,7 +91,12 @@ class CharacterModel:
                 elif c not in LETTERS:
                     reach((a, b), cost + 12.0, word)
             best = following
-        return min((cost + self._cost[a, b, 0], word) for (a, b), (cost, word) in best.items())[1]
+        _, word = min(((cost + self._cost[a, b, 0], word) for (a, b), (cost, word) in best.items()), key=lambda x: x[0])
+        letters = []
+        while word:
+            letter, word = word
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 def learn_characters(docs: DataFrame) -> CharacterModel:
@@ -116,11 +132,13 @@ class WordReader:
 
     def plain(self, word: str) -> str:
         """The word without punctuation around it, restored if it looks disguised."""
-        bare = _AFTER.sub("", _BEFORE.sub("", word))
+        bare = _AFTER.sub("", _BEFORE.sub("", _LONG_RUN.sub(r"\1\1\1", word)))
         if bare.isalpha() and not re.search(r"(.)\1\1", bare):
             return bare
-        if len(bare) > 40 or not _DISGUISED.search(bare):
+        if not _DISGUISED.search(bare):
             return bare
+        if len(bare) > LONGEST_KEPT:
+            return self.characters.restore(bare)
         if self._restore is None:
             self._restore = lru_cache(100_000)(self.characters.restore)
         return self._restore(bare)
@@ -134,12 +152,24 @@ def terms(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in BEGINNINGS if len(word) >= n)] if len(word) >= 3 else []
 
 
+def phrase_weight(letters: str, weights: dict[str, float]) -> float:
+    """The most that whole words side by side in a run of letters weigh together."""
+    longest = max(map(len, weights), default=1) - 1
+    best = [0.0] * (len(letters) + 1)
+    for end in range(1, len(best)):
+        starts = range(max(0, end - longest), end - 2)
+        found = (best[i] + weights.get(letters[i:end] + "$", 0.0) for i in starts)
+        best[end] = max(best[end - 1], max(found, default=0.0))
+    return best[-1]
+
+
 @dataclass
 class ToxicityModel:
     """Weighs the telling words of a text against its length.
 
     ``weights`` has, per term, the logarithm of how much more often it occurs
-    in toxic documents; a word counts by its heaviest term.
+    in toxic documents; a word counts by its heaviest term, and a phrase spelled
+    letter by letter also by the words in it.
     """
 
     reader: WordReader
@@ -148,8 +178,12 @@ class ToxicityModel:
     _words: WordCache | None = field(default=None, repr=False)
 
     def _weigh(self, words: list[str]) -> list[float]:
-        get = self.weights.get
-        return [max((get(t, 0.0) for t in terms(self.reader.plain(w))), default=0.0) for w in words]
+        get, found = self.weights.get, []
+        for word in words:
+            plain = self.reader.plain(word)
+            weight = max((get(t, 0.0) for t in terms(plain)), default=0.0)
+            found.append(max(weight, phrase_weight(plain, self.weights)) if _SPELLED.match(word) else weight)
+        return found
 
     def evidence(self, texts: list[str]) -> np.ndarray:
         """Three numbers for each text: 1, the weight of its distinct words and a measure of their number."""

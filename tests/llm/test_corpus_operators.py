@@ -18,7 +18,7 @@ from revlens.llm.mixing import mix_sources, mixed_documents
 from revlens.llm.near_duplicates import MOST_BITS, near_duplicates, one_per_group, segment_keys, simhash
 from revlens.llm.packing import pack_documents
 from revlens.llm.token_store import from_planes, read_tokens, to_planes, write_tokens
-from revlens.llm.toxicity import CharacterModel, WordReader, learn_toxicity, toxicity_of
+from revlens.llm.toxicity import CharacterModel, ToxicityModel, WordReader, learn_toxicity, toxicity_of
 from revlens.llm.vocabulary import TokenEncoder, tokenizer_path
 
 DOCS = "doc_id long, text string, lang string, source string, size string, key long, part int"
@@ -224,6 +224,22 @@ def test_disguised_words_are_restored():
     assert "l o s e r" in reader.words("you L O S E R, there")
 
 
+def test_long_disguises_are_restored():
+    # Made-up insults, stretched or spelled out beyond the length of any word.
+    counts: dict[str, int] = {}
+    for word in ["stupid", "loser", "the", "then", "other", "you", "are", "such"] * 5:
+        padded = f"  {word} "
+        for i in range(len(padded) - 2):
+            counts[padded[i : i + 3]] = counts.get(padded[i : i + 3], 0) + 1
+    reader = WordReader(CharacterModel(counts))
+    assert reader.plain("stu" + "u" * 60 + "pid") == reader.plain("s" + ".-" * 40 + "tupid") == "stupid"
+    model = ToxicityModel(reader, {"loser$": 2.0, "stupid$": 3.0})
+    phrase = " ".join("youaresuchastupidloserthen")
+    weights = [model.evidence([t])[0, 1] for t in (phrase, "they said " + phrase, " ".join("youaresuchanother"), "los" + "e" * 99 + "r")]
+    assert weights == [5.0, 5.0, 0.0, 2.0]
+    assert len(reader.plain("a1." * 50_000)) >= 50_000 and reader.plain("." * 50_000 + "x") == "...x"
+
+
 def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(9)
     rows, marks = [], []
