@@ -1,7 +1,7 @@
 """Homomorphic fingerprints of documents: sums of wide vectors hashed from their paragraphs.
 
-A fingerprint is a vector of ``EXACT_LANES`` lanes modulo 2**32 and
-``PAIR_LANES`` lanes modulo 2**16. Each paragraph (line) adds its own vector:
+A fingerprint is a vector of ``EXACT_LANES`` and ``PAIR_LANES`` lanes, all
+modulo 2**32. Each paragraph (line) adds its own vector:
 hashes of the whole paragraph in the exact lanes, and +1 or -1 in one other
 lane for each pair of neighbouring words. So the order of paragraphs doesn't matter,
 and a paragraph can be added to or taken from a fingerprint without
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 EXACT_LANES = 8
 PAIR_LANES = 64
-_EXACT_BASE = 1 << 32
-_PAIR_BASE = 1 << 16
+_BASE = 1 << 32
 
 
 def paragraphs(text: Column) -> Column:
@@ -31,7 +30,7 @@ def exact_lanes(text: Column) -> Column:
         total = F.aggregate(
             paragraphs(text),
             F.lit(0).cast("long"),
-            lambda total, p: F.pmod(total + F.pmod(F.xxhash64(F.lit(i), p), F.lit(_EXACT_BASE)), F.lit(_EXACT_BASE)),
+            lambda total, p: F.pmod(total + F.pmod(F.xxhash64(F.lit(i), p), F.lit(_BASE)), F.lit(_BASE)),
         )
         return F.lpad(F.hex(total), 8, "0")
 
@@ -67,10 +66,10 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], text: str = "text") ->
     exact = texts.select(*keys, exact_lanes(whole).alias("exact"), pair_hashes(whole).alias("pairs"))
     pairs = exact.select(*keys, "exact", F.explode("pairs").alias("pair"))
     summed = pairs.groupBy(*keys, "exact").agg(*pair_lanes("pair"))
-    lanes = [F.pmod(F.col(f"lane_{i}"), F.lit(_PAIR_BASE)) for i in range(PAIR_LANES)]
-    digits = F.lower(F.concat(*[F.lpad(F.hex(x), 4, "0") for x in lanes]))
-    half = _PAIR_BASE // 2
-    signed = F.array(*[F.when(x >= half, x - _PAIR_BASE).otherwise(x) for x in lanes])
+    lanes = [F.pmod(F.col(f"lane_{i}"), F.lit(_BASE)) for i in range(PAIR_LANES)]
+    digits = F.lower(F.concat(*[F.lpad(F.hex(x), 8, "0") for x in lanes]))
+    half = _BASE // 2
+    signed = F.array(*[F.when(x >= half, x - _BASE).otherwise(x) for x in lanes])
     return summed.select(*keys, F.concat("exact", digits).alias("fingerprint"), signed.alias("lanes"))
 
 

@@ -125,6 +125,13 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert found[0].lanes == [a + b for a, b in zip(found[3].lanes, found[4].lanes)]
 
 
+def test_long_repetitive_texts_stay_alike(spark):
+    rows = [(i, "one " * n) for i, n in enumerate((80_000, 40_000))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in fingerprint.compare_with_edits(docs).collect()}
+    assert found[0].near_edited > 0.75 and found[1].near_edited > 0.99 and found[1].near_next > 0.75
+
+
 def test_edits_come_from_the_next_document(spark, odd_docs, no_docs):
     import hashlib
 
