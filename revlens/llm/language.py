@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 #: The n-grams that a profile ranks.
 PROFILE_SIZE = 400
 UNKNOWN = "und"
+#: How far under the mean of its language a text's score may lie: standard deviations, and in any case so much.
+SPREAD, LEAST_SPREAD = 5.0, 0.15
+#: Labelled texts of a language and length that a least score is learned from.
+FEWEST = 20
 #: Stands for everything between words.
 _GAP = 1
 _CODE_BITS = 21
@@ -135,10 +139,78 @@ def language_of(text: str | Column, profiles: Profiles) -> Column:
     return identify(text)
 
 
+def length_class(text: str | None) -> int:
+    """The binary order of magnitude of a text's number of distinct n-grams; short texts score less evenly."""
+    return len(np.unique(ngrams(text or ""))).bit_length()
+
+
+@dataclass(frozen=True)
+class LeastScores:
+    """The scores that texts of each language and length class need, from labelled texts.
+
+    ``found`` has them by (language, class), and by (``None``, class) for all languages together.
+    """
+
+    found: dict[tuple[str | None, int], float]
+    least: float
+
+    def of(self, lang: str, size: int) -> float:
+        """The least score for a language's texts of a class.
+
+        Where it has too few labelled texts, those of all languages count, then
+        those of the next shorter class.
+        """
+        for at in range(size, -1, -1):
+            for key in ((lang, at), (None, at)):
+                if key in self.found:
+                    return max(self.least, self.found[key])
+        return self.least
+
+
+def learn_least_scores(texts: DataFrame, profiles: Profiles, least: float) -> LeastScores:
+    """Least scores from all of (``lang``, ``text``) that the profiles place in their own language."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[str, int], np.ndarray] = defaultdict(lambda: np.zeros(3))
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found, score = profiles.identify(text)
+                if found == lang:
+                    sums[lang, length_class(text)] += (1.0, score, score * score)
+        columns = [pa.array([k[0] for k in sums], pa.string()), pa.array([k[1] for k in sums], pa.int32())]
+        columns += [pa.array([x[i] for x in sums.values()], pa.float64()) for i in range(3)]
+        yield pa.RecordBatch.from_arrays(columns, names=["lang", "size", "n", "total", "squares"])
+
+    labelled = texts.where("lang IS NOT NULL").select("lang", "text")
+    summed = labelled.mapInArrow(run, "lang string, size int, n double, total double, squares double")
+    sums: dict[tuple[str | None, int], np.ndarray] = defaultdict(lambda: np.zeros(3))
+    for r in summed.groupBy("lang", "size").agg(F.sum("n"), F.sum("total"), F.sum("squares")).collect():
+        sums[r[0], r[1]] += r[2:]
+        sums[None, r[1]] += r[2:]
+    found = {}
+    for key, (n, total, squares) in sums.items():
+        if n >= FEWEST:
+            mean = total / n
+            found[key] = float(mean - max(LEAST_SPREAD, SPREAD * max(0.0, squares / n - mean * mean) ** 0.5))
+    return LeastScores(found, least)
+
+
 def in_known_language(docs: DataFrame, least: float = 0.1) -> DataFrame:
     """The documents whose ``text`` is in one of the languages that ``lang`` names.
 
-    Profiles come from all given documents. A text without letters, or one that is
-    closer than ``least`` to no profile, is left out.
+    Profiles come from all given documents, and so do the scores that texts of
+    each language and length need; ``least`` is needed in any case. A text without
+    letters, or one that is not close enough to its closest profile, is left out.
     """
-    return docs.where(language_of("text", learn_profiles(docs))["score"] >= least)
+    profiles = learn_profiles(docs)
+    needed = learn_least_scores(docs, profiles, least)
+
+    @F.arrow_udf("boolean")
+    def is_known(texts: pa.Array) -> pa.Array:
+        def judge(text: str | None) -> bool:
+            lang, score = profiles.identify(text)
+            return score >= least and score >= needed.of(lang, length_class(text))
+
+        return pa.array([judge(t.as_py()) for t in texts], pa.bool_())
+
+    return docs.where(is_known("text"))

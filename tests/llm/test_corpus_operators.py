@@ -207,6 +207,20 @@ def test_languages_of_held_out_texts(spark, odd_docs, no_docs):
     assert in_known_language(no_docs).count() == 0
 
 
+def test_texts_in_an_unnamed_language_are_left_out(spark):
+    known = {
+        "en": "the cat sat with other cats that they were thinking of when night came down over this quiet old town",
+        "fr": "le chat est avec les autres chats que vous pensez dans la maison quand nous sommes partis vers une ville",
+    }
+    other = "kissa istui muiden kissojen kanssa joita he ajattelivat kun tuli hiljaiseen vanhaan kaupunkiin"
+    rng = random.Random(11)
+    rows = [(i, " ".join(rng.choices(t.split(), k=rng.choice([6, 40]))), lang) for i, (lang, t) in enumerate([*known.items()] * 100)]
+    rows += [(1000 + i, " ".join(rng.choices(other.split(), k=40)), None) for i in range(50)]
+    rows += [(2000 + i, " ".join(rng.choices(known["fr"].split(), k=40)), None) for i in range(50)]
+    kept = in_known_language(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if not 1000 <= r[0] < 2000}
+
+
 def test_quality_counts_and_odd_rows(odd_docs, no_docs):
     assert repeated_words(b"a b c d e x a b c d e".split()) == 10
     assert repeated_words(b"a a a a a a".split()) == 6 and repeated_words(b"a b c d e f".split()) == 0
