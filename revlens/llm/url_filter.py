@@ -17,10 +17,12 @@ DEPTH = 3
 KEPT_SHARE, KEPT_PAGES = 0.05, 3
 #: Purity above which a template is rejected, and the neutral labels added to each.
 REJECTED_PURITY, PRIOR_LABELS, PRIOR_PURITY = 0.8, 2.0, 0.5
+#: Share of a template's pages that must have labels before it is rejected.
+LEAST_COVERED = 0.2
 #: Chi-squared value, at two degrees of freedom, from which two branches differ (5 %).
 DIFFERENT = 5.99
 
-_MERGED = "host string, template string, merged string, purity double"
+_MERGED = "host string, template string, merged string, purity double, covered double"
 
 
 def url_host(url: str | Column) -> Column:
@@ -45,10 +47,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def with_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """Add the ``template`` of each (``host``, ``path``) in its host's tree.
+    """Add the ``template`` of each (``host``, ``path``, ``rule``) in its host's tree.
 
     Level by level, a segment stays if it is frequent among the pages of its
-    branch; others, and all with a digit, become ``*``.
+    branch; others, and all with a digit, become ``*``. Where only some pages of
+    a branch have a rule, their segments stay apart from ``*``, however rare, and
+    are named as in the rule.
     """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     placed = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
@@ -56,20 +60,31 @@ def with_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
     for level in range(min(depth, deepest)):
         placed = placed.withColumn("segment", F.get("segments", F.lit(level)))
         branch = ["host", "template"]
-        sizes = placed.where("segment IS NOT NULL").groupBy(*branch, "segment").agg(F.count("*").alias("n"))
-        totals = sizes.groupBy(*branch).agg(F.sum("n").alias("total"))
-        words = sizes.where((F.col("n") >= KEPT_PAGES) & ~F.col("segment").rlike("[0-9]"))
-        kept = words.join(totals, branch).where(F.col("n") >= KEPT_SHARE * F.col("total"))
-        known = kept.select(*branch, "segment", F.lit(True).alias("is_kept"))
+        sizes = placed.where("segment IS NOT NULL").groupBy(*branch, "segment").agg(
+            F.count("*").alias("n"), F.count("rule").alias("ruled_n"), F.max("rule").alias("rule")
+        )
+        totals = sizes.groupBy(*branch).agg(F.sum("n").alias("total"), F.sum("ruled_n").alias("ruled_total"))
+        is_frequent = (F.col("n") >= KEPT_PAGES) & (F.col("n") >= KEPT_SHARE * F.col("total"))
+        is_apart = (F.col("ruled_n") > 0) & (F.col("ruled_total") < F.col("total"))
+        in_rule = F.get(F.filter(F.split(F.regexp_replace("rule", "^[^/]*", ""), "/"), lambda s: s != ""), F.lit(level))
+        is_whole = (F.col("ruled_n") < F.col("n")) | in_rule.isNull() | (in_rule == F.col("segment"))
+        name = F.when(is_frequent & ~F.col("segment").rlike("[0-9]") | is_apart & is_whole, F.col("segment"))
+        name = name.when(is_apart, F.concat(in_rule, F.lit("*")))
+        known = sizes.join(totals, branch).select(*branch, "segment", name.alias("name")).where("name IS NOT NULL")
         placed = placed.join(known, [*branch, "segment"], "left")
-        name = F.when(F.col("is_kept"), F.col("segment")).otherwise("*")
+        name = F.coalesce("name", F.lit("*"))
         step = F.when(F.col("segment").isNotNull(), F.concat(F.lit("/"), name)).otherwise("")
-        placed = placed.withColumn("template", F.concat("template", step)).drop("segment", "is_kept")
+        placed = placed.withColumn("template", F.concat("template", step)).drop("segment", "name")
     return placed.drop("segments")
 
 
 def differ(a: Sequence[int], b: Sequence[int]) -> bool:
-    """Whether two branches have different mixes of allowed, blocked and unlabelled pages (chi-squared test)."""
+    """Whether two branches have different mixes of allowed, blocked and unlabelled pages (chi-squared test).
+
+    One without any label always differs from one with labels.
+    """
+    if any(a[:2]) != any(b[:2]):
+        return True
     total = sum(a) + sum(b)
     value = 0.0
     for row in (a, b):
@@ -84,7 +99,7 @@ def merge_branches(templates: pd.DataFrame) -> pd.DataFrame:
 
     From the deepest level up, templates that are alike but for one segment are
     merged, most frequent first, unless their labels differ. A host has at most
-    ``(1 / KEPT_SHARE + 1) ** DEPTH`` templates.
+    ``(1 / KEPT_SHARE + 1) ** DEPTH`` templates, and some for each rule.
     """
     names = templates["template"].tolist()
     mixes: dict[tuple[str, ...], list[int]] = {}
@@ -116,10 +131,11 @@ def merge_branches(templates: pd.DataFrame) -> pd.DataFrame:
         merged = {t: moved.get(s, s) for t, s in merged.items()}
     rows = []
     for t in names:
-        allowed, blocked, _ = mixes[merged[t]]
+        allowed, blocked, unlabelled = mixes[merged[t]]
         purity = (blocked + PRIOR_LABELS * PRIOR_PURITY) / (allowed + blocked + PRIOR_LABELS)
-        rows.append((templates["host"].iloc[0], t, "/" + "/".join(merged[t]), purity))
-    return pd.DataFrame(rows, columns=["host", "template", "merged", "purity"])
+        covered = (allowed + blocked) / (allowed + blocked + unlabelled)
+        rows.append((templates["host"].iloc[0], t, "/" + "/".join(merged[t]), purity, covered))
+    return pd.DataFrame(rows, columns=["host", "template", "merged", "purity", "covered"])
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -128,7 +144,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ``rules`` map ``host/path`` to ``allow`` or ``block``; the longest that fits
     decides. Its urls are also the labelled examples of the path templates of
     their host: a template is rejected if the smoothed share of blocked ones
-    among its labelled urls exceeds ``REJECTED_PURITY``. Urls without a rule get
+    among its labelled urls exceeds ``REJECTED_PURITY``, and if these are at least
+    ``LEAST_COVERED`` of its urls. Urls without a rule get
     their template's verdict, and are allowed where there is too little to go by. Returns ``page_id``,
     ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
     """
@@ -143,7 +160,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         F.count_if(F.col("ruled").isNull()).alias("unlabelled"),
     )
     judged = templates.groupBy("host").applyInPandas(merge_branches, _MERGED)
-    learned = F.when(F.col("purity") > REJECTED_PURITY, "block").otherwise("allow")
+    is_rejected = (F.col("purity") > REJECTED_PURITY) & (F.col("covered") >= LEAST_COVERED)
+    learned = F.when(is_rejected, "block").otherwise("allow")
     return placed.join(judged, ["host", "template"]).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"),
         F.col("merged").alias("template"), "purity",

@@ -339,6 +339,18 @@ def test_rules_and_templates_judge_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_rare_blocked_sections_leave_others_allowed(spark):
+    rules = {"net/es/": "block", "net/fr/": "block", "net/de/ad-": "block"}
+    urls = [f"http://small.net/{s}/{i}" for s in ("es", "fr", "de", "it") for i in range(2)]
+    urls += [f"http://large.net/{s}/{i}" for s in ("es", "fr", *(f"topic-{chr(97 + k)}" for k in range(26))) for i in range(4)]
+    urls += [f"http://ads.net/de/{s}-{chr(97 + i)}" for s in ("ad", "news") for i in range(20)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    blocked = {i for i, u in enumerate(urls) if "/es/" in u or "/fr/" in u or "/ad-" in u}
+    assert {i for i, r in found.items() if r.verdict == "block"} == blocked and len(found) == len(urls)
+    assert {found[i].template for i in blocked if "ads.net" in urls[i]} == {"/de/ad-*"}
+
+
 def test_checksums_agree(spark):
     [row] = spark.sql("SELECT X'0100000002000000' AS ids").select(F.crc32("ids").alias("c")).collect()
     assert row.c == zlib.crc32(array("I", [1, 2]).tobytes())
