@@ -12,6 +12,8 @@ from revlens.llm.language import language_of, learn_profiles
 from revlens.llm.mixing import mix_sources
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.packing import pack_documents
+from revlens.llm.ranked_search import index_documents, search
+from revlens.llm.similar_sets import similar_documents
 from revlens.llm.token_store import read_tokens, write_tokens
 from revlens.llm.toxicity import learn_toxicity, toxicity_of
 from revlens.llm.url_filter import judge_urls
@@ -96,3 +98,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (_fold(4) == 2).alias("held_out"), toxicity_of("text", learn_toxicity(docs, labels)).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find passages that leaked into the corpus."""
+    path = new_path(spark, "term_lists")
+    index_documents(read_table(spark, data_dir, "documents"), path)
+    return search(spark, path, read_table(spark, data_dir, "benchmark"))
+
+
+def shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document with those that share nearly all of its shingles."""
+    return similar_documents(read_table(spark, data_dir, "documents"))
