@@ -70,6 +70,37 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model", required=True)
     p.add_argument("--output", required=True)
 
+    p = sub.add_parser("sort", help="store cleaned reviews in numbered order by business and date")
+    p.add_argument("--cleaned", required=True)
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("clean-businesses", help="raw businesses -> typed table")
+    p.add_argument("--source", required=True)
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("enrich", help="join cleaned reviews to businesses and reviewers, one folder per year")
+    p.add_argument("--cleaned", required=True)
+    p.add_argument("--businesses", required=True)
+    p.add_argument("--reviewers", required=True)
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("publish-months", help="bring the versioned table up to date month by month")
+    p.add_argument("--source", required=True, help="raw reviews, for the first version")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--table", required=True)
+    p.add_argument("--keep", type=int, default=3, help="versions of this run to keep")
+
+    p = sub.add_parser("forecast-next", help="forecast every business's rating for the coming month")
+    p.add_argument("--cleaned", required=True)
+    p.add_argument("--model", required=True)
+    p.add_argument("--output", required=True)
+
+    p = sub.add_parser("recommend", help="recommend open businesses to every reviewer")
+    p.add_argument("--cleaned", required=True)
+    p.add_argument("--businesses", required=True)
+    p.add_argument("--model", required=True)
+    p.add_argument("--output", required=True)
+
     args = parser.parse_args(argv)
     spark = build_session(f"revlens-{args.job}")
     if args.job == "clean":
@@ -92,6 +123,18 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.segment_users_job(spark, args.cleaned, args.model, args.output)
     elif args.job == "forecast":
         result = jobs.forecast_ratings_job(spark, args.cleaned, args.model, args.output, args.tuned)
+    elif args.job == "sort":
+        result = jobs.sort_reviews_job(spark, args.cleaned, args.target)
+    elif args.job == "clean-businesses":
+        result = jobs.clean_businesses_job(spark, args.source, args.target)
+    elif args.job == "enrich":
+        result = jobs.enrich_reviews_job(spark, args.cleaned, args.businesses, args.reviewers, args.target)
+    elif args.job == "publish-months":
+        result = jobs.publish_review_versions_job(spark, args.source, args.lines, args.table, args.keep)
+    elif args.job == "forecast-next":
+        result = jobs.forecast_next_month_job(spark, args.cleaned, args.model, args.output)
+    elif args.job == "recommend":
+        result = jobs.recommend_businesses_job(spark, args.cleaned, args.businesses, args.model, args.output)
     else:
         result = jobs.score_review_lines_job(spark, args.lines, args.model, args.output)
     print(json.dumps(result, default=str))

@@ -17,19 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.ml import forecast as forecasting
-from revlens.ml import rating, segments
+from revlens.ml import rating, recommend, segments
 from revlens.ml.metrics import accuracy, rmse
 from revlens.operators import quality
 from revlens.operators.aggregates import monthly_stats
 from revlens.operators.cleaning import clean_reviews
+from revlens.operators.businesses import clean_businesses
 from revlens.operators.dedup import upsert
+from revlens.operators.enrichment import enrich_reviews
 from revlens.operators.profiling import explore_tables
+from revlens.operators.ranking import numbered_rows
 from revlens.operators.windows import lag_features, require_history
-from revlens.schema import CLEAN_COLUMNS, REVIEW_COLUMNS
+from revlens.schema import CLEAN_COLUMNS, REVIEW_COLUMNS, SORTED_COLUMNS
 from revlens.sources import versioned
 from revlens.sources.json_lines import parse_review_lines, read_json_reviews
 from revlens.sources.landing import land_files
-from revlens.sources.tables import write_parquet
+from revlens.sources.monthly_versions import merge_monthly_deliveries
+from revlens.sources.tables import reusable, write_parquet
 
 
 def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -115,12 +119,20 @@ def upsert_review_delivery_job(spark: SparkSession, table_root: str, lines_sourc
 
 
 def predict_ratings_job(spark: SparkSession, cleaned: str, model_path: str, predictions_path: str,
-                        fraction: float = 0.05, grid: Sequence[Mapping[str, int]] = ({},)) -> float | None:
-    """Fit the rating model (the best of ``grid``), save it, write test predictions; returns test accuracy."""
-    model, predicted = rating.predict_ratings(versioned.read_table_or_version(spark, cleaned), fraction, grid=grid)
-    save_model(model, model_path)
-    write_parquet(predicted, predictions_path)
-    return accuracy(spark.read.parquet(predictions_path), "stars", "predicted_stars")
+                        fraction: float = 0.05, grid: Sequence[Mapping[str, int]] = ({},)) -> dict:
+    """Fit the rating model (the best of ``grid``), save it and write test predictions.
+
+    Returns the test accuracy, the winner's parameters and every candidate's validation accuracy. Give a
+    search its own paths, so that it does not replace the fixed classifier's outputs.
+    """
+    fitted = rating.fit_rating_model(versioned.read_table_or_version(spark, cleaned), fraction, grid=grid)
+    save_model(fitted.model, model_path)
+    write_parquet(fitted.predictions(), predictions_path)
+    return {
+        "accuracy": accuracy(spark.read.parquet(predictions_path), "stars", "predicted_stars"),
+        "winner": dict(grid[fitted.winner]),
+        "candidates": [(dict(params), score) for params, score in zip(grid, fitted.scores)],
+    }
 
 
 def score_review_lines_job(spark: SparkSession, lines_source: str, model_path: str, target: str) -> int:
@@ -172,6 +184,57 @@ def preview(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]).limit(n)
 
 
+def sort_reviews_job(spark: SparkSession, cleaned: str, target: str) -> int:
+    """Store the cleaned reviews in numbered order; each file holds one unbroken range of positions."""
+    clean = versioned.read_table_or_version(spark, cleaned)
+    write_parquet(numbered_rows(clean, SORTED_COLUMNS, SORTED_COLUMNS[:-2]), target)
+    return spark.read.parquet(target).count()
+
+
+def clean_businesses_job(spark: SparkSession, source: str, target: str) -> int:
+    """Write the typed business table; returns its rows."""
+    write_parquet(clean_businesses(spark.read.parquet(source)), target)
+    return spark.read.parquet(target).count()
+
+
+def enrich_reviews_job(spark: SparkSession, cleaned: str, businesses: str, reviewers: str, target: str,
+                       files_per_year: int = 16) -> int:
+    """Write the cleaned reviews with their businesses and authors, one folder per year."""
+    clean = versioned.read_table_or_version(spark, cleaned)
+    wide = enrich_reviews(clean, spark.read.parquet(businesses), spark.read.parquet(reviewers))
+    spread = F.pmod(F.xxhash64("review_id", "date"), F.lit(files_per_year))
+    wide.repartition("year", spread).write.mode("overwrite").partitionBy("year").parquet(target)
+    return spark.read.parquet(target).count()
+
+
+def publish_review_versions_job(spark: SparkSession, source: str, lines_source: str, table_root: str, keep: int = 3) -> list[dict]:
+    """Start the versioned table from raw reviews if there is none, merge deliveries month by month, list all changes."""
+    records, _ = parse_review_lines(spark.read.parquet(lines_source))
+    delivered = clean_reviews(records.select("file_name", "line_no", "received_at", *REVIEW_COLUMNS))
+    changes = merge_monthly_deliveries(spark, table_root, clean_reviews(spark.read.parquet(source)), delivered, keep)
+    return [r.asDict() for r in changes.collect()]  # one row per month
+
+
+def forecast_next_month_job(spark: SparkSession, cleaned: str, model_path: str, forecasts_path: str) -> dict:
+    """Forecast the coming month, save the model, write the forecasts; returns the error for the latest known month."""
+    monthly = reusable(monthly_stats(versioned.read_table_or_version(spark, cleaned)))
+    outlook = forecasting.forecast_next_month(monthly)
+    if outlook.model is not None:
+        save_model(outlook.model, model_path)
+    write_parquet(outlook.forecasts, forecasts_path)
+    return {"rows": spark.read.parquet(forecasts_path).count(), "latest_month_rmse": forecasting.latest_month_error(monthly)}
+
+
+def recommend_businesses_job(spark: SparkSession, cleaned: str, businesses: str, model_path: str, target: str) -> dict:
+    """Learn tastes, save the model, write recommendations; returns held-out errors beside those of the mean."""
+    rated = reusable(recommend.ratings(versioned.read_table_or_version(spark, cleaned)))
+    tastes = recommend.learn_tastes(rated)
+    tastes.save(model_path)
+    opened = spark.read.parquet(businesses).where("is_open = 1")
+    write_parquet(recommend.recommend(tastes, rated, opened), target)
+    return recommend.held_out_errors(rated)
+
+
 def profile_job(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> dict[str, int]:
     """Write every profile of a raw review table under ``target``; returns the rows of each."""
     rows = {}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.hashing import unit_hash
 from revlens.ml.metrics import rmse
+from revlens.operators.windows import lag_features
 from revlens.sources.tables import reusable
 
 FEATURES = ("lag_avg1", "lag_cnt1", "year", "month")
@@ -131,3 +132,51 @@ def naive_errors(lagged: DataFrame, seed: int = 42) -> DataFrame:
         F.sqrt(F.avg(F.when(test, F.pow(mean - F.col("avg_rating"), 2)))).alias("rmse_mean"),
     )
     return out
+
+
+@dataclass
+class Outlook:
+    """Forecasts for the month after the latest known one, and the model that made them (none without history)."""
+
+    model: PipelineModel | None
+    forecasts: DataFrame
+
+
+def _month_number(year: str = "year", month: str = "month") -> F.Column:
+    return F.col(year) * 12 + F.col(month) - 1
+
+
+def forecast_next_month(monthly: DataFrame, num_trees: int = 50, max_depth: int = 5, seed: int = 42) -> Outlook:
+    """Forecast every business's rating for the calendar month after the latest one in ``monthly``.
+
+    The forest learns from all business-months with a rating that follow one with a
+    rating. Each business, even one with a single month, then gets a new
+    row: the coming month, with the rating and count of its own latest rated month, however old.
+    """
+    known = reusable(monthly.where("year is not null and month is not null and avg_rating is not null"))
+    history = reusable(rated_months(lag_features(monthly)).select("avg_rating", *FEATURES))
+    latest = F.max(F.struct(_month_number().alias("at"), "avg_rating", "review_count")).alias("last")
+    coming = known.agg(F.max(_month_number()) + 1).scalar()
+    rows = known.groupBy("business_id").agg(latest).select(
+        "business_id", F.floor(coming / 12).cast("int").alias("year"), (coming % 12 + 1).cast("int").alias("month"),
+        F.col("last.avg_rating").alias("lag_avg1"), F.col("last.review_count").alias("lag_cnt1"),
+    )
+    if history.isEmpty():
+        return Outlook(None, rows.withColumn("prediction", F.lit(None).cast("double")).limit(0))
+    model = forecast_pipeline(num_trees, max_depth, seed).fit(history)
+    return Outlook(model, model.transform(rows).select("business_id", "year", "month", "lag_avg1", "lag_cnt1", "prediction"))
+
+
+def latest_month_error(monthly: DataFrame, num_trees: int = 50, max_depth: int = 5, seed: int = 42) -> float | None:
+    """RMSE of forecasting the latest rated month from all months before it; None if no business can be compared."""
+    known = monthly.where("year is not null and month is not null and avg_rating is not null")
+    at = known.agg(F.max(_month_number())).first()[0]
+    outlook = forecast_next_month(monthly.where(_month_number() < F.lit(at)), num_trees, max_depth, seed)
+    actual = known.where(_month_number() == F.lit(at)).select("business_id", "avg_rating")
+    if outlook.model is None:
+        return None
+    # The months before may end long before the latest; it is still the latest that is judged.
+    rows = outlook.forecasts.drop("prediction").withColumns({"year": F.lit(at // 12), "month": F.lit(at % 12 + 1)})
+    judged = outlook.model.transform(rows).withColumnRenamed("business_id", "forecast_id")
+    both = judged.join(actual, F.col("forecast_id").eqNullSafe(F.col("business_id")))
+    return rmse(both, "avg_rating", "prediction")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -22,6 +23,9 @@ from revlens.sources.tables import reusable
 # Characters that split words: everything but ASCII letters, digits and "_".
 NON_WORD = "[^A-Za-z0-9_]"
 
+#: Candidates of the tuned classifier, in order.
+GRID = tuple({"vocab_size": terms, "num_trees": trees} for terms in (1000, 2000) for trees in (20, 50))
+
 
 class OrderedVocabulary(Estimator, HasInputCol, HasOutputCol):
     """Fits a ``CountVectorizerModel`` whose vocabulary has a fixed order.
@@ -120,9 +124,23 @@ def score_candidates(train: DataFrame, grid: Sequence[Mapping[str, int]], seed:
         return list(pool.map(score, grid))
 
 
+@dataclass
+class RatingModel:
+    """A fitted classifier, the labelled sample rows, and each candidate's validation accuracy with the winner's place."""
+
+    model: PipelineModel
+    rows: DataFrame
+    scores: list[float | None]
+    winner: int = 0
+
+    def predictions(self) -> DataFrame:
+        """Predicted stars of the held-out test rows."""
+        return predictions(self.model, self.rows.where(F.col("part") == "test"))
+
+
 def fit_rating_model(clean: DataFrame, fraction: float = 0.05, seed: int = 42,
-                     grid: Sequence[Mapping[str, int]] = ({},)) -> tuple[PipelineModel, DataFrame]:
-    """Fit on the keyed sample's train rows; return the model and the labelled rows.
+                     grid: Sequence[Mapping[str, int]] = ({},)) -> RatingModel:
+    """Fit on the train rows of the keyed sample.
 
     ``grid`` lists candidates as ``rating_pipeline`` parameters. With several,
     the most accurate in ``score_candidates`` is fitted, the earlier on a tie;
@@ -130,19 +148,10 @@ def fit_rating_model(clean: DataFrame, fraction: float = 0.05, seed: int = 42,
     """
     rows = reusable(rating_rows(clean, fraction, seed).select("review_id", "text", "stars", "part"))
     train = rows.where(F.col("part") == "train")
-    best = grid[0]
-    if len(grid) > 1:
-        scores = [-1.0 if s is None else s for s in score_candidates(train, grid, seed)]
-        best = grid[scores.index(max(scores))]
-    return rating_pipeline(seed=seed, **best).fit(train), rows
-
-
-def predict_ratings(clean: DataFrame, fraction: float = 0.05, seed: int = 42,
-                    grid: Sequence[Mapping[str, int]] = ({},)) -> tuple[PipelineModel, DataFrame]:
-    """The fitted model and its predictions for the held-out test rows."""
-    model, rows = fit_rating_model(clean, fraction, seed, grid)
-    test = rows.where(F.col("part") == "test")
-    return model, predictions(model, test)
+    scores = score_candidates(train, grid, seed) if len(grid) > 1 else [None]
+    known = [-1.0 if s is None else s for s in scores]
+    winner = known.index(max(known))
+    return RatingModel(rating_pipeline(seed=seed, **grid[winner]).fit(train), rows, scores, winner)
 
 
 def majority_baseline(clean: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:

@@ -277,3 +277,19 @@ def business_review_growth(clean: DataFrame) -> DataFrame:
         "business_id", "year", "reviews", "prev_year_reviews",
         (F.col("reviews") - F.col("prev_year_reviews")).alias("change"),
     )
+
+
+def reviewer_rating_drift(clean: DataFrame, min_reviews: int = 10) -> DataFrame:
+    """How the stars of each reviewer with ``min_reviews`` or more dated reviews change per year of 365.25 days.
+
+    The slope of the least-squares line, from sums of deviations that tasks merge, so a prolific
+    reviewer is never gathered and dates far from any origin lose no precision.
+    """
+    time = review_time("date")
+    seconds = F.unix_date(F.to_date(time)) * 86_400.0 + F.hour(time) * 3600 + F.minute(time) * 60 + F.second(time)
+    dated = clean.select("user_id", "stars", seconds.alias("at")).dropna()
+    slopes = dated.groupBy("user_id").agg(
+        F.count("*").alias("reviews"), (F.regr_slope("stars", "at") * (365.25 * 86_400)).alias("stars_per_year"),
+        (F.min("at") < F.max("at")).alias("spread"),
+    )
+    return slopes.where((F.col("reviews") >= min_reviews) & F.col("spread")).drop("spread")

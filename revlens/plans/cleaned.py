@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import aggregates, dedup, sketches, windows
+from revlens.operators import aggregates, dedup, enrichment, sketches, windows
 from revlens.operators.cleaning import clean_reviews as clean_raw_reviews
-from revlens.operators.ranking import top_k
+from revlens.operators.ranking import numbered_rows, top_k
 from revlens.operators.sampling import sample_rows as keyed_sample
 from revlens.operators.sampling import split_column
 from revlens.plans import inputs
 from revlens.plans.sql_fragments import WS, clean_reviews_cte, review_time, unit_hash
-from revlens.schema import CLEAN_COLUMNS
+from revlens.schema import CLEAN_COLUMNS, SORTED_COLUMNS
 
 CLEAN = f"WITH {clean_reviews_cte()}\n"
 
@@ -399,3 +399,39 @@ yearly AS (
 SELECT a.business_id, a.year, a.reviews, coalesce(b.reviews, 0) AS prev_year_reviews,
        a.reviews - coalesce(b.reviews, 0) AS change
 FROM yearly a LEFT JOIN yearly b ON b.business_id IS NOT DISTINCT FROM a.business_id AND b.year = a.year - 1"""
+
+
+def sort_cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cleaned reviews in one numbered order by business and date."""
+    return numbered_rows(inputs.cleaned_reviews(spark, data_dir), SORTED_COLUMNS, SORTED_COLUMNS[:-2])
+
+
+SORT_CLEANED_REVIEWS_SQL = CLEAN + (
+    "SELECT row_number() OVER (ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in SORTED_COLUMNS)
+    + f") AS position, {', '.join(CLEAN_COLUMNS)} FROM clean"
+)
+
+
+def enrich_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned review with its year, business and author."""
+    return enrichment.enrich_reviews(
+        inputs.cleaned_reviews(spark, data_dir), inputs.businesses(spark, data_dir), inputs.reviewers(spark, data_dir)
+    )
+
+
+ENRICH_REVIEWS_SQL = CLEAN + f"""
+SELECT {', '.join(f'c.{c}' for c in CLEAN_COLUMNS)}, CAST(year({review_time('c.date')}) AS INTEGER) AS year,
+       b.name AS business_name, b.city, b.state, b.is_open, b.categories, r.since AS reviewer_since, r.fans AS reviewer_fans
+FROM clean c LEFT JOIN businesses b ON b.business_id = c.business_id LEFT JOIN reviewers r ON r.user_id = c.user_id"""
+
+
+def reviewer_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stars of reviewers with ten or more reviews change per year."""
+    return aggregates.reviewer_rating_drift(inputs.cleaned_reviews(spark, data_dir))
+
+
+REVIEWER_RATING_DRIFT_SQL = CLEAN + f"""
+SELECT user_id, count(*) AS reviews, regr_slope(stars, epoch(ts) - 1262304000) * 365.25 * 86400 AS stars_per_year
+FROM (SELECT user_id, stars, {review_time('date')} AS ts FROM clean)
+WHERE user_id IS NOT NULL AND stars IS NOT NULL AND ts IS NOT NULL
+GROUP BY user_id HAVING count(*) >= 10 AND min(ts) < max(ts)"""

@@ -15,6 +15,8 @@ from revlens.plans.sql_fragments import review_time as review_time_sql
 from revlens.schema import CLEAN_COLUMNS, REVIEW_COLUMNS
 from revlens.sources.json_lines import parse_review_lines as parse_lines
 from revlens.sources.landing import file_manifest
+from revlens.sources.monthly_versions import merge_monthly_deliveries
+from revlens.sources.tables import new_path
 
 LATE_DELAY_DAYS = 30
 
@@ -110,6 +112,12 @@ SELECT {', '.join(CLEAN_COLUMNS)} FROM winners"""
 )
 
 
+def publish_review_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month of deliveries changes in a new versioned table of the cleaned reviews."""
+    delivered = cleaned_delivery(spark, data_dir, keep_received=True)
+    return merge_monthly_deliveries(spark, new_path(spark, "reviews"), inputs.cleaned_reviews(spark, data_dir), delivered)
+
+
 def late_lines(events: DataFrame, delay_days: int = LATE_DELAY_DAYS) -> DataFrame:
     """Lines whose event time is older than the watermark of their file's arrival.
 

@@ -9,20 +9,25 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.ml import forecast, rating, segments
+from revlens.ml import forecast, rating, recommend, segments
+from revlens.operators.aggregates import monthly_stats
 from revlens.plans import inputs
 from revlens.plans.cleaned import CLEAN, LAGGED_CTE, MONTHLY_STATS_CTE, lag_feature_table
 from revlens.plans.deliveries import cleaned_delivery
 from revlens.plans.sql_fragments import unit_hash
-from revlens.sources.tables import new_path
+from revlens.sources.tables import new_path, reusable
 
 RATING_FRACTION = 0.05
 
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted stars for the held-out rows of a keyed 5% sample of cleaned reviews."""
-    _, predicted = rating.predict_ratings(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION)
-    return predicted
+    return rating.fit_rating_model(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION).predictions()
+
+
+def predict_ratings_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same predictions by the vocabulary size and number of trees that validate best."""
+    return rating.fit_rating_model(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION, grid=rating.GRID).predictions()
 
 
 def majority_class_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def score_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The rating model is fitted on the cleaned review table as in
     ``predict_ratings``, saved, and loaded again to score every kept delivery line.
     """
-    fitted, _ = rating.fit_rating_model(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION)
+    fitted = rating.fit_rating_model(inputs.cleaned_reviews(spark, data_dir), RATING_FRACTION).model
     path = new_path(spark, "rating-model")
     fitted.write().save(path)
     model = PipelineModel.load(path)
@@ -123,3 +128,14 @@ SELECT count(*) FILTER (WHERE part = 'train') AS train_rows, count(*) FILTER (WH
          AS rmse_mean
 FROM parts"""
 )
+
+
+def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every business's forecast rating for the month after the latest known one."""
+    return forecast.forecast_next_month(monthly_stats(inputs.cleaned_reviews(spark, data_dir))).forecasts
+
+
+def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten open businesses that each reviewer has not rated and would probably like best."""
+    rated = reusable(recommend.ratings(inputs.cleaned_reviews(spark, data_dir)))
+    return recommend.recommend(recommend.learn_tastes(rated), rated, inputs.businesses(spark, data_dir).where("is_open = 1"))

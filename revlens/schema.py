@@ -63,3 +63,6 @@ REVIEW_LINE_SCHEMA = T.StructType(
 )
 
 LINE_KEY = ("file_name", "line_no")
+
+#: The order in which cleaned reviews are stored: each business's history together, long texts last.
+SORTED_COLUMNS = ("business_id", "date", "review_id", "user_id", "stars", "useful", "funny", "cool", "text", "review_length")

@@ -8,16 +8,14 @@ from pyspark.sql import functions as F
 from revlens.schema import RAW_REVIEW_SCHEMA, REVIEW_COLUMNS
 
 _FIELD_TYPES = {f.name: f.dataType.simpleString() for f in RAW_REVIEW_SCHEMA.fields}
+_OBJECT = "struct<" + ", ".join(f"{name}: variant" for name in _FIELD_TYPES) + ">"
+# Strict JSON: no single quotes, bare names or NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false", "allowNonNumericNumbers": "false"}
 
 
-def _field(parsed: F.Column, name: str) -> F.Column:
-    """One field of a parsed variant object; a wrong JSON type gives null."""
-    return F.try_variant_get(parsed, f"$.{name}", _FIELD_TYPES[name])
-
-
-def _typed_field(parsed: F.Column, name: str) -> F.Column:
-    kind = F.schema_of_variant(F.variant_get(parsed, f"$.{name}", "variant"))
-    value = _field(parsed, name)
+def _typed_field(value: F.Column, name: str) -> F.Column:
+    """One field of a parsed object; a wrong JSON type gives null."""
+    kind = F.schema_of_variant(value)
     wanted = _FIELD_TYPES[name]
     if wanted == "string":
         ok = kind == F.lit("STRING")
@@ -25,7 +23,7 @@ def _typed_field(parsed: F.Column, name: str) -> F.Column:
         ok = kind.isin("BIGINT", "DOUBLE", "DECIMAL", "FLOAT") | kind.startswith("DECIMAL")
     else:
         ok = kind == F.lit("BIGINT")
-    return F.when(ok, value)
+    return F.when(ok, F.try_variant_get(value, "$", wanted))
 
 
 def parse_review_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -36,25 +34,21 @@ def parse_review_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFr
     double for stars and bigints for votes. A missing field, a JSON null or a
     value of another JSON type (a string for a number, a fraction for an
     integer, an object for a string) gives null for that field only. Extra
-    fields are ignored. Lines that are not exactly one JSON object (empty,
-    truncated, ``null``, an array, trailing characters) are returned as rejects
-    with their other columns and the raw line. So are objects that repeat a
-    key, as it is unclear which value holds.
+    fields are ignored. Of a key that an object repeats, the last value holds. Lines that are not
+    exactly one JSON object (empty, truncated, ``null``, an array, trailing characters) are
+    returned as rejects with their other columns and the raw line.
     """
     # The parser stops after the first value. Closed by either kind of bracket,
-    # a line parses only if nothing follows its object.
-    inside = F.try_parse_json(F.concat(F.lit('{"v":'), F.col(line_col), F.lit("}")))
-    alone = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit("]"))).isNotNull()
-    parsed = lines.withColumn("__doc", F.when(alone, F.try_variant_get(inside, "$.v", "variant")))
-    parsed = parsed.withColumn(
-        "__object",
-        F.coalesce(F.schema_of_variant(F.col("__doc")).startswith("OBJECT"), F.lit(False)),
-    )
+    # a line parses to one object only if nothing follows it.
+    line = F.col(line_col)
+    inside = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), f"struct<v: {_OBJECT}>", _STRICT)["v"]
+    alone = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<{_OBJECT}>", _STRICT)) == 1
+    parsed = lines.withColumn("__doc", F.when(alone, inside))
     keep = [c for c in lines.columns if c != line_col]
-    records = parsed.where(F.col("__object")).select(
-        *keep, *[_typed_field(F.col("__doc"), name).alias(name) for name in REVIEW_COLUMNS]
+    records = parsed.where(F.col("__doc").isNotNull()).select(
+        *keep, *[_typed_field(F.col("__doc")[name], name).alias(name) for name in REVIEW_COLUMNS]
     )
-    rejects = parsed.where(~F.col("__object")).select(*keep, F.col(line_col))
+    rejects = parsed.where(F.col("__doc").isNull()).select(*keep, F.col(line_col))
     return records, rejects
 
 

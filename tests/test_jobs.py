@@ -85,7 +85,7 @@ def test_rating_model_saves_and_reloads(spark, scratch):
     jobs.clean_reviews_job(spark, source, cleaned, n_files=4)
     model_path = os.path.join(scratch, "model")
     out = os.path.join(scratch, "predictions")
-    acc = jobs.predict_ratings_job(spark, cleaned, model_path, out, fraction=0.2)
+    acc = jobs.predict_ratings_job(spark, cleaned, model_path, out, fraction=0.2)["accuracy"]
     assert acc is not None and 0 <= acc <= 1
     saved = spark.read.parquet(out)
     reloaded = PipelineModel.load(model_path)

@@ -30,7 +30,8 @@ def test_rating_search_picks_the_better_candidate(spark):
     rows = [(f"r{i}", f"place place {words[s]}", s) for i in range(400) for s in [1 if i % 2 else 5]]
     clean = spark.createDataFrame(rows, "review_id string, text string, stars int")
     grid = [{"vocab_size": 1, "num_trees": 2}, {"vocab_size": 10, "num_trees": 2}]
-    model, labelled = rating.fit_rating_model(clean, 1.0, grid=grid)
+    fitted = rating.fit_rating_model(clean, 1.0, grid=grid)
+    model, labelled = fitted.model, fitted.rows
     assert set(model.stages[2].vocabulary) == {"place", "awful", "great"}
     scores = rating.score_candidates(labelled.where("part = 'train'"), grid)
     assert scores[0] < 0.8 and scores[1] == 1.0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import cleaned, deliveries, models, profiles, text
+from revlens.plans import businesses, cleaned, deliveries, models, profiles, text
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -46,6 +46,12 @@ CASES = {
     "reviewer_tenure_activity": (cleaned.reviewer_tenure_activity, cleaned.REVIEWER_TENURE_ACTIVITY_SQL),
     "wifi_ratings": (cleaned.wifi_ratings, cleaned.WIFI_RATINGS_SQL),
     "business_review_growth": (cleaned.business_review_growth, cleaned.BUSINESS_REVIEW_GROWTH_SQL),
+    "sort_cleaned_reviews": (cleaned.sort_cleaned_reviews, cleaned.SORT_CLEANED_REVIEWS_SQL),
+    "enrich_reviews": (cleaned.enrich_reviews, cleaned.ENRICH_REVIEWS_SQL),
+    "reviewer_rating_drift": (cleaned.reviewer_rating_drift, cleaned.REVIEWER_RATING_DRIFT_SQL),
+    "clean_businesses": (businesses.clean_businesses, businesses.CLEAN_BUSINESSES_SQL),
+    "outdoor_seating_ratings": (businesses.outdoor_seating_ratings, businesses.OUTDOOR_SEATING_RATINGS_SQL),
+    "nearby_competitors": (businesses.nearby_competitors, businesses.NEARBY_COMPETITORS_SQL),
     "tokenize_reviews": (text.tokenize_reviews, text.TOKENIZE_REVIEWS_SQL),
     "review_vocabulary": (text.review_vocabulary, text.REVIEW_VOCABULARY_SQL),
     "review_term_counts": (text.review_term_counts, text.REVIEW_TERM_COUNTS_SQL),
