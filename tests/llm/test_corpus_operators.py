@@ -49,10 +49,9 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
     from tokenizers import Tokenizer
 
     rng = random.Random(1)
-    pieces = ["a", "B", "é", " ", "  ", "\n", "\t", " the", "|", " |", ".", ",", "'s", "23", "日本", "<|endoftext|>", "İ", "ſ", "\r", "\xa0"]
+    pieces = ["a", "B", "é", " ", "  ", "\n", "\t", " the", "|", " |", ".", ",", "'s", "23", "日本", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "É", "ñandú", "µ", "İ", "ſ", "\r", "\xa0"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(25))) for _ in range(4000)]
     plain = Tokenizer.from_file(tokenizer_path(name))
-    plain.encode_special_tokens = True
     expected = [array("I", x.ids).tobytes() for x in plain.encode_batch(texts, add_special_tokens=False)]
     assert TokenEncoder(tokenizer_path(name)).encode(texts) == expected
 
