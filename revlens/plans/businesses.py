@@ -1,14 +1,16 @@
-"""Queries over the business table and its reviews."""
+"""Queries over the business table, its reviews and people's verdicts on web addresses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import businesses as business
+from revlens.operators import url_labels as labels
 from revlens.operators.aggregates import DAYS
 from revlens.plans import inputs
 from revlens.plans.cleaned import CLEAN
 from revlens.plans.sql_fragments import WS
+from revlens.sources.tables import read_table
 
 
 def _stripped(value: str) -> str:
@@ -72,3 +74,18 @@ FROM opened a LEFT JOIN opened b
   ON a.business_id <> b.business_id AND a.placed AND b.placed AND list_has_any(a.kinds, b.kinds)
   AND 2 * 6371.0 * asin(sqrt(least(1, sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) <= 2
 GROUP BY a.business_id"""
+
+
+def url_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label per page address from people's verdicts."""
+    return labels.url_labels(read_table(spark, data_dir, "url_verdicts"))
+
+
+URL_LABELS_SQL = f"""
+SELECT page_url, first(verdict ORDER BY judged_at DESC NULLS LAST, verdict DESC) AS label, count(*) AS verdicts,
+       count(DISTINCT verdict) > 1 AS disputed
+FROM (SELECT lower(regexp_extract(page, '^((?s:.*?)://[^/?]*)', 1)) || substr(page, length(regexp_extract(page, '^((?s:.*?)://[^/?]*)', 1)) + 1) AS page_url,
+             verdict, judged_at
+      FROM (SELECT {_stripped("regexp_replace(url, '#(?s:.*)$', '')")} AS page, lower({_stripped('verdict')}) AS verdict, judged_at FROM url_verdicts))
+WHERE verdict IN ('allow', 'block') AND page_url <> ''
+GROUP BY page_url"""

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
-TABLES = ("reviews", "review_lines", "businesses", "reviewers")
+TABLES = ("reviews", "review_lines", "businesses", "reviewers", "url_verdicts")
 
 
 def data_dir(name: str) -> str:

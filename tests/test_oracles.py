@@ -52,6 +52,7 @@ CASES = {
     "clean_businesses": (businesses.clean_businesses, businesses.CLEAN_BUSINESSES_SQL),
     "outdoor_seating_ratings": (businesses.outdoor_seating_ratings, businesses.OUTDOOR_SEATING_RATINGS_SQL),
     "nearby_competitors": (businesses.nearby_competitors, businesses.NEARBY_COMPETITORS_SQL),
+    "url_labels": (businesses.url_labels, businesses.URL_LABELS_SQL),
     "tokenize_reviews": (text.tokenize_reviews, text.TOKENIZE_REVIEWS_SQL),
     "review_vocabulary": (text.review_vocabulary, text.REVIEW_VOCABULARY_SQL),
     "review_term_counts": (text.review_term_counts, text.REVIEW_TERM_COUNTS_SQL),
