@@ -6,8 +6,10 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +45,8 @@ _TOKEN = re.compile(
     r"|</?[a-z!?][^>]*>",
     re.S | re.I,
 )
+#: First words of names that tell of such a part elsewhere, as in ``has-sidebar`` or ``no-comments``.
+ABOUT_OTHERS = frozenset("has have no not with without is hide show".split())
 _NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
@@ -60,11 +64,25 @@ class Node:
     def children(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
+    @cached_property
+    def shape(self) -> int:
+        """Equal for blocks with equal labels that hold equal blocks."""
+        return hash((self.tag, self.names, *[c.shape for c in self.children]))
+
     def text(self) -> str:
         """All text in this block but not in inner ones."""
         return " ".join(p for p in self.parts if isinstance(p, str))
 
 
+def names_aside(names: list[str]) -> bool:
+    """Whether a whole class, id or role names a part without article text: by its last word, as in ``site-footer``."""
+    for name in names:
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if words and (words[-1] in ASIDE_NAMES or words[0] in ASIDE_NAMES) and words[0] not in ABOUT_OTHERS:
+            return True
+    return False
+
+
 def _clean(pieces: list[str]) -> str:
     return " ".join(unescape("".join(pieces)).split())
 
@@ -100,9 +118,12 @@ def parse(html: str) -> Node:
         words = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower() if "=" in attributes else ""
         names = frozenset(re.split(r"[^a-z]+", words)) - {""}
         in_article = any(n.tag in ("article", "main") for n in path)
+        if tag in ("article", "main") and not in_article:
+            for outer in path:  # what holds the article is no aside, whatever its name
+                outer.is_aside = outer.is_aside and outer.tag in ASIDE
         is_aside = (
             tag in ASIDE or tag == "header" and not in_article or bool(_HIDDEN.search(attributes))
-            or bool(names & ASIDE_NAMES) and tag not in ("html", "body", "main")
+            or names_aside(words.split()) and tag not in ("html", "body", "main")
         )
         node = Node(tag, names, is_aside)
         path[-1].parts.append(node)
@@ -133,28 +154,47 @@ def content_root(page: Node) -> list[Node]:
 def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
     """Simple tree matching: the largest set of node pairs that keeps labels, order and ancestry.
 
-    Equal labels at both ends of two child lists are paired first.
+    Blocks of one shape at both ends of two child lists are paired first. For the rest, a
+    table is filled row by row, of which only the way back is kept, two bits a
+    cell. Blocks of one shape are compared with others once.
     """
     if a.tag != b.tag or a.names != b.names:
         return []
     pairs = [(a, b)]
     x, y = a.children, b.children
     start = 0
-    while start < min(len(x), len(y)) and (found := align(x[start], y[start])):
-        pairs += found
+    while start < min(len(x), len(y)) and x[start].shape == y[start].shape:
+        pairs += align(x[start], y[start])
         start += 1
     x, y = x[start:], y[start:]
-    while x and y and (found := align(x[-1], y[-1])):
-        pairs += found
-        x.pop(), y.pop()
+    while x and y and x[-1].shape == y[-1].shape:
+        pairs += align(x.pop(), y.pop())
     if not (x and y):
         return pairs
-    best: list[list[list]] = [[[] for _ in range(len(y) + 1)] for _ in range(len(x) + 1)]
-    for i, p in enumerate(x):
-        for j, q in enumerate(y):
-            both = best[i][j] + align(p, q)
-            best[i + 1][j + 1] = max(both, best[i][j + 1], best[i + 1][j], key=len)
-    return pairs + best[-1][-1]
+    columns = {q.shape: q for q in y}
+    places = np.searchsorted(sorted(columns), [q.shape for q in y])
+    gains = {
+        p.shape: np.array([len(align(p, columns[s])) for s in sorted(columns)])[places] for p in {p.shape: p for p in x}.values()
+    }
+    best = np.zeros(len(y) + 1, np.int64)
+    upwards, leftwards = [], []
+    for p in x:
+        gain = gains[p.shape]
+        row = np.maximum.accumulate(np.maximum(best, np.append(0, np.where(gain, best[:-1] + gain, 0))))
+        upwards.append(np.packbits(row == best))
+        leftwards.append(np.packbits(np.append(False, row[1:] == row[:-1])))
+        best = row
+    i, j = len(x), len(y)
+    while i and j:
+        byte, bit = j >> 3, 7 - (j & 7)
+        if upwards[i - 1][byte] >> bit & 1:
+            i -= 1
+        elif leftwards[i - 1][byte] >> bit & 1:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs += align(x[i], y[j])
+    return pairs
 
 
 def template_nodes(pages: list[Node]) -> set[int]:

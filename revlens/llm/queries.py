@@ -18,6 +18,7 @@ from revlens.llm.token_store import read_tokens, write_tokens
 from revlens.llm.toxicity import learn_toxicity, toxicity_of
 from revlens.llm.url_filter import judge_urls
 from revlens.llm.vocabulary import tokenizer_path
+from revlens.operators.url_labels import url_labels
 from revlens.sources.tables import new_path, read_table
 
 #: Rules of the page filter: a host with all its subdomains, and the start of a path.
@@ -31,8 +32,9 @@ URL_RULES = {
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which pages the url rules, and the path templates learned from them, allow."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Which pages the url rules allow, and path templates learned from these and from people's verdicts."""
+    labels = url_labels(read_table(spark, data_dir, "url_verdicts"))
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, labels)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

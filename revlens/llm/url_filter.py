@@ -1,8 +1,8 @@
-"""URL verdicts from rules, and from path templates learned from them."""
+"""URL verdicts from rules, and from path templates learned from labelled urls."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 import pandas as pd
@@ -15,12 +15,16 @@ from revlens.sources.tables import reusable
 DEPTH = 3
 #: A segment stays as it is if it has this share of its branch, and so many pages.
 KEPT_SHARE, KEPT_PAGES = 0.05, 3
-#: Purity above which a template is rejected, and the neutral labels added to each.
+#: Purity from which a template is rejected, and the neutral labels added to each.
 REJECTED_PURITY, PRIOR_LABELS, PRIOR_PURITY = 0.8, 2.0, 0.5
 #: Share of a template's pages that must have labels before it is rejected.
-LEAST_COVERED = 0.2
+LEAST_COVERED = 0.05
+#: Branches with labels from which a section speaks for those without.
+LEAST_VARIED = 3
 #: Chi-squared value, at two degrees of freedom, from which two branches differ (5 %).
 DIFFERENT = 5.99
+#: Tasks over which the pages of one template may spread.
+LANES = 32
 
 _MERGED = "host string, template string, merged string, purity double, covered double"
 
@@ -47,28 +51,31 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
 
 
 def with_templates(urls: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """Add the ``template`` of each (``host``, ``path``, ``rule``) in its host's tree.
+    """Add the ``template`` of each (``host``, ``path``, ``rule``, ``ruled``) in its host's tree.
 
-    Level by level, a segment stays if it is frequent among the pages of its
+    Segments are compared in one form: without percent codes, in lower case, and empty ones
+    left out. Level by level, a segment stays if it is frequent among the pages of its
     branch; others, and all with a digit, become ``*``. Where only some pages of
-    a branch have a rule, their segments stay apart from ``*``, however rare, and
-    are named as in the rule.
+    a branch have a label in ``ruled``, their segments without digits stay apart from ``*``, however rare, and
+    are named as in the rule, if there is one.
     """
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    plain = F.transform(F.split("path", "/"), lambda s: F.lower(F.coalesce(F.try_url_decode(s), s)))
+    segments = F.filter(plain, lambda s: s != "")
     placed = urls.withColumn("segments", segments).withColumn("template", F.lit(""))
     deepest = placed.agg(F.max(F.size("segments"))).first()[0] or 0
     for level in range(min(depth, deepest)):
         placed = placed.withColumn("segment", F.get("segments", F.lit(level)))
         branch = ["host", "template"]
         sizes = placed.where("segment IS NOT NULL").groupBy(*branch, "segment").agg(
-            F.count("*").alias("n"), F.count("rule").alias("ruled_n"), F.max("rule").alias("rule")
+            F.count("*").alias("n"), F.count("ruled").alias("ruled_n"), F.max("rule").alias("rule")
         )
         totals = sizes.groupBy(*branch).agg(F.sum("n").alias("total"), F.sum("ruled_n").alias("ruled_total"))
         is_frequent = (F.col("n") >= KEPT_PAGES) & (F.col("n") >= KEPT_SHARE * F.col("total"))
-        is_apart = (F.col("ruled_n") > 0) & (F.col("ruled_total") < F.col("total"))
+        has_digit = F.col("segment").rlike("[0-9]")
+        is_apart = (F.col("ruled_n") > 0) & (F.col("ruled_total") < F.col("total")) & ~has_digit
         in_rule = F.get(F.filter(F.split(F.regexp_replace("rule", "^[^/]*", ""), "/"), lambda s: s != ""), F.lit(level))
         is_whole = (F.col("ruled_n") < F.col("n")) | in_rule.isNull() | (in_rule == F.col("segment"))
-        name = F.when(is_frequent & ~F.col("segment").rlike("[0-9]") | is_apart & is_whole, F.col("segment"))
+        name = F.when(is_frequent & ~has_digit | is_apart & is_whole, F.col("segment"))
         name = name.when(is_apart, F.concat(in_rule, F.lit("*")))
         known = sizes.join(totals, branch).select(*branch, "segment", name.alias("name")).where("name IS NOT NULL")
         placed = placed.join(known, [*branch, "segment"], "left")
@@ -98,7 +105,9 @@ def merge_branches(templates: pd.DataFrame) -> pd.DataFrame:
     """Merge the similar branches of one host and judge each merged template.
 
     From the deepest level up, templates that are alike but for one segment are
-    merged, most frequent first, unless their labels differ. A host has at most
+    merged, most frequent first, unless their labels differ. Purity is smoothed towards
+    that of the section, the first segment, if labels are found in several of its branches. So a
+    template with few labels is judged like its section, but not like other sections. A host has at most
     ``(1 / KEPT_SHARE + 1) ** DEPTH`` templates, and some for each rule.
     """
     names = templates["template"].tolist()
@@ -123,36 +132,51 @@ def merge_branches(templates: pd.DataFrame) -> pd.DataFrame:
                 else:
                     clusters.append(([segments], list(mixes[segments])))
             for members, mix in clusters:
-                name = (*before, "|".join(sorted(s[level] for s in members)), *after)
+                # Named after the most frequent member and the number of others.
+                others = f"|{len(members) - 1}" if len(members) > 1 else ""
+                name = (*before, members[0][level] + others, *after)
                 moved.update(dict.fromkeys(members, name))
                 for segments in members:
                     del mixes[segments]
                 mixes[name] = mix
         merged = {t: moved.get(s, s) for t, s in merged.items()}
+    labelled = templates[templates["allowed"] + templates["blocked"] > 0]["template"]
+    varied = Counter(merged[t][:1] for t in labelled)
+    sections = defaultdict(lambda: [0, 0, 0])
+    for segments, mix in mixes.items():
+        sections[segments[:1]] = [x + y for x, y in zip(sections[segments[:1]], mix)]
+
+    def judged(mix: Sequence[int], usual: float) -> tuple[float, float]:
+        n = mix[0] + mix[1]
+        return (mix[1] + PRIOR_LABELS * usual) / (n + PRIOR_LABELS), n / max(1, sum(mix))
+
     rows = []
     for t in names:
-        allowed, blocked, unlabelled = mixes[merged[t]]
-        purity = (blocked + PRIOR_LABELS * PRIOR_PURITY) / (allowed + blocked + PRIOR_LABELS)
-        covered = (allowed + blocked) / (allowed + blocked + unlabelled)
-        rows.append((templates["host"].iloc[0], t, "/" + "/".join(merged[t]), purity, covered))
+        section = merged[t][:1]
+        whole = judged(sections[section], PRIOR_PURITY) if varied[section] >= LEAST_VARIED else (PRIOR_PURITY, 0.0)
+        own = judged(mixes[merged[t]], whole[0])
+        rows.append((templates["host"].iloc[0], t, "/" + "/".join(merged[t]), own[0], max(own[1], whole[1])))
     return pd.DataFrame(rows, columns=["host", "template", "merged", "purity", "covered"])
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], labels: DataFrame | None = None) -> DataFrame:
     """Allow or block each of (``page_id``, ``url``).
 
     ``rules`` map ``host/path`` to ``allow`` or ``block``; the longest that fits
-    decides. Its urls are also the labelled examples of the path templates of
-    their host: a template is rejected if the smoothed share of blocked ones
-    among its labelled urls exceeds ``REJECTED_PURITY``, and if these are at least
+    decides. Its urls, and those of ``labels`` (``page_url``, ``label``), are the examples from
+    which the path templates of their host learn: a template is rejected if the smoothed share of
+    blocked ones among its labelled urls reaches ``REJECTED_PURITY``, and if these are at least
     ``LEAST_COVERED`` of its urls. Urls without a rule get
     their template's verdict, and are allowed where there is too little to go by. Returns ``page_id``,
     ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
     """
+    urls = pages.select("page_id", "url", F.lit(None).cast("string").alias("label"), F.lit(True).alias("is_page"))
+    if labels is not None:
+        urls = urls.unionByName(labels.select(F.lit(None).alias("page_id"), F.col("page_url").alias("url"), "label", F.lit(False).alias("is_page")))
     rule = matching_rule(F.col("host"), F.col("path"), list(rules))
-    ruled = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
-    urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    urls = urls.withColumn("rule", rule).withColumn("ruled", ruled)
+    by_rule = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")]
+    urls = urls.select("page_id", "is_page", "label", url_host("url").alias("host"), url_path("url").alias("path"))
+    urls = urls.withColumn("rule", rule).withColumn("ruled", F.coalesce(by_rule, "label"))
     placed = reusable(with_templates(reusable(urls)))
     templates = placed.groupBy("host", "template").agg(
         F.count_if(F.col("ruled") == "allow").alias("allowed"),
@@ -160,9 +184,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
         F.count_if(F.col("ruled").isNull()).alias("unlabelled"),
     )
     judged = templates.groupBy("host").applyInPandas(merge_branches, _MERGED)
-    is_rejected = (F.col("purity") > REJECTED_PURITY) & (F.col("covered") >= LEAST_COVERED)
+    is_rejected = (F.col("purity") >= REJECTED_PURITY) & (F.col("covered") >= LEAST_COVERED)
     learned = F.when(is_rejected, "block").otherwise("allow")
-    return placed.join(judged, ["host", "template"]).select(
+    # There are far fewer templates than pages: each is repeated, so that the pages of a large one spread over tasks.
+    judged = judged.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    lane = F.pmod(F.hash("page_id", "path"), F.lit(LANES)).alias("lane")
+    return placed.where("is_page").select("*", lane).join(judged, ["host", "template", "lane"]).select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict"),
         F.col("merged").alias("template"), "purity",
     )

@@ -8,6 +8,7 @@ import zlib
 from array import array
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -316,7 +317,39 @@ def test_varying_slots_are_the_text(spark):
 def test_simple_tree_matching():
     a = extraction.parse("<div><p>1</p><ul><li>x</li></ul><p>2</p></div>")
     b = extraction.parse("<div><h1>0</h1><p>1</p><ul><li>x</li><li>y</li></ul></div>")
-    assert [x.tag for x, _ in extraction.align(a, b)] == ["page", "div", "p", "ul", "li"]
+    assert sorted(x.tag for x, _ in extraction.align(a, b)) == ["div", "li", "p", "page", "ul"]
+
+
+def test_tree_matching_is_the_largest():
+    """Against trying all ways to pair the children of small trees."""
+    rng = random.Random(8)
+
+    def tree(depth):
+        inner = "".join(tree(depth - 1) for _ in range(rng.randrange(4))) if depth else ""
+        tag = rng.choice(["div", "ul", "table"])
+        return f"<{tag}>{inner}</{tag}>"
+
+    def size(a, b):
+        if a.tag != b.tag:
+            return 0
+
+        def pairs(x, y):
+            if not (x and y):
+                return 0
+            return max(pairs(x[1:], y), pairs(x, y[1:]), size(x[0], y[0]) and size(x[0], y[0]) + pairs(x[1:], y[1:]))
+
+        return 1 + pairs(a.children, b.children)
+
+    for _ in range(150):
+        a, b = extraction.parse(tree(3)), extraction.parse(tree(3))
+        assert len(extraction.align(a, b)) == size(a, b)
+
+
+def test_names_that_hold_or_describe_an_article_drop_nothing(spark):
+    pages = ['<div class="layout has-sidebar"><article><p>text</p></article></div>', '<article class="post no-comments"><p>text</p></article>',
+             '<div class="sidebar-layout"><div class="site-footer">x</div><article><p>text</p></article></div>']
+    rows = spark.createDataFrame([(i, f"http://h{i}.org/", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in extraction.extract_pages(rows).collect()] == ["text"] * 3
 
 
 def test_rules_and_templates_judge_urls(spark):
@@ -350,6 +383,22 @@ def test_rare_blocked_sections_leave_others_allowed(spark):
     assert {found[i].template for i in blocked if "ads.net" in urls[i]} == {"/de/ad-*"}
 
 
+def test_labels_decide_pages_without_a_rule(spark):
+    urls = [f"http://a.org/{s}/{i}" for s in ("Shop", "%73hop", "/shop", "news", "about") for i in range(20)]
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, label string")
+    labels = [(f"http://a.org/shop/old{i}", "block") for i in range(30)] + [(f"http://a.org/news/old{i}", "allow") for i in range(30)]
+    found = url_filter.judge_urls(pages, {"com/": "allow"}, spark.createDataFrame(labels, "page_url string, label string"))
+    verdicts = {r.page_id: r.verdict for r in found.collect()}
+    assert [verdicts[i] for i in range(100)] == ["block"] * 60 + ["allow"] * 40
+
+
+def test_template_names_stay_short():
+    names = [f"/s{i}/x" for i in range(3000)]
+    templates = pd.DataFrame({"host": "h", "template": names, "allowed": 0, "blocked": 0, "unlabelled": 1})
+    merged = url_filter.merge_branches(templates)
+    assert merged["merged"].str.len().max() < 20 and merged["merged"].nunique() == 1
+
+
 def test_checksums_agree(spark):
     [row] = spark.sql("SELECT X'0100000002000000' AS ids").select(F.crc32("ids").alias("c")).collect()
     assert row.c == zlib.crc32(array("I", [1, 2]).tobytes())
