@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.near_duplicates import lowest_reachable
@@ -127,58 +127,67 @@ def set_marks(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
 
 
 def with_prefixes(sets: DataFrame) -> DataFrame:
-    """Sets with their ``prefix``, of which only the shingles that other sets hold too are given.
+    """Sets (by ``row``) with their ``prefix``, of which only the shingles that other sets hold too are given.
 
     A set whose prefix no other set touches is left out; it has no partner.
     """
-    held = sets.select("set_key", F.explode("first").alias("shingle"))
+    held = sets.select("row", F.explode("first").alias("shingle"))
     repeated = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = held.join(repeated, "shingle").groupBy("set_key").agg(
+    shared = held.join(repeated, "shingle").groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
     )
-    alone = F.size("first") - F.size("shared")
-    placed = sets.join(shared, "set_key").select(
-        "set_key", "n_shingles", "parity", "shared", (F.col("places") - alone).alias("places")
-    ).where("places > 0")
-    return placed.select("set_key", "n_shingles", "parity", F.slice("shared.shingle", 1, F.col("places")).alias("prefix"))
+    sizes = sets.select("row", "n_shingles", "parity", (F.col("places") - F.size("first")).alias("places"))
+    placed = shared.join(sizes, "row").withColumn("places", F.col("places") + F.size("shared")).where("places > 0")
+    return placed.select("row", "n_shingles", "parity", F.slice("shared.shingle", 1, F.col("places")).alias("prefix"))
+
+
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether two sets, by the prefixes of their columns, are close enough in their parity bits.
+
+    Each bit that differs stands for at least one shingle that only one of the two holds.
+    """
+    differing = sum(
+        (F.bit_count(F.col(f"{x}parity")[i].bitwiseXOR(F.col(f"{y}parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0)
+    )
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{x}n_shingles") + F.col(f"{y}n_shingles"))
 
 
 def candidate_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of set keys that may be similar enough.
+    """Pairs ``a`` < ``b`` of sets, by row, that may be similar enough.
 
-    Groups of one size and prefix are paired first. Members are then told
-    apart by parity bits: each bit that differs stands for at least one
-    shingle that only one of the two holds.
+    Groups of one size and prefix are paired first, if their sizes allow it and, where
+    both have one member, its parity bits. Then all members are told apart by these bits.
     """
-    groups = prefixes.groupBy("n_shingles", "prefix").agg(F.min("set_key").alias("group"))
+    groups = prefixes.groupBy("n_shingles", "prefix").agg(
+        F.min("row").alias("group"), F.when(F.count("*") == 1, F.min_by("parity", "row")).alias("parity")
+    )
     members = reusable(
-        prefixes.join(groups, ["n_shingles", "prefix"]).select("group", "set_key", "n_shingles", "parity")
+        prefixes.join(groups.select("n_shingles", "prefix", "group"), ["n_shingles", "prefix"])
+        .select("group", "row", "n_shingles", "parity")
     )
-    lists = reusable(groups.select("group", "n_shingles", F.explode("prefix").alias("shingle")))
+    lists = reusable(groups.select("group", "n_shingles", "parity", F.explode("prefix").alias("shingle")))
     small, large = lists.alias("small"), lists.alias("large")
     in_order = F.struct("small.n_shingles", "small.group") <= F.struct("large.n_shingles", "large.group")
+    # A single set is no pair.
+    is_pair = (F.col("small.group") != F.col("large.group")) | F.col("small.parity").isNull()
     alike_in_size = F.col("small.n_shingles") * 100 >= F.col("large.n_shingles") * percent
+    close = F.coalesce(_may_be_similar("small.", "large.", percent), F.lit(True))
     paired = (
-        small.join(large, (F.col("small.shingle") == F.col("large.shingle")) & in_order & alike_in_size)
+        small.join(large, (F.col("small.shingle") == F.col("large.shingle")) & in_order & is_pair & alike_in_size & close)
         .select(F.col("small.group").alias("small_group"), F.col("large.group").alias("large_group")).distinct()
     )
     x = members.select(F.col("group").alias("small_group"), *[F.col(c).alias(f"x_{c}") for c in members.columns[1:]])
     y = members.select(F.col("group").alias("large_group"), *[F.col(c).alias(f"y_{c}") for c in members.columns[1:]])
-    differing = sum(
-        (F.bit_count(F.col("x_parity")[i].bitwiseXOR(F.col("y_parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0)
-    )
-    total = F.col("x_n_shingles") + F.col("y_n_shingles")
-    close = (100 + percent) * differing <= (100 - percent) * total
-    once = (F.col("small_group") != F.col("large_group")) | (F.col("x_set_key") < F.col("y_set_key"))
-    return paired.join(x, "small_group").join(y, "large_group").where(once & close).select(
-        F.least("x_set_key", "y_set_key").alias("a"), F.greatest("x_set_key", "y_set_key").alias("b")
+    once = (F.col("small_group") != F.col("large_group")) | (F.col("x_row") < F.col("y_row"))
+    return paired.join(x, "small_group").join(y, "large_group").where(once & _may_be_similar("x_", "y_", percent)).select(
+        F.least("x_row", "y_row").alias("a"), F.greatest("x_row", "y_row").alias("b")
     )
 
 
 def linked_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs ``a``, ``b`` whose ``shingles`` are similar enough."""
-    a = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("a_shingles"))
-    b = sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("b_shingles"))
+    """Those pairs ``a``, ``b`` of rows whose ``shingles`` are similar enough."""
+    a = sets.select(F.col("row").alias("a"), F.col("shingles").alias("a_shingles"))
+    b = sets.select(F.col("row").alias("b"), F.col("shingles").alias("b_shingles"))
     both = pairs.join(a, "a").join(b, "b")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     counted = both.select("a", "b", common.alias("common"), (F.size("a_shingles") + F.size("b_shingles")).alias("total"))
@@ -206,15 +215,16 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90) -> D
     of each two groups found so far, then all pairs still between groups. So
     a large group of near copies takes few comparisons. Shingles are compared by 64-bit hashes.
     """
-    marks = reusable(set_marks(docs, shingle, percent))
-    named = marks.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    one_each = marks.join(named, (marks.doc_id.eqNullSafe(named.first_id)) & (marks.set_key == named.set_key), "left_semi")
-    prefixes = reusable(with_prefixes(one_each.dropDuplicates(["doc_id", "set_key"])))
+    # Row numbers are stored with the marks, so they stay the same when a task is run again.
+    marks = reusable(set_marks(docs, shingle, percent).withColumn("row", F.monotonically_increasing_id()))
+    distinct = marks.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"))
+    distinct = reusable(distinct)
+    prefixes = reusable(with_prefixes(marks.join(distinct.select("row"), "row", "left_semi")))
     pairs = reusable(candidate_pairs(prefixes, percent))
-    wanted = reusable(pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct().join(named, "set_key"))
+    wanted = reusable(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(distinct, "row"))
     texts = docs.join(wanted.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    sets = shingle_sets(texts, shingle).join(wanted.select("set_key"), "set_key", "left_semi")
-    sets = reusable(sets.select("set_key", "shingles").dropDuplicates(["set_key"]))
+    sets = shingle_sets(texts, shingle).select("set_key", "shingles").dropDuplicates(["set_key"])
+    sets = reusable(sets.join(wanted.select("set_key", "row"), "set_key").select("row", "shingles"))
 
     links = reusable(linked_sets(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent))
     left = _between_components(pairs, links)
@@ -223,11 +233,10 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90) -> D
     left = _between_components(pairs, links).select("a", "b")
     roots = lowest_reachable(links.union(linked_sets(left, sets, percent)))
 
-    placed = named.join(roots, F.col("set_key") == F.col("node"), "left").select(
-        "set_key", "first_id", F.coalesce("lowest", "set_key").alias("root")
+    placed = distinct.join(roots, F.col("row") == F.col("node"), "left").select(
+        "set_key", "first_id", F.coalesce("lowest", "row").alias("root")
     )
     groups = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = placed.join(groups, "root").select("set_key", "component_id")
-    return marks.join(components, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return marks.join(components, "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
