@@ -101,6 +101,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model", required=True)
     p.add_argument("--output", required=True)
 
+    p = sub.add_parser("history", help="record of each review's business and author before it was written")
+    p.add_argument("--cleaned", required=True)
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("highlights", help="words that set each business's reviews apart")
+    p.add_argument("--cleaned", required=True)
+    p.add_argument("--target", required=True)
+
+    p = sub.add_parser("topics", help="find themes of review text and their share per business")
+    p.add_argument("--cleaned", required=True)
+    p.add_argument("--model", required=True)
+    p.add_argument("--output", required=True)
+    p.add_argument("--topics", type=int, default=10)
+
     args = parser.parse_args(argv)
     spark = build_session(f"revlens-{args.job}")
     if args.job == "clean":
@@ -135,6 +149,12 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.forecast_next_month_job(spark, args.cleaned, args.model, args.output)
     elif args.job == "recommend":
         result = jobs.recommend_businesses_job(spark, args.cleaned, args.businesses, args.model, args.output)
+    elif args.job == "history":
+        result = jobs.review_history_job(spark, args.cleaned, args.target)
+    elif args.job == "highlights":
+        result = jobs.highlights_job(spark, args.cleaned, args.target)
+    elif args.job == "topics":
+        result = jobs.review_topics_job(spark, args.cleaned, args.model, args.output, args.topics)
     else:
         result = jobs.score_review_lines_job(spark, args.lines, args.model, args.output)
     print(json.dumps(result, default=str))

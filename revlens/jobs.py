@@ -17,16 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.ml import forecast as forecasting
-from revlens.ml import rating, recommend, segments
+from revlens.ml import rating, recommend, segments, topics
 from revlens.ml.metrics import accuracy, rmse
 from revlens.operators import quality
 from revlens.operators.aggregates import monthly_stats
 from revlens.operators.cleaning import clean_reviews
 from revlens.operators.businesses import clean_businesses
-from revlens.operators.dedup import upsert
+from revlens.operators.dedup import latest_versions, upsert
 from revlens.operators.enrichment import enrich_reviews
+from revlens.operators.histories import history_features
 from revlens.operators.profiling import explore_tables
 from revlens.operators.ranking import numbered_rows
+from revlens.operators.text_features import highlights, tokenize
 from revlens.operators.windows import lag_features, require_history
 from revlens.schema import CLEAN_COLUMNS, REVIEW_COLUMNS, SORTED_COLUMNS
 from revlens.sources import versioned
@@ -235,6 +237,27 @@ def recommend_businesses_job(spark: SparkSession, cleaned: str, businesses: str,
     return recommend.held_out_errors(rated)
 
 
+def review_history_job(spark: SparkSession, cleaned: str, target: str) -> int:
+    """Write what was known of each review's business and author before it; returns the rows."""
+    write_parquet(history_features(latest_versions(versioned.read_table_or_version(spark, cleaned))), target)
+    return spark.read.parquet(target).count()
+
+
+def highlights_job(spark: SparkSession, cleaned: str, target: str) -> int:
+    """Write the words that set each business's reviews apart; returns the rows."""
+    write_parquet(highlights(tokenize(latest_versions(versioned.read_table_or_version(spark, cleaned)))), target)
+    return spark.read.parquet(target).count()
+
+
+def review_topics_job(spark: SparkSession, cleaned: str, model_path: str, target: str, n_topics: int = topics.TOPICS) -> int:
+    """Find topics, save the model, write their share in each business's reviews; returns the rows."""
+    clean = versioned.read_table_or_version(spark, cleaned)
+    model = topics.fit_topics(clean, n_topics)
+    save_model(model, model_path)
+    write_parquet(topics.business_topics(model, clean), target)
+    return spark.read.parquet(target).count()
+
+
 def profile_job(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> dict[str, int]:
     """Write every profile of a raw review table under ``target``; returns the rows of each."""
     rows = {}

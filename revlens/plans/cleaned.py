@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import aggregates, dedup, enrichment, sketches, windows
+from revlens.operators import aggregates, dedup, enrichment, histories, sketches, windows
 from revlens.operators.cleaning import clean_reviews as clean_raw_reviews
 from revlens.operators.ranking import numbered_rows, top_k
 from revlens.operators.sampling import sample_rows as keyed_sample
@@ -435,3 +435,42 @@ SELECT user_id, count(*) AS reviews, regr_slope(stars, epoch(ts) - 1262304000) *
 FROM (SELECT user_id, stars, {review_time('date')} AS ts FROM clean)
 WHERE user_id IS NOT NULL AND stars IS NOT NULL AND ts IS NOT NULL
 GROUP BY user_id HAVING count(*) >= 10 AND min(ts) < max(ts)"""
+
+
+def review_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record of each review's business and author just before it was written."""
+    return histories.history_features(latest_review_versions(spark, data_dir))
+
+
+REVIEW_HISTORY_FEATURES_SQL = f"""
+WITH timed AS (SELECT *, {review_time('date')} AS ts FROM ({LATEST_REVIEW_VERSIONS_SQL}))
+SELECT review_id, business_id, user_id, stars,
+       CASE WHEN ts IS NOT NULL AND business_id IS NOT NULL THEN count(ts) OVER business END AS business_reviews,
+       CASE WHEN ts IS NOT NULL AND business_id IS NOT NULL THEN avg(stars) FILTER (WHERE ts IS NOT NULL) OVER business END AS business_stars,
+       CASE WHEN ts IS NOT NULL AND user_id IS NOT NULL THEN count(ts) OVER author END AS author_reviews,
+       CASE WHEN ts IS NOT NULL AND user_id IS NOT NULL THEN avg(stars) FILTER (WHERE ts IS NOT NULL) OVER author END AS author_stars
+FROM timed
+WINDOW business AS (PARTITION BY business_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING),
+       author AS (PARTITION BY user_id ORDER BY ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)"""
+
+
+def rating_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month since which each business has been rated better or worse than before."""
+    return histories.turning_points(latest_review_versions(spark, data_dir))
+
+
+RATING_TURNING_POINTS_SQL = f"""
+WITH dated AS (
+  SELECT business_id, stars, CAST(date_trunc('month', ts) AS DATE) AS month
+  FROM (SELECT *, {review_time('date')} AS ts FROM ({LATEST_REVIEW_VERSIONS_SQL}))
+  WHERE business_id IS NOT NULL AND stars IS NOT NULL AND ts IS NOT NULL),
+splits AS (
+  SELECT m.business_id, m.month AS turning_month,
+         count(*) FILTER (WHERE d.month < m.month) AS reviews_before, avg(d.stars) FILTER (WHERE d.month < m.month) AS stars_before,
+         count(*) FILTER (WHERE d.month >= m.month) AS reviews_after, avg(d.stars) FILTER (WHERE d.month >= m.month) AS stars_after
+  FROM (SELECT DISTINCT business_id, month FROM dated) m JOIN dated d USING (business_id)
+  GROUP BY ALL HAVING reviews_before > 0),
+gains AS (
+  SELECT *, reviews_before * reviews_after / (reviews_before + reviews_after) * pow(stars_after - stars_before, 2) AS gain FROM splits)
+SELECT * FROM (SELECT * FROM gains QUALIFY gain >= max(gain) OVER (PARTITION BY business_id) * (1 - 1e-9))
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY turning_month) = 1"""

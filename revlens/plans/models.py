@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.ml import forecast, rating, recommend, segments
+from revlens.ml import forecast, rating, recommend, segments, topics
 from revlens.operators.aggregates import monthly_stats
 from revlens.plans import inputs
 from revlens.plans.cleaned import CLEAN, LAGGED_CTE, MONTHLY_STATS_CTE, lag_feature_table
@@ -139,3 +139,9 @@ def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten open businesses that each reviewer has not rated and would probably like best."""
     rated = reusable(recommend.ratings(inputs.cleaned_reviews(spark, data_dir)))
     return recommend.recommend(recommend.learn_tastes(rated), rated, inputs.businesses(spark, data_dir).where("is_open = 1"))
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring themes of review text and their share in each business's reviews."""
+    clean = inputs.cleaned_reviews(spark, data_dir)
+    return topics.business_topics(topics.fit_topics(clean), clean)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from revlens.operators import sketches, text_features
 from revlens.plans import inputs
-from revlens.plans.cleaned import CLEAN
+from revlens.plans.cleaned import CLEAN, LATEST_REVIEW_VERSIONS_SQL, latest_review_versions
 from revlens.plans.sql_fragments import filtered_sql, tokens_sql
+from revlens.sources.tables import reusable
 
 VOCAB_SIZE = 1000
 MIN_DF = 5
@@ -49,11 +50,15 @@ vocab AS (
 REVIEW_VOCABULARY_SQL = CLEAN + TOKENS_CTE + VOCAB_CTE + "SELECT term, term_index, count, doc_freq FROM vocab"
 
 
+def _stored_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of each cleaned review, stored, since both the vocabulary and the counts need them."""
+    return reusable(text_features.counted_terms(_tokens(spark, data_dir), "filtered", ("review_id",)))
+
+
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each vocabulary term in each cleaned review."""
-    tokens = _tokens(spark, data_dir)
-    vocab = text_features.fit_vocabulary(tokens, "filtered", VOCAB_SIZE, MIN_DF)
-    return text_features.term_counts(tokens, vocab)
+    terms = text_features.exploded_terms(_stored_terms(spark, data_dir), ("review_id",))
+    return text_features.known_terms(terms, text_features.vocabulary_of(terms, VOCAB_SIZE, MIN_DF))
 
 
 TERM_COUNTS_CTE = """,
@@ -72,11 +77,11 @@ REVIEW_TERM_COUNTS_SQL = (
 
 def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF weight of each vocabulary term in each cleaned review."""
-    tokens = _tokens(spark, data_dir)
-    vocab = text_features.fit_vocabulary(tokens, "filtered", VOCAB_SIZE, MIN_DF)
-    counts = text_features.term_counts(tokens, vocab, with_doc_freq=True)
-    n_docs = tokens.agg(F.count(F.lit(1))).scalar()
-    return text_features.tf_idf(counts, n_docs, MIN_DF)
+    stored = _stored_terms(spark, data_dir)
+    terms = text_features.exploded_terms(stored, ("review_id",))
+    vocab = text_features.vocabulary_of(terms, VOCAB_SIZE, MIN_DF)
+    counts = text_features.known_terms(terms, vocab, with_doc_freq=True)
+    return text_features.tf_idf(counts, stored.agg(F.count(F.lit(1))).scalar(), MIN_DF)
 
 
 REVIEW_TFIDF_SQL = CLEAN + TOKENS_CTE + VOCAB_CTE + TERM_COUNTS_CTE + """
@@ -112,3 +117,22 @@ SELECT stars, CAST(term_rank AS INTEGER) AS term_rank, term, count FROM (
   SELECT stars, term, count, row_number() OVER (PARTITION BY stars ORDER BY count DESC, term ASC) AS term_rank
   FROM (SELECT stars, term, count(*) AS count FROM (SELECT stars, unnest(filtered) AS term FROM tokens) GROUP BY ALL))
 WHERE term_rank <= 20"""
+
+
+def business_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that set each business's reviews apart from those of other businesses."""
+    return text_features.highlights(text_features.tokenize(latest_review_versions(spark, data_dir)))
+
+
+BUSINESS_HIGHLIGHTS_SQL = f"""
+WITH known AS (SELECT * FROM ({LATEST_REVIEW_VERSIONS_SQL}) WHERE business_id IS NOT NULL),
+words AS (SELECT business_id, list_distinct({tokens_sql('text')}) AS words FROM known),
+terms AS (SELECT business_id, unnest({filtered_sql('words')}) AS term FROM words),
+mentioned AS (SELECT business_id, term, count(*) AS mentions FROM terms GROUP BY ALL),
+rarity AS (SELECT term, ln((SELECT count(DISTINCT business_id) FROM known) / count(*)) AS rarity FROM mentioned GROUP BY term),
+scored AS (
+  SELECT business_id, term, mentions, mentions * rarity AS score FROM mentioned JOIN rarity USING (term)
+  WHERE mentions >= 2 AND rarity > 0)
+SELECT business_id, CAST(row_number() OVER (PARTITION BY business_id ORDER BY round(ln(score), 9) DESC, term) AS INTEGER) AS term_rank,
+       term, mentions, score
+FROM scored QUALIFY term_rank <= 10"""

@@ -53,6 +53,9 @@ CASES = {
     "outdoor_seating_ratings": (businesses.outdoor_seating_ratings, businesses.OUTDOOR_SEATING_RATINGS_SQL),
     "nearby_competitors": (businesses.nearby_competitors, businesses.NEARBY_COMPETITORS_SQL),
     "url_labels": (businesses.url_labels, businesses.URL_LABELS_SQL),
+    "review_history_features": (cleaned.review_history_features, cleaned.REVIEW_HISTORY_FEATURES_SQL),
+    "rating_turning_points": (cleaned.rating_turning_points, cleaned.RATING_TURNING_POINTS_SQL),
+    "business_highlights": (text.business_highlights, text.BUSINESS_HIGHLIGHTS_SQL),
     "tokenize_reviews": (text.tokenize_reviews, text.TOKENIZE_REVIEWS_SQL),
     "review_vocabulary": (text.review_vocabulary, text.REVIEW_VOCABULARY_SQL),
     "review_term_counts": (text.review_term_counts, text.REVIEW_TERM_COUNTS_SQL),
