@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ REPEATED_RUN = 5
 MEASURES = ("chars_per_token", "byte_share", "entropy")
 
 _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")
-_TYPE = ", ".join([*(f"{c} long" for c in _BASE), *(f"{c} double" for c in MEASURES)])
+_TYPE = ", ".join([*(f"{c} long" for c in _BASE), *(f"{c} double" for c in MEASURES), "script string"])
 
 
 class Fertility:
@@ -65,10 +68,26 @@ class Fertility:
         return (
             len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words),
             len(ids), chars / max(1, len(ids)), float(self._is_byte[ids].mean()) if len(ids) else 0.0,
-            float(-(share * np.log2(share)).sum()) + 0.0,
+            float(-(share * np.log2(share)).sum()) + 0.0, script_of(text),
         )
 
 
+@lru_cache(maxsize=None)
+def _letter_script(letter: str) -> str | None:
+    return unicodedata.name(letter, "").split(" ")[0] or None if letter.isalpha() else None
+
+
+def script_of(text: str) -> str | None:
+    """The script of most letters of a text, as their Unicode names begin (``LATIN``); null without letters."""
+    if text.isascii():
+        return "LATIN" if re.search("[A-Za-z]", text) else None
+    found: Counter = Counter()
+    for letter, n in Counter(text).items():
+        found[_letter_script(letter)] += n
+    found.pop(None, None)
+    return min(found, key=lambda s: (-found[s], s), default=None)
+
+
 def repeated_words(words: list[bytes], run: int = REPEATED_RUN) -> int:
     """Words that lie in a run of ``run`` words found twice or more in the text."""
     if len(words) <= run:
@@ -91,7 +110,7 @@ def text_measures(text: str | Column, vocabulary: str) -> Column:
 
     ``chars_per_token`` is the mean length of tokens, ``byte_share`` the share
     of tokens that are single bytes for lack of a better one, and ``entropy``
-    that of the tokens, in bits.
+    that of the tokens, in bits. ``script`` is that of most letters.
     """
 
     @F.arrow_udf(_TYPE)
@@ -99,16 +118,16 @@ def text_measures(text: str | Column, vocabulary: str) -> Column:
         rows = []
         for i in range(0, len(texts), 1000):
             rows += resident(Fertility, vocabulary).measure([t or "" for t in texts.slice(i, 1000).to_pylist()])
-        kinds = [pa.int64()] * len(_BASE) + [pa.float64()] * len(MEASURES)
+        kinds = [pa.int64()] * len(_BASE) + [pa.float64()] * len(MEASURES) + [pa.string()]
         columns = list(zip(*rows)) or [()] * len(kinds)
         return pa.StructArray.from_arrays(
-            [pa.array(c, k) for c, k in zip(columns, kinds)], names=[*_BASE, *MEASURES]
+            [pa.array(c, k) for c, k in zip(columns, kinds)], names=[*_BASE, *MEASURES, "script"]
         )
 
     return measure(text)
 
 
-#: Documents of a language that its bands need; with fewer, none is rejected.
+#: Documents that the bands of a language or script need.
 FEWEST = 20
 #: How far below its language's usual value a text must lie in both measures, in standard deviations.
 LOW_CHARS, LOW_ENTROPY = 1.5, 2.0
@@ -131,23 +150,26 @@ def _entropy_apart(m: Column) -> Column:
 
 
 def learn_bands(measured: DataFrame) -> DataFrame:
-    """The usual range of each measure per language, one row each, from all of (``lang``, ``m``).
+    """The usual range of each measure per language and per script, one row each, from all of (``lang``, ``m``).
 
     ``m`` holds ``text_measures``. Texts that fail the base rules don't count.
     Medians and quartiles set the ranges, so a share of poor texts does not
     widen them. Entropy is compared with other texts of the same length.
+    Returns ``level`` (``lang`` or ``script``), ``name`` and the struct ``usual``.
     """
-    used = measured.where(~fails_base_rules(F.col("m"))).select("lang", "m")
     m = F.col("m")
+    levels = [F.struct(F.lit(level).alias("level"), name.alias("name")) for level, name in
+              (("lang", F.col("lang")), ("script", m["script"]))]
+    used = measured.where(~fails_base_rules(m)).select("m", F.explode(F.array(*levels)).alias("band"))
     length = F.log2(m["n_tokens"])
-    centres = used.groupBy(F.col("lang").alias("band_lang")).agg(
+    centres = used.groupBy(F.col("band").alias("of")).agg(
         F.count("*").alias("n"),
         F.percentile_approx(m["chars_per_token"], 0.5).alias("usual_chars"),
         F.percentile_approx(m["byte_share"], 0.99).alias("usual_bytes"),
         F.regr_slope(m["entropy"], length).alias("slope"),
         F.regr_intercept(m["entropy"], length).alias("intercept"),
-    ).where(F.col("n") >= FEWEST)
-    around = used.join(F.broadcast(centres), F.col("lang").eqNullSafe(F.col("band_lang")))
+    ).where(F.col("n") >= FEWEST).drop("n")
+    around = used.join(F.broadcast(centres), F.col("band").eqNullSafe(F.col("of")))
 
     def deviation(apart: Column) -> Column:
         quartiles = F.percentile_approx(apart, [0.25, 0.75])
@@ -156,17 +178,26 @@ def learn_bands(measured: DataFrame) -> DataFrame:
     spread = around.groupBy(*centres.columns).agg(
         deviation(_chars_apart(m)).alias("chars_sd"), deviation(_entropy_apart(m)).alias("entropy_sd")
     )
-    return spread.drop("n")
+    return spread.select("of.*", F.struct(*spread.columns[1:]).alias("usual"))
 
 
 def within_bands(measured: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows with ``lang`` and ``m``."""
+    """Add ``base_failed`` and ``kept`` to rows with ``lang`` and ``m``.
+
+    A text is held against the bands of its language, or those of its script
+    where the language has too few texts for its own.
+    """
     m = F.col("m")
+    judged = measured
+    for level, name in (("lang", F.col("lang")), ("script", m["script"])):
+        # One row per language or script.
+        own = bands.where(F.col("level") == level).select(F.col("name").alias(f"_{level}"), F.col("usual").alias(f"_by_{level}"))
+        judged = judged.join(F.broadcast(own), name.eqNullSafe(F.col(f"_{level}")), "left")
+    judged = judged.select(*measured.columns, F.coalesce("_by_lang", "_by_script").alias("_usual"))
+    judged = judged.select(*measured.columns, "_usual.*")
     low = (_chars_apart(m) < -LOW_CHARS * F.col("chars_sd")) & (_entropy_apart(m) < -LOW_ENTROPY * F.col("entropy_sd"))
     odd = F.coalesce(low | (m["byte_share"] > F.col("usual_bytes") + MORE_BYTES), F.lit(False))
     failed = fails_base_rules(m)
-    # One row per language.
-    judged = measured.join(F.broadcast(bands), F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     return judged.select(*measured.columns, failed.alias("base_failed"), (~failed & ~odd).alias("kept"))
 
 
@@ -175,7 +206,7 @@ def judge_quality(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     A text fails the base rules if it is very short or repeats itself, and the
     vocabulary rules if both its token length and its entropy lie below the
-    bands of its language, or its share of byte tokens above. A null language
+    bands of its language (or script, see ``within_bands``), or its share of byte tokens above. A null language
     is one of its own; a null text counts as empty.
     """
     measured = reusable(docs.select("doc_id", "lang", text_measures("text", vocabulary).alias("m")))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.sources.tables import reusable
+from revlens.sources.tables import new_path, reusable
 
 #: Key ranges per source; each holds that share of the source's documents.
 RANGES = 4096
@@ -43,10 +43,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: int) -> Dat
     return level.select("source_key", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int = 3, seed: int = 0,
+                hashed: Column | None = None) -> DataFrame:
     """How many words of each of (``doc_id``, ``text``, ``source``) a mix takes.
 
-    Each document gets a random key from a hash of its id. In the order of
+    Each document gets a random key from a hash of its id, or from ``hashed``. In the order of
     these keys, each source is read from its start until its target is met,
     again and again where the target exceeds its size. The cut is exact: the
     last document may give only its first words. Returns ``doc_id``,
@@ -55,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most: int
     texts without words take no part. Running totals are kept per key range, so that
     no source, however large, meets in one task.
     """
-    key = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_KEYS))
+    key = F.pmod(F.xxhash64("doc_id", F.lit(seed)) if hashed is None else hashed, F.lit(_KEYS))
     named = F.when(F.col("source").isNull(), "2").otherwise(F.concat(F.lit("1"), F.col("source")))
     sized = reusable(
         docs.select("doc_id", word_count("text").alias("size"), named.alias("source_key"), key.alias("key"))
@@ -90,11 +91,20 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
     """The mix itself: each whole document as often as ``mix_sources`` takes it.
 
     A document of which the mix takes a part stays if that is half of it or
-    more. Documents without an id or without words are left out.
+    more. Documents without words are left out. Rows are told apart by a number that
+    is stored with them, so repeated rows and different texts under one id are each taken on their own;
+    a document without an id gets its random key from its text.
     """
-    taken = mix_sources(docs, weights, most, seed).where("taken > 0")
-    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
-    counts = taken.groupBy("doc_id").agg(F.max(copies).alias("_copies")).where("_copies > 0")
-    kept = docs.alias("d").join(counts.alias("c"), F.col("d.doc_id") == F.col("c.doc_id"))
-    times = F.explode(F.sequence(F.lit(1), F.col("c._copies")))
-    return kept.select(F.struct("d.*").alias("document"), times).select("document.*")
+    path = new_path(docs.sparkSession, "unmixed")
+    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    name, text = F.col("document.doc_id"), F.col("document.text")
+    hashed = F.when(name.isNull(), F.xxhash64(text, F.lit(seed))).otherwise(F.xxhash64(name, F.lit(seed)))
+    rows = numbered.select(
+        F.struct(name.alias("name"), "row").alias("doc_id"), text.alias("text"), F.col("document.source").alias("source"),
+        hashed.alias("hashed"),
+    )
+    taken = mix_sources(rows, weights, most, seed, F.col("hashed")).where("taken > 0")
+    copies = taken.select("doc_id.row", F.floor(F.col("taken") / F.col("size") + 0.5).cast("int").alias("copies"))
+    kept = numbered.join(copies.where("copies > 0"), "row")
+    return kept.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

@@ -191,17 +191,22 @@ class ToxicityModel:
             self._words = WordCache(self._weigh)
         words = [self.reader.words(t) for t in texts]
         known = self._words.lookup(words)
-        rows = [(1.0, min(20.0, sum(map(known.__getitem__, w))), math.log1p(len(w))) for w in words]
+        rows = [(1.0, sum(map(known.__getitem__, w)), math.log1p(len(w))) for w in words]
         return np.array(rows).reshape(-1, 3)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """How probably each text is toxic."""
-        return 1 / (1 + np.exp(-self.evidence(texts) @ np.array(self.coefficients)))
+        return 1 / (1 + np.exp(-damped(self.evidence(texts)) @ np.array(self.coefficients)))
 
     def __getstate__(self) -> dict:
         return {**self.__dict__, "_words": None}
 
 
+def damped(evidence: np.ndarray) -> np.ndarray:
+    """The evidence with the logarithm of the weights, so that no text with very many telling words sways the fit."""
+    return np.column_stack([evidence[:, 0], np.log1p(np.maximum(0, evidence[:, 1])), evidence[:, 2]])
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[float, ...]:
     """Coefficients of a logistic regression, by Newton's method."""
     w = np.zeros(x.shape[1])
@@ -278,7 +283,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     seen = distinct.select("toxic", "text").mapInArrow(weigh, "toxic int, weight double, length double").collect()
     x = np.array([(1.0, r["weight"], r["length"]) for r in seen]).reshape(-1, 3)
-    model.coefficients = fit_logistic(x, np.array([float(r["toxic"]) for r in seen]))
+    model.coefficients = fit_logistic(damped(x), np.array([float(r["toxic"]) for r in seen]))
     return model
 
 
