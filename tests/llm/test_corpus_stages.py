@@ -29,13 +29,13 @@ def test_scripts():
 
 def test_a_rare_language_is_held_against_its_script(spark):
     rng = random.Random(2)
-    rows = [(i, sentence(rng), "en", "a") for i in range(60)]
-    # Made-up garbage: signs that the vocabulary lacks and so spells in bytes, between Latin words.
-    garbage = " \U0001fae0\U0001fad7 ".join(sentence(rng).split())
-    rows += [(100, garbage, "rare", "a"), (101, sentence(rng), "rare", "a"), (102, garbage, "en", "a"), (103, garbage, None, "a")]
+    rows = [(i, sentence(rng), "en", "a") for i in range(600)]
+    # Made-up garbage: signs that the vocabulary lacks and so spells in bytes, after Latin words.
+    garbage = " ".join(w + "\U0001fae0\U0001fad7" for w in sentence(rng).split())
+    rows += [(1000, garbage, "rare", "a"), (1001, sentence(rng), "rare", "a"), (1002, garbage, "en", "a"), (1003, garbage, None, "a")]
     judged = judge_quality(spark.createDataFrame(rows, DOCS), tokenizer_path("piece_bpe_32k.model")).collect()
     kept = {r.doc_id: r.kept for r in judged if not r.base_failed}
-    assert [kept[i] for i in (100, 101, 102, 103)] == [False, True, False, False]
+    assert [kept[i] for i in (1000, 1001, 1002, 1003)] == [False, True, False, False]
 
 
 def test_more_telling_words_always_count_more():
