@@ -23,6 +23,8 @@ from revlens.operators.ranking import top_k_per_group
 
 #: A segment ends at so many documents or list entries.
 SEGMENT_DOCUMENTS, SEGMENT_ENTRIES = 4096, 1_000_000
+#: Parquet holds a row group in memory, so each segment is one. By default a file's first 100 rows are, whatever their size.
+ONE_ROW_GROUPS = {"parquet.block.row.count.limit": 1}
 #: Queries are answered in blocks of about so many terms.
 BLOCK_TERMS = 500_000
 
@@ -71,7 +73,8 @@ def index_documents(docs: DataFrame, path: str) -> None:
             yield segment()
 
     schema = f"doc_ids array<{kind}>, sizes array<long>, terms array<binary>, ends array<long>, holders binary, counts binary"
-    docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, schema).write.parquet(path)
+    segments = docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, schema)
+    segments.write.options(**ONE_ROW_GROUPS).parquet(path)
 
 
 class Best:

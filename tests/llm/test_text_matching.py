@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from revlens.llm import ranked_search
@@ -164,3 +165,11 @@ def test_repeats_are_cut_to_their_first_period(spark, no_docs):
     assert [found[i].collapsed for i in (1, 2, 3, 4, 5)] == ["", "", "no repeats here", "ha", "tick tock"]
     assert found[1].strongest is None and tuple(found[5].strongest) == (0, 80_000, 2)
     assert periodic_runs(no_docs).count() == 0
+
+
+def test_a_search_reads_one_segment_at_a_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SEGMENT_DOCUMENTS", 2)
+    path = os.path.join(scratch, "segments")
+    index_documents(spark.range(7).selectExpr("id AS doc_id", "'some words' AS text").coalesce(1), path)
+    [file] = [pq.ParquetFile(os.path.join(path, f)).metadata for f in os.listdir(path) if f.endswith(".parquet")]
+    assert [file.row_group(i).num_rows for i in range(file.num_row_groups)] == [1, 1, 1, 1]
