@@ -64,7 +64,7 @@ def publish(df: DataFrame, root: str, n_files: int | None = None,
     name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     folder = posixpath.join(root, "versions", name)
     out = df.repartition(n_files) if n_files else df
-    out.write.mode("errorifexists").parquet(folder)
+    out.write.mode("errorifexists").option("compression", "zstd").parquet(folder)
     filesystem, base = _fs(root)
     if note is not None:
         text = json.dumps(note(df.sparkSession.read.parquet(folder)))

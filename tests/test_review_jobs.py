@@ -193,3 +193,23 @@ def test_monthly_versions_resume_after_a_stop(spark, scratch, monkeypatch):
 def test_last_version_has_the_rows_of_one_merge(spark):
     last = deliveries.publish_review_versions(spark, data_dir("odd")).orderBy("version").collect()[-1]
     assert last.rows == deliveries.upsert_review_delivery(spark, data_dir("odd")).count()
+
+
+def test_later_versions_do_not_shuffle_the_table(spark, scratch, monkeypatch):
+    shuffles, publish = [], versioned.publish
+
+    def watched(df, root, **options):
+        shuffles.append(df._jdf.queryExecution().toString().count("Exchange"))
+        return publish(df, root, **options)
+
+    monkeypatch.setattr(versioned, "publish", watched)
+    clean = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "review_id string, stars int")
+    delivered = spark.createDataFrame(
+        [("a", 4, "2021-01-05", 1), ("a", 5, "2021-01-09", 1), ("c", 1, "2021-02-01", 1), ("a", 2, "2021-03-01", 1)],
+        "review_id string, stars int, received_at string, line_no int",
+    ).selectExpr("review_id", "stars", "CAST(received_at AS timestamp_ntz) AS received_at", "'f' AS file_name", "line_no")
+    root = os.path.join(scratch, "lifetimes")
+    changes = monthly_versions.merge_monthly_deliveries(spark, root, clean, delivered).orderBy("version").collect()
+    assert [tuple(r)[2:] for r in changes] == [(0, 0, 0, 3), (1, 1, 2, 2), (1, 0, 0, 3), (1, 1, 1, 3)]
+    assert sorted(map(tuple, versioned.read_current(spark, root).collect())) == [("a", 2), ("b", 3), ("c", 1)]
+    assert shuffles[1:] == [0, 0, 0]
