@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.vocabulary import resident
 from revlens.sources.tables import new_path, reusable
 
 #: The generator polynomial of the binary Golay code with words of 23 bits, 12 of them free.
@@ -41,16 +42,19 @@ def simhash(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(runs), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The SimHash of each of (``doc_id``, ``text``) as a signed ``bits``; a null text counts as empty."""
+def fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """What ``fingerprints`` makes of each batch, in a Python worker."""
+    # A vocabulary and its words, left by earlier tasks of this worker, would take over 100 MB in vain.
+    resident.cache_clear()
+    for batch in batches:
+        found = np.array([simhash(t.as_py(), shingle) for t in batch.column(1)], "u8").view("i8")
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["doc_id", "bits"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.array([simhash(t.as_py(), shingle) for t in batch.column(1)], "u8").view("i8")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["doc_id", "bits"])
 
+def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """The SimHash of each of (``doc_id``, ``text``) as a signed ``bits``; a null text counts as empty."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, bits long")
+    return docs.select("doc_id", "text").mapInArrow(lambda x: fingerprint_batches(x, shingle), f"doc_id {kind}, bits long")
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:

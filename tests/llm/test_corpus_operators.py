@@ -9,6 +9,7 @@ from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,11 +17,11 @@ from revlens.llm import extraction, fingerprint, packing, url_filter
 from revlens.llm.fertility import good_documents, judge_quality, repeated_words
 from revlens.llm.language import in_known_language, language_of, learn_profiles
 from revlens.llm.mixing import mix_sources, mixed_documents
-from revlens.llm.near_duplicates import MOST_BITS, near_duplicates, one_per_group, segment_keys, simhash
+from revlens.llm.near_duplicates import MOST_BITS, fingerprint_batches, near_duplicates, one_per_group, segment_keys, simhash
 from revlens.llm.packing import pack_documents
 from revlens.llm.token_store import from_planes, read_tokens, to_planes, write_tokens
 from revlens.llm.toxicity import CharacterModel, ToxicityModel, WordReader, learn_toxicity, toxicity_of
-from revlens.llm.vocabulary import TokenEncoder, tokenizer_path
+from revlens.llm.vocabulary import TokenEncoder, resident, tokenizer_path
 
 DOCS = "doc_id long, text string, lang string, source string, size string, key long, part int"
 WORDS = "the river bends past old mills while seven grey herons wait for silver fish under cold rain".split()
@@ -402,3 +403,10 @@ def test_template_names_stay_short():
 def test_checksums_agree(spark):
     [row] = spark.sql("SELECT X'0100000002000000' AS ids").select(F.crc32("ids").alias("c")).collect()
     assert row.c == zlib.crc32(array("I", [1, 2]).tobytes())
+
+
+def test_fingerprints_free_the_vocabulary_of_earlier_tasks():
+    resident(str, "words")
+    [found] = fingerprint_batches([pa.RecordBatch.from_pydict({"doc_id": [1], "text": [""]})], 3)
+    assert found.to_pylist() == [{"doc_id": 1, "bits": 0}]
+    assert resident.cache_info().currsize == 0
