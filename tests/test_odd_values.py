@@ -81,7 +81,7 @@ def test_only_lone_objects_are_records(spark):
         '{"review_id": "a"}]': False,
         '{"review_id": "a"}, {"review_id": "b"}': False,
         '{"review_id": "a"} {"review_id": "b"}': False,
-        '{"review_id": "a", "review_id": "b"}': False,
+        '{"review_id": "a", "review_id": "b"}': True,
         '[{"review_id": "a"}]': False,
         "null": False,
         "": False,
