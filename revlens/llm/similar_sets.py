@@ -1,9 +1,10 @@
-"""Documents that share nearly all word shingles: a Jaccard join by grouped prefixes.
+"""Documents that share nearly all word shingles: a Jaccard join by shared prefixes.
 
 All shingles have one order, the rare ones first. Two sets that are similar
-enough share a shingle among the first few of each (their prefixes). Sets of one
-size with one prefix form a group; groups that share a prefix shingle are paired,
-and the members of paired groups are then compared.
+enough share a shingle among the first few of each (their prefixes). Of the sets
+that share a prefix shingle, one is the centre, with which all others are compared
+first. Pairs are then made only of sets that these comparisons leave apart, so
+a large group of near copies doesn't lead to a pair for each two of its members.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.near_duplicates import lowest_reachable
@@ -22,6 +23,8 @@ from revlens.sources.tables import reusable
 RANKED = 4
 #: Parity bits of a set, by which most unlike pairs are told apart without their shingles.
 PARITY_BITS = 512
+#: Sets of each shingle that tell which of its sets is the centre.
+VOTERS = 16
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -137,7 +140,9 @@ def with_prefixes(sets: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shared")
     )
     sizes = sets.select("row", "n_shingles", "parity", (F.col("places") - F.size("first")).alias("places"))
-    placed = shared.join(sizes, "row").withColumn("places", F.col("places") + F.size("shared")).where("places > 0")
+    # The prefix may be taken before sets without one are left out, so its size is never negative.
+    places = F.greatest(F.lit(0), F.col("places") + F.size("shared"))
+    placed = shared.join(sizes, "row").withColumn("places", places).where("places > 0")
     return placed.select("row", "n_shingles", "parity", F.slice("shared.shingle", 1, F.col("places")).alias("prefix"))
 
 
@@ -149,41 +154,63 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     differing = sum(
         (F.bit_count(F.col(f"{x}parity")[i].bitwiseXOR(F.col(f"{y}parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0)
     )
-    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{x}n_shingles") + F.col(f"{y}n_shingles"))
+    sizes = [F.col(f"{x}n_shingles"), F.col(f"{y}n_shingles")]
+    alike_in_size = F.least(*sizes) * 100 >= F.greatest(*sizes) * percent
+    return alike_in_size & ((100 + percent) * differing <= (100 - percent) * (sizes[0] + sizes[1]))
 
 
-def candidate_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets, by row, that may be similar enough.
+def _in_order(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
-    Groups of one size and prefix are paired first, if their sizes allow it and, where
-    both have one member, its parity bits. Then all members are told apart by these bits.
+
+def close_sets(prefixes: DataFrame, percent: int) -> DataFrame:
+    """One row for each set and ``shingle`` of its prefix, if another set with this shingle may be similar enough."""
+    lists = prefixes.select("row", "n_shingles", "parity", F.explode("prefix").alias("shingle"))
+    partners = lists.select(*[F.col(c).alias(f"p_{c}") for c in lists.columns])
+    others = (F.col("shingle") == F.col("p_shingle")) & (F.col("row") != F.col("p_row"))
+    return lists.join(partners, others & _may_be_similar("", "p_", percent), "left_semi")
+
+
+def centres(lists: DataFrame, percent: int) -> DataFrame:
+    """For each ``shingle`` the ``centre`` of the sets that hold it: the one that most others may be similar to.
+
+    A few sets of each shingle, chosen by hash, are compared with all others to tell. The choice saves
+    comparisons and changes no result. If none of them is close to another set, the shingle has no centre.
     """
-    groups = prefixes.groupBy("n_shingles", "prefix").agg(
-        F.min("row").alias("group"), F.when(F.count("*") == 1, F.min_by("parity", "row")).alias("parity")
-    )
-    members = reusable(
-        prefixes.join(groups.select("n_shingles", "prefix", "group"), ["n_shingles", "prefix"])
-        .select("group", "row", "n_shingles", "parity")
-    )
-    lists = reusable(groups.select("group", "n_shingles", "parity", F.explode("prefix").alias("shingle")))
-    small, large = lists.alias("small"), lists.alias("large")
-    in_order = F.struct("small.n_shingles", "small.group") <= F.struct("large.n_shingles", "large.group")
-    # A single set is no pair.
-    is_pair = (F.col("small.group") != F.col("large.group")) | F.col("small.parity").isNull()
-    alike_in_size = F.col("small.n_shingles") * 100 >= F.col("large.n_shingles") * percent
-    close = F.coalesce(_may_be_similar("small.", "large.", percent), F.lit(True))
-    paired = (
-        small.join(large, (F.col("small.shingle") == F.col("large.shingle")) & in_order & is_pair & alike_in_size & close)
-        .select(F.col("small.group").alias("small_group"), F.col("large.group").alias("large_group")).distinct()
-    )
-    x = members.select(F.col("group").alias("small_group"), *[F.col(c).alias(f"x_{c}") for c in members.columns[1:]])
-    y = members.select(F.col("group").alias("large_group"), *[F.col(c).alias(f"y_{c}") for c in members.columns[1:]])
-    once = (F.col("small_group") != F.col("large_group")) | (F.col("x_row") < F.col("y_row"))
-    return paired.join(x, "small_group").join(y, "large_group").where(once & _may_be_similar("x_", "y_", percent)).select(
-        F.least("x_row", "y_row").alias("a"), F.greatest("x_row", "y_row").alias("b")
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("row"), "row")
+    chosen = lists.withColumn("place", F.row_number().over(order)).where(F.col("place") <= VOTERS)
+    voters = chosen.select(*[F.col(c).alias(f"v_{c}") for c in lists.columns])
+    others = (F.col("shingle") == F.col("v_shingle")) & (F.col("row") != F.col("v_row"))
+    votes = lists.join(voters, others & _may_be_similar("", "v_", percent)).groupBy(*lists.columns).agg(F.count("*").alias("votes"))
+    return votes.groupBy("shingle").agg(
+        F.max_by(F.struct("row", "n_shingles", "parity"), F.struct("votes", "row")).alias("centre")
     )
 
 
+def central_pairs(lists: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of each set and the centres of its shingles, if they may be similar enough."""
+    others = (lists["shingle"] == found["shingle"]) & (F.col("row") != F.col("centre.row"))
+    both = lists.join(found, others & _may_be_similar("", "centre.", percent))
+    return both.select("row", F.col("centre.row").alias("other")).select(*_in_order("row", "other")).distinct()
+
+
+def pairs_between(lists: DataFrame, found: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of sets that may be similar enough and are in different ``parts`` (``node``, ``lowest``).
+
+    At least one of the two is not in the part of their shingle's centre. So
+    only such sets look for partners, and none do where all sets are in one part.
+    """
+    placed = lists.join(found.select("shingle", F.col("centre.row").alias("centre")), "shingle", "left")
+    for row, part in (("row", "part"), ("centre", "centre_part")):
+        named = parts.select(F.col("node").alias(row), F.col("lowest").alias(part))
+        placed = placed.join(named, row, "left").withColumn(part, F.coalesce(part, row))
+    columns = (*lists.columns, "part")
+    x = placed.where(~F.col("part").eqNullSafe(F.col("centre_part"))).select(*[F.col(c).alias(f"x_{c}") for c in columns])
+    y = placed.select(*[F.col(c).alias(f"y_{c}") for c in columns])
+    apart = (F.col("x_shingle") == F.col("y_shingle")) & (F.col("x_part") != F.col("y_part"))
+    return x.join(y, apart & _may_be_similar("x_", "y_", percent)).select(*_in_order("x_row", "y_row")).distinct()
+
+
 def linked_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs ``a``, ``b`` of rows whose ``shingles`` are similar enough."""
     a = sets.select(F.col("row").alias("a"), F.col("shingles").alias("a_shingles"))
@@ -194,15 +221,6 @@ def linked_sets(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return counted.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
 
 
-def _between_components(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The pairs whose ends the links don't connect yet, with the component of each end."""
-    found = reusable(lowest_reachable(links))
-    for end in ("a", "b"):
-        named = found.select(F.col("node").alias(end), F.col("lowest").alias(f"{end}_part"))
-        pairs = pairs.join(named, end, "left").withColumn(f"{end}_part", F.coalesce(f"{end}_part", end))
-    return pairs.where("a_part != b_part")
-
-
 def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFrame:
     """Group (``doc_id``, ``text``) whose shingle sets are linked, directly or through others.
 
@@ -211,27 +229,25 @@ def similar_documents(docs: DataFrame, shingle: int = 3, percent: int = 90) -> D
     lowest document id of its group. Texts without words have no shingles and
     each stays alone. Documents with equal sets are compared once.
 
-    Pairs are compared in turns: first each set with one partner, then one pair
-    of each two groups found so far, then all pairs still between groups. So
-    a large group of near copies takes few comparisons. Shingles are compared by 64-bit hashes.
+    Sets are compared with the centres of their shingles first, then with those that may be similar
+    and are still in another group. So a large group of near copies takes few comparisons.
+    Shingles are compared by 64-bit hashes.
     """
     # Row numbers are stored with the marks, so they stay the same when a task is run again.
     marks = reusable(set_marks(docs, shingle, percent).withColumn("row", F.monotonically_increasing_id()))
     distinct = marks.where("n_shingles > 0").groupBy("set_key").agg(F.min("row").alias("row"), F.min("doc_id").alias("first_id"))
     distinct = reusable(distinct)
     prefixes = reusable(with_prefixes(marks.join(distinct.select("row"), "row", "left_semi")))
-    pairs = reusable(candidate_pairs(prefixes, percent))
-    wanted = reusable(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(distinct, "row"))
+    lists = reusable(close_sets(prefixes, percent))
+    wanted = reusable(lists.select("row").distinct().join(distinct, "row"))
     texts = docs.join(wanted.select("first_id").distinct(), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = shingle_sets(texts, shingle).select("set_key", "shingles").dropDuplicates(["set_key"])
     sets = reusable(sets.join(wanted.select("set_key", "row"), "set_key").select("row", "shingles"))
 
-    links = reusable(linked_sets(pairs.groupBy("b").agg(F.min("a").alias("a")), sets, percent))
-    left = _between_components(pairs, links)
-    nearest = left.groupBy("a_part", "b_part").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*")
-    links = reusable(links.union(linked_sets(nearest, sets, percent)))
-    left = _between_components(pairs, links).select("a", "b")
-    roots = lowest_reachable(links.union(linked_sets(left, sets, percent)))
+    found = reusable(centres(lists, percent))
+    links = reusable(linked_sets(central_pairs(lists, found, percent), sets, percent))
+    pairs = reusable(pairs_between(lists, found, reusable(lowest_reachable(links)), percent))
+    roots = lowest_reachable(links.union(linked_sets(pairs, sets, percent)))
 
     placed = distinct.join(roots, F.col("row") == F.col("node"), "left").select(
         "set_key", "first_id", F.coalesce("lowest", "row").alias("root")

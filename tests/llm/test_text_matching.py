@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from revlens.llm import ranked_search
+from revlens.llm import ranked_search, similar_sets
 from revlens.llm.periodic_runs import find_runs, periodic_runs
 from revlens.llm.ranked_search import index_documents, search, search_segment
 from revlens.llm.similar_sets import similar_documents
@@ -70,6 +70,37 @@ def test_similar_documents_are_linked_as_by_comparing_all_pairs(docs, rows, no_d
     assert similar_documents(no_docs).count() == 0
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    """Each text differs from the first in one or two words, so most pairs of them are similar enough."""
+    rng = random.Random(5)
+    base = [f"{rng.choice(WORDS)}{i}" for i in range(150)]
+    texts = [list(base) for _ in range(300)]
+    for i, text in enumerate(texts[1:]):
+        for place in rng.sample(range(150), 1 + i % 2):
+            text[place] = f"new{i}"
+    compared, compare = [], similar_sets.linked_sets
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return compare(pairs, sets, percent)
+
+    monkeypatch.setattr(similar_sets, "linked_sets", counted)
+    made = []
+    checkpoint = similar_sets.reusable
+
+    def stored(df):
+        result = checkpoint(df)
+        if {"a", "b"} <= set(result.columns):
+            made.append(result.count())
+        return result
+
+    monkeypatch.setattr(similar_sets, "reusable", stored)
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.component_id for r in similar_documents(docs).collect()} == {0}
+    assert sum(compared) < 20 * len(texts)
+    assert max(made) < 10 * len(texts)
+
+
 def expected_matches(rows, items, k):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
