@@ -251,10 +251,9 @@ def highlights_job(spark: SparkSession, cleaned: str, target: str) -> int:
 
 def review_topics_job(spark: SparkSession, cleaned: str, model_path: str, target: str, n_topics: int = topics.TOPICS) -> int:
     """Find topics, save the model, write their share in each business's reviews; returns the rows."""
-    clean = versioned.read_table_or_version(spark, cleaned)
-    model = topics.fit_topics(clean, n_topics)
+    model, counted = topics.fit_topics(versioned.read_table_or_version(spark, cleaned), n_topics)
     save_model(model, model_path)
-    write_parquet(topics.business_topics(model, clean), target)
+    write_parquet(topics.business_topics(model, counted), target)
     return spark.read.parquet(target).count()
 
 

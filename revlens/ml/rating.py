@@ -14,15 +14,12 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, Ty
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.text import ENGLISH_STOP_WORDS
+from revlens.functions.text import ENGLISH_STOP_WORDS, TOKEN_PATTERN
 from revlens.ml.metrics import accuracy
 from revlens.operators.sampling import sample_rows, split_column
 from revlens.operators.text_features import fit_vocabulary, star_label_index
 from revlens.sources.tables import reusable
 
-# Characters that split words: everything but ASCII letters, digits and "_".
-NON_WORD = "[^A-Za-z0-9_]"
-
 #: Candidates of the tuned classifier, in order.
 GRID = tuple({"vocab_size": terms, "num_trees": trees} for terms in (1000, 2000) for trees in (20, 50))
 
@@ -68,7 +65,8 @@ def rating_pipeline(vocab_size: int = 1000, min_df: int = 5, num_trees: int = 20
     """
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=NON_WORD, gaps=True, toLowercase=True,
+            # Matching the words is several times faster than splitting at every other character.
+            RegexTokenizer(inputCol="text", outputCol="words", pattern=TOKEN_PATTERN, gaps=False, toLowercase=True,
                            minTokenLength=1),
             StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=list(ENGLISH_STOP_WORDS)),
             OrderedVocabulary(inputCol="filtered", outputCol="rawFeatures", vocabSize=vocab_size, minDF=min_df),

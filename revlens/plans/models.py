@@ -143,5 +143,4 @@ def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring themes of review text and their share in each business's reviews."""
-    clean = inputs.cleaned_reviews(spark, data_dir)
-    return topics.business_topics(topics.fit_topics(clean), clean)
+    return topics.business_topics(*topics.fit_topics(inputs.cleaned_reviews(spark, data_dir)))

@@ -8,6 +8,7 @@ import random
 from pyspark.ml import PipelineModel
 
 from revlens import jobs
+from revlens.ml.topics import business_topics, fit_topics
 from revlens.operators.histories import history_features, turning_points
 from revlens.operators.text_features import highlights
 
@@ -76,3 +77,17 @@ def test_topics_tell_themes_apart(spark, scratch):
         assert best.share > 0.8 and set(best.terms[:5]) == set(words) and best.reviews == 150
         assert abs(sum(r.share for r in shares) - 1) < 1e-6
     assert len(PipelineModel.load(model).stages) == 4
+
+
+def test_topics_score_each_review_once(spark, capsys):
+    rows = [("diner", "noodle broth"), ("diner", "broth, Noodle!"), ("garage", "engine"), ("garage", "?"), ("closed", ""), (None, "engine")]
+    clean = spark.createDataFrame(rows * 5, "business_id string, text string")
+    model, counted = fit_topics(clean, topics=2, rounds=2, share=1.0)
+    stored, anew = business_topics(model, counted), business_topics(model, clean)
+    capsys.readouterr()
+    for scored, column in ((stored, "(counts#"), (anew, "(text#")):
+        scored.explain()
+        assert capsys.readouterr().out.count(f"UDF{column}") == 1
+    found = {(r.business_id, r.topic): (r.reviews, round(r.share, 6)) for r in stored.collect()}
+    assert {key: reviews for key, (reviews, _) in found.items()} == {("diner", 0): 10, ("diner", 1): 10, ("garage", 0): 5, ("garage", 1): 5}
+    assert found == {(r.business_id, r.topic): (r.reviews, round(r.share, 6)) for r in anew.collect()}
